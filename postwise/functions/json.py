@@ -38,10 +38,51 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+# SQL texts used by the staged parser below. Regexes avoid backslashes so the
+# SQL string literals need no escaping.
+INTEGER_TEXT_SQL = "^-?[0-9]{1,19}$"
+TIMESTAMP_TEXT_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{3}|[.][0-9]{6})?Z$"
+
+
+def element_sql(parsed: str, key: str, alias: str) -> str:
+    """The VARIANT element of a top-level key."""
+    return f"try_variant_get({parsed}, '$.{key}', 'variant') AS {alias}"
+
+
+def kind_sql(element: str, alias: str) -> str:
+    """The element's type name (BIGINT, STRING, OBJECT<...>, VOID, ...)."""
+    return f"schema_of_variant({element}) AS {alias}"
+
+
+def text_sql(element: str, kind: str, alias: str) -> str:
+    """Scalar text: strings, numbers and booleans give their text; objects,
+    arrays, JSON null and absent keys give NULL."""
+    return (f"CASE WHEN {kind} IS NULL OR {kind} = 'VOID' OR startswith({kind}, 'OBJECT') "
+            f"OR startswith({kind}, 'ARRAY') THEN NULL "
+            f"ELSE try_variant_get({element}, '$', 'string') END AS {alias}")
+
+
+def value_sql(element: str, kind: str, text: str, target: str, alias: str) -> str:
+    """Strict conversion of a field's scalar text to its target type."""
+    if target == "text":
+        return f"{text} AS {alias}"
+    if target == "long":
+        return (f"CASE WHEN {kind} IN ({_sql_list(INTEGER_VARIANT_TYPES)}) "
+                f"THEN try_variant_get({element}, '$', 'bigint') "
+                f"WHEN {kind} = 'STRING' AND {text} RLIKE '{INTEGER_TEXT_SQL}' "
+                f"THEN try_cast({text} AS BIGINT) END AS {alias}")
+    if target == "timestamp":
+        return (f"CASE WHEN {kind} = 'STRING' AND {text} RLIKE '{TIMESTAMP_TEXT_SQL}' "
+                f"THEN try_to_timestamp({text}, \"{TIMESTAMP_FORMAT}\") END AS {alias}")
+    raise ValueError(f"unknown field kind {target!r}")
+
+
 def field_columns(parsed: Column, key: str, prefix: str) -> dict[str, Column]:
-    """First projection of a field: its VARIANT element and that element's type
-    name, as two named columns. Later expressions refer to the columns instead
-    of repeating the lookup, which keeps plans small."""
+    """Element and type-name columns of a field, for Column-API callers."""
     element = F.try_variant_get(parsed, f"$.{key}", "variant")
     return {f"{prefix}_e": element, f"{prefix}_k": F.schema_of_variant(element)}
 
@@ -62,8 +103,7 @@ class Extracted:
 
 
 def convert(element: Column, kind: Column, text: Column, target: str) -> Extracted:
-    """Second projection of a field: typed value and bad-value flag from the
-    element, its type name and its scalar text."""
+    """Typed value and bad-value flag from an element, its type name and text."""
     if target == "text":
         return Extracted(text, F.lit(False))
     if target == "long":

@@ -5,6 +5,9 @@ floating-point quotient disagrees between engines at ties (1.005 may become
 1.0 or 1.01), and a last-digit difference changes tiers and ranks. So the
 ratio n/d is rounded half away from zero with integer arithmetic on
 decimal(38,0) values and only the final result becomes a double.
+
+The helpers take SQL expression text and return one Column, so the whole
+formula is parsed on the JVM side in one step.
 """
 
 from __future__ import annotations
@@ -12,27 +15,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
-
-
-def round_ratio(n: Column, d: Column, places: int) -> Column:
-    """n / d rounded half away from zero to ``places`` decimals, as a double.
 
-    NULL when either side is NULL or d is 0.
-    """
+def round_ratio_sql(n: str, d: str, places: int) -> str:
+    """SQL text for n / d rounded half away from zero to ``places`` decimals,
+    as a double; NULL when either side is NULL or d is 0."""
     scale = 10**places
-    an = F.abs(n.cast(_WIDE))
-    ad = F.abs(d.cast(_WIDE))
-    # floor((2 * |n| * 10^p + |d|) / (2 * |d|)) is |n/d| * 10^p rounded half up.
-    # The floor is taken as (a - a % b) / b, an exact decimal quotient, because a
-    # plain decimal division keeps only a few fraction digits and may round up.
-    a = an * F.lit(2 * scale).cast(_WIDE) + ad
-    b = ad * F.lit(2).cast(_WIDE)
-    units = ((a - a % b) / b).cast(_WIDE)
-    magnitude = units.cast("double") / F.lit(float(scale))
-    negative = (n.cast(_WIDE) < 0) != (d.cast(_WIDE) < 0)
-    signed = F.when(negative & (units != 0), -magnitude).otherwise(magnitude)
-    return F.when(d.isNotNull() & (d != 0) & n.isNotNull(), signed)
+    wn = f"CAST(({n}) AS DECIMAL(38,0))"
+    wd = f"CAST(({d}) AS DECIMAL(38,0))"
+    # floor((2|n| 10^p + |d|) / (2|d|)) is |n/d| 10^p rounded half up. The floor
+    # is (a - a % b) / b, an exact quotient: a plain decimal division keeps only
+    # a few fraction digits and may round up across an integer.
+    a = f"(abs({wn}) * {2 * scale} + abs({wd}))"
+    b = f"(abs({wd}) * 2)"
+    units = f"CAST(({a} - {a} % {b}) / {b} AS DECIMAL(38,0))"
+    magnitude = f"(CAST({units} AS DOUBLE) / {scale}D)"
+    negative = f"(({wn} < 0) <> ({wd} < 0) AND {units} <> 0)"
+    return (f"CASE WHEN ({n}) IS NULL OR ({d}) IS NULL OR ({d}) = 0 THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {negative} THEN -{magnitude} ELSE {magnitude} END")
+
+
+def round_ratio(n: str, d: str, places: int) -> Column:
+    """Column for n / d (SQL texts) rounded half away from zero; see :func:`round_ratio_sql`."""
+    return F.expr(round_ratio_sql(n, d, places))
 
 
 def rate_units(rate: Column, places: int = 4) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwise.functions.keys import metric_key
-from postwise.functions.numeric import round_ratio
+from postwise.functions.numeric import round_ratio_sql
 from postwise.operators.staging import ts_lit
 
 FACT_COLUMNS = [
@@ -31,9 +31,9 @@ def total_engagement(likes: Column, comments: Column) -> Column:
     return (likes + comments).cast("long")
 
 
-def engagement_rate(e: Column, views: Column) -> Column:
+def engagement_rate_sql(e: str = "total_engagement", views: str = "video_view_count") -> str:
     """e / (e + views) to 4 places when e > 0, else 0 (also for NULL e)."""
-    return F.when(e > 0, round_ratio(e, e + views, 4)).otherwise(F.lit(0.0))
+    return f"CASE WHEN {e} > 0 THEN {round_ratio_sql(e, f'{e} + {views}', 4)} ELSE 0D END"
 
 
 def engagement_fact(staged_clean: DataFrame, posts: DataFrame, accounts: DataFrame,
@@ -62,14 +62,13 @@ def engagement_fact(staged_clean: DataFrame, posts: DataFrame, accounts: DataFra
         .join(date_keys, F.to_date(base["created_at"]) == F.col("_date"), "left")
         .join(owner_stats, "owner_username", "left")
     )
-    te = F.col("total_engagement")
     # 100 * e / (sum / n) = 100 * e * n / sum, rounded on the exact ratio.
-    viral = F.when(te.isNotNull() & (F.col("_owner_sum") != 0),
-                   round_ratio(te * F.lit(100) * F.col("_owner_n"), F.col("_owner_sum"), 2))
+    viral = F.expr("CASE WHEN total_engagement IS NOT NULL AND _owner_sum <> 0 THEN "
+                   + round_ratio_sql("total_engagement * 100 * _owner_n", "_owner_sum", 2) + " END")
     return joined.select(
         "post_sk", "account_sk", "timestamp_sk", "post_id", "owner_username", "likes_count",
         "comments_count", "video_view_count", "created_at", "total_engagement",
-        engagement_rate(te, F.col("video_view_count")).alias("engagement_rate"),
+        F.expr(engagement_rate_sql()).alias("engagement_rate"),
         viral.alias("viral_score"),
         ts_lit(as_of).alias("loaded_at"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwise.functions.calendar import sunday_boundaries_between
-from postwise.functions.numeric import rate_units, round_ratio
+from postwise.functions.numeric import rate_units, round_ratio, round_ratio_sql
 from postwise.operators.ranking import position_within
 from postwise.operators.staging import ts_lit
 
@@ -53,14 +53,14 @@ def classify(value: Column, thresholds, default: str) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def reach_efficiency(e: Column, views: Column, likes: Column) -> Column:
+def reach_efficiency(e: str = "total_engagement", views: str = "video_view_count",
+                     likes: str = "likes_count") -> Column:
     """Engagement per view, else per like, to 4 places; NULL without either."""
-    return (
-        F.when(e.isNull(), F.lit(None).cast("double"))
-        .when(views > 0, round_ratio(e, views, 4))
-        .when(likes.isNull() | (likes == 0), F.lit(None).cast("double"))
-        .otherwise(round_ratio(e, likes, 4))
-    )
+    return F.expr(
+        f"CASE WHEN {e} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {views} > 0 THEN {round_ratio_sql(e, views, 4)} "
+        f"WHEN {likes} IS NULL OR {likes} = 0 THEN CAST(NULL AS DOUBLE) "
+        f"ELSE {round_ratio_sql(e, likes, 4)} END")
 
 
 def engagement_order() -> list[Column]:
@@ -74,8 +74,7 @@ def post_performance(fact: DataFrame, posts: DataFrame) -> DataFrame:
     df = fact.join(types, "post_id", "left").select(
         "post_id", "owner_username", "post_type", "likes_count", "comments_count",
         "video_view_count", "total_engagement", "engagement_rate", "viral_score", "created_at",
-        reach_efficiency(F.col("total_engagement"), F.col("video_view_count"),
-                         F.col("likes_count")).alias("reach_efficiency"),
+        reach_efficiency().alias("reach_efficiency"),
         classify(F.col("viral_score"), POST_TIERS, POST_TIER_DEFAULT).alias("performance_tier"))
     ranked = position_within(df, ["owner_username"], engagement_order(), "rank_within_account")
     return ranked.select(*POST_PERFORMANCE_COLUMNS)
@@ -113,18 +112,19 @@ def account_metrics(fact: DataFrame, posts: DataFrame, as_of) -> DataFrame:
         F.max("created_at").alias("most_recent_post_date"))
     best = post_type_performance(fact, posts).filter(F.col("type_rank") == 1) \
         .select("owner_username", F.col("post_type").alias("_best_type"))
-    avg_rate = round_ratio(F.col("_rate_units"), F.col("_n_rates"), 0) / F.lit(10000.0)
+    avg_rate = round_ratio("_rate_units", "_n_rates", 0) / F.lit(10000.0)
     last_date = F.to_date("most_recent_post_date")
     weeks = sunday_boundaries_between(F.to_date("first_post_date"), last_date)
     as_of_date = F.to_date(ts_lit(as_of))
+    agg = agg.withColumn("_periods", weeks + F.lit(1))
     out = agg.join(best, "owner_username", "left").select(
         "account_sk", "owner_username", "total_posts",
-        round_ratio(F.col("total_likes"), F.col("_n_likes"), 2).alias("avg_likes"),
-        round_ratio(F.col("total_comments"), F.col("_n_comments"), 2).alias("avg_comments"),
+        round_ratio("total_likes", "_n_likes", 2).alias("avg_likes"),
+        round_ratio("total_comments", "_n_comments", 2).alias("avg_comments"),
         avg_rate.alias("avg_engagement_rate"),
         "total_likes", "total_comments", "total_reach",
-        round_ratio(F.col("total_reach"), F.col("total_posts"), 2).alias("avg_reach_per_post"),
-        round_ratio(F.col("total_posts"), weeks + F.lit(1), 2).alias("post_frequency_per_week"),
+        round_ratio("total_reach", "total_posts", 2).alias("avg_reach_per_post"),
+        round_ratio("total_posts", "_periods", 2).alias("post_frequency_per_week"),
         last_date.alias("last_post_date"),
         F.datediff(as_of_date, last_date).cast("long").alias("days_since_last_post"),
         "first_post_date", "most_recent_post_date",
@@ -191,11 +191,11 @@ def daily_trends(fact: DataFrame, dates: DataFrame) -> DataFrame:
     direction = (F.when(p.isNull(), F.lit("New")).when(total > p, F.lit("Up"))
                  .when(total < p, F.lit("Down")).otherwise(F.lit("Stable")))
     growth = (F.when(p.isNull(), F.lit(0.0)).when(p == 0, F.lit(None).cast("double"))
-              .otherwise(round_ratio((total - p) * F.lit(100), p, 2)))
+              .otherwise(round_ratio("(total_engagement - _prev) * 100", "_prev", 2)))
     return day.select(
         "date", "day_of_week", "day_name", "week_of_year", "month", "month_name", "year",
         "total_posts", "total_likes", "total_comments", "total_engagement",
-        (round_ratio(F.col("_rate_units"), F.col("_n_rates"), 0) / F.lit(10000.0)).alias("avg_engagement_rate"),
+        (round_ratio("_rate_units", "_n_rates", 0) / F.lit(10000.0)).alias("avg_engagement_rate"),
         "top_account",
         F.when(F.col("_n_all") > 0, vs_avg).otherwise(F.lit("Average")).alias("engagement_vs_avg"),
         direction.alias("trend_direction"), growth.alias("growth_rate_pct"))

@@ -40,10 +40,10 @@ def accounts_report(metrics: DataFrame) -> DataFrame:
     aggregate joined as a single row."""
     units = rate_units(F.col("avg_engagement_rate"))
     m = metrics.agg(F.sum(units).alias("_sum_units"), F.count(units).alias("_n_units"))
-    df = metrics.crossJoin(m)
+    df = metrics.crossJoin(m).withColumn("_units", units)
     # 100 * (a - m) / m with a = A / 1e4 and m = S / (N * 1e4) is 100 * (N*A - S) / S.
     growth = F.when(F.col("_sum_units") != 0, round_ratio(
-        (units * F.col("_n_units") - F.col("_sum_units")) * F.lit(100), F.col("_sum_units"), 2))
+        "(_units * _n_units - _sum_units) * 100", "_sum_units", 2))
     df = df.withColumn("growth_rate_pct", growth)
     df = df.withColumn("engagement_trend",
                        F.when(F.col("growth_rate_pct") > 0, F.lit("Growing"))
@@ -69,8 +69,8 @@ def trends_report(trends: DataFrame) -> DataFrame:
     })
     return df.select(
         *trends.columns,
-        round_ratio(F.col("_s7"), F.col("_n7"), 2).alias("engagement_7day_ma"),
-        round_ratio(F.col("_s30"), F.col("_n30"), 2).alias("engagement_30day_ma"),
+        round_ratio("_s7", "_n7", 2).alias("engagement_7day_ma"),
+        round_ratio("_s30", "_n30", 2).alias("engagement_30day_ma"),
         F.when(F.col("_n7") >= 2, F.round(F.col("_sd7"), 2)).alias("engagement_volatility_7day"))
 
 

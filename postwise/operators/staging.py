@@ -11,12 +11,11 @@ merged across deliveries.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwise.functions.json import convert, field_columns, is_json_object, parse_payload, scalar_text
+from postwise.functions.json import element_sql, kind_sql, text_sql, value_sql
 
 ENVELOPE_COLUMNS = ["_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_loaded_at"]
 
@@ -115,35 +114,31 @@ def parse_fields(envelope: DataFrame, fields, required=REQUIRED) -> DataFrame:
     row, else the first reason that applies (unparseable, bad_value,
     missing_required).
 
-    Three narrow projections: parse once; look up each field's element, type
-    and scalar text; convert. Each step refers to the previous step's columns
-    so the lookup is written once per field."""
-    data = F.col("_airbyte_data")
-    parsed = envelope.select(*ENVELOPE_COLUMNS, data, parse_payload(data).alias("_v"))
-    parsed = parsed.select(*ENVELOPE_COLUMNS, "_v", is_json_object(data, F.col("_v")).alias("_is_object"))
-    lookups = {}
-    for name, key, _ in fields:
-        lookups.update(field_columns(F.col("_v"), key, f"_f_{name}"))
-    looked = parsed.select(*ENVELOPE_COLUMNS, "_is_object", *[c.alias(n) for n, c in lookups.items()])
-    looked = looked.select(*looked.columns, *[
-        scalar_text(F.col(f"_f_{name}_e"), F.col(f"_f_{name}_k")).alias(f"_f_{name}_t")
-        for name, _, _ in fields])
-    converted = {name: convert(F.col(f"_f_{name}_e"), F.col(f"_f_{name}_k"), F.col(f"_f_{name}_t"), kind)
-                 for name, _, kind in fields}
-    bad = reduce(lambda a, b: a | b, [e.bad for e in converted.values()], F.lit(False))
-    out = looked.select(
-        *ENVELOPE_COLUMNS,
-        *[e.value.alias(name) for name, e in converted.items()],
-        "_is_object",
-        bad.alias("_bad"),
-    )
-    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required], F.lit(False))
-    reason = (
-        F.when(~F.col("_is_object"), F.lit(UNPARSEABLE))
-        .when(F.col("_bad"), F.lit(BAD_VALUE))
-        .when(missing, F.lit(MISSING_REQUIRED))
-    )
-    return out.withColumn("_reject", reason).drop("_is_object", "_bad")
+    Narrow projections in SQL text: parse once; look up each field's element
+    and type; take its scalar text; convert. Each step refers to the previous
+    step's columns, so every lookup is written, and evaluated, once per field."""
+    step1 = envelope.selectExpr(*ENVELOPE_COLUMNS, "_airbyte_data", "try_parse_json(_airbyte_data) AS _v")
+    step2 = step1.selectExpr(
+        *ENVELOPE_COLUMNS, "_v",
+        r"(_v IS NOT NULL AND coalesce(_airbyte_data RLIKE '^[ \t\r\n]*[{]', false)) AS _is_object",
+        *[element_sql("_v", key, f"_e_{name}") for name, key, _ in fields])
+    step3 = step2.selectExpr(
+        *ENVELOPE_COLUMNS, "_is_object",
+        *[f"_e_{name}" for name, _, _ in fields],
+        *[kind_sql(f"_e_{name}", f"_k_{name}") for name, _, _ in fields])
+    step4 = step3.selectExpr(
+        *ENVELOPE_COLUMNS, "_is_object",
+        *[f"_e_{name}" for name, _, _ in fields], *[f"_k_{name}" for name, _, _ in fields],
+        *[text_sql(f"_e_{name}", f"_k_{name}", f"_t_{name}") for name, _, _ in fields])
+    step5 = step4.selectExpr(
+        *ENVELOPE_COLUMNS, "_is_object", *[f"_t_{name}" for name, _, _ in fields],
+        *[value_sql(f"_e_{name}", f"_k_{name}", f"_t_{name}", kind, name) for name, _, kind in fields])
+    bad = " OR ".join([f"(_t_{name} IS NOT NULL AND {name} IS NULL)" for name, _, kind in fields
+                       if kind != "text"]) or "false"
+    missing = " OR ".join(f"{c} IS NULL" for c in required) or "false"
+    reason = (f"CASE WHEN NOT _is_object THEN '{UNPARSEABLE}' WHEN {bad} THEN '{BAD_VALUE}' "
+              f"WHEN {missing} THEN '{MISSING_REQUIRED}' END AS _reject")
+    return step5.selectExpr(*ENVELOPE_COLUMNS, *[name for name, _, _ in fields], reason)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def kpi_checks(fact: DataFrame, perf: DataFrame, metrics: DataFrame, trends: Dat
 
 def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF) -> BuildResult:
     """Build everything from the three landing feeds under ``target_root``."""
-    m = Models(spark, data_dir, as_of, persist=True)
+    m = Models(spark, data_dir, as_of, persist=True, materialize=True)
     paths = {name: f"{target_root.rstrip('/')}/{name}" for name in STORED}
     replace_table(m.dim_posts, paths["dim_posts"])
     replace_table(m.dim_accounts, paths["dim_accounts"])
@@ -88,8 +88,6 @@ def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF
     incremental.full_refresh_bridge(m.curated, HASHTAGS, "hashtag_id", paths["hashtag_bridge"], as_of)
     incremental.full_refresh_bridge(m.curated, MENTIONS, "mentioned_account_id", paths["mention_bridge"], as_of)
     replace_table(m.dim_hashtags, paths["dim_hashtags"])
-    for df in (m.staged_raw, m.staged_clean):
-        df.unpersist()
 
     t = {n: read_table(spark, paths[n]) for n in STORED}
     perf = kpis.post_performance(t["engagement_fact"], t["dim_posts"])

@@ -1,10 +1,17 @@
 """The model graph: landing feeds to staging, dimensions, fact, KPIs and reports.
 
 :class:`Models` builds each model lazily, once, as a DataFrame over the
-feeds; nothing runs until an action. Downstream models reuse the same
-DataFrame objects, so a plan that needs a model twice names it once. Pass
-``persist=True`` to keep staged feeds and the fact in executor storage when
-several actions read them (as the full build does).
+feeds. Downstream models reuse the same DataFrame objects, so a plan that
+needs a model twice names it once.
+
+Staged feeds and the fact are each read by several later models
+(dimensions are one cheap scan of the staged feed). A DataFrame used in two branches of one plan is recomputed in each,
+and KPI layers stacked on the fact multiply that. So, as stored tables in
+the warehouse the models describe, they are written once as Parquet under
+the session's checkpoint folder and read back (``materialize=True``, the
+default): every later plan starts from a columnar scan with column pruning
+and predicate pushdown, and lineage stays short. ``persist=True`` also keeps
+them in executor storage.
 """
 
 from __future__ import annotations
@@ -17,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postwise.operators import bridges, dimensions, facts, kpis, reports, staging
 from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, RAW_FEED, read_feed, use_utc
+from postwise.sources.tables import new_location, read_table, replace_table
 
 # Default run clock and the boundary between first and second incremental run.
 AS_OF = dt.datetime(2025, 9, 8, 0, 0, 0)
@@ -25,13 +33,15 @@ SPLIT_AT = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 class Models:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, as_of=AS_OF,
-                 feeds: dict[str, DataFrame] | None = None, persist: bool = False):
+                 feeds: dict[str, DataFrame] | None = None, persist: bool = False,
+                 materialize: bool = True):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self._feeds = dict(feeds or {})
         self._persist = persist
+        self._materialize = materialize
 
     def feed(self, name: str) -> DataFrame:
         if name not in self._feeds:
@@ -41,6 +51,13 @@ class Models:
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        if not self._materialize:
+            return self._keep(df)
+        target = new_location(self.spark, name)
+        replace_table(df, target)
+        return self._keep(read_table(self.spark, target, schema=df.schema))
+
     @property
     def raw(self) -> DataFrame:
         return self.feed(RAW_FEED)
@@ -55,11 +72,11 @@ class Models:
 
     @cached_property
     def staged_raw(self) -> DataFrame:
-        return self._keep(staging.stage_raw_posts(self.raw, self.as_of))
+        return self._stage(staging.stage_raw_posts(self.raw, self.as_of), "staged_raw")
 
     @cached_property
     def staged_clean(self) -> DataFrame:
-        return self._keep(staging.stage_clean_posts(self.clean, self.as_of))
+        return self._stage(staging.stage_clean_posts(self.clean, self.as_of), "staged_clean")
 
     @cached_property
     def dim_posts(self) -> DataFrame:
@@ -79,8 +96,8 @@ class Models:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._keep(facts.engagement_fact(
-            self.staged_clean, self.dim_posts, self.dim_accounts, self.dim_dates, self.as_of))
+        return self._stage(facts.engagement_fact(
+            self.staged_clean, self.dim_posts, self.dim_accounts, self.dim_dates, self.as_of), "engagement_fact")
 
     @cached_property
     def post_performance(self) -> DataFrame:
