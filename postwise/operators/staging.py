@@ -94,8 +94,10 @@ STAGED_RAW_COLUMNS = ENVELOPE_COLUMNS + [
 ]
 STAGED_CLEAN_COLUMNS = STAGED_RAW_COLUMNS[:-1] + ["updated_at", "shares_count", "loaded_at"]
 
-NEWEST_FIRST = [F.col("_airbyte_loaded_at").desc(), F.col("_airbyte_extracted_at").desc(),
-                F.col("_airbyte_raw_id").desc()]
+def newest_first() -> list[Column]:
+    """Delivery order, newest first: load time, then extract time, then record id."""
+    return [F.col("_airbyte_loaded_at").desc(), F.col("_airbyte_extracted_at").desc(),
+            F.col("_airbyte_raw_id").desc()]
 
 UNPARSEABLE = "unparseable"
 BAD_VALUE = "bad_value"
@@ -149,7 +151,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("_reject").isNotNull())
 
 
-def newest_per_key(df: DataFrame, key: str | list[str], order: list[Column] = NEWEST_FIRST) -> DataFrame:
+def newest_per_key(df: DataFrame, key: str | list[str], order: list[Column] | None = None) -> DataFrame:
     """Keep the first row per key under ``order``.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
@@ -157,7 +159,7 @@ def newest_per_key(df: DataFrame, key: str | list[str], order: list[Column] = NE
     task as a single row and the hot key never lands whole in one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order or newest_first()))
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
