@@ -373,6 +373,261 @@ FROM (
     UNION ALL SELECT 'feed_curated', max({_utc('_airbyte_loaded_at')}) FROM feed_curated))"""
 
 
+CURATED_FIELDS = [
+    ("post_id", "post_id", "long"), ("username", "username", "text"), ("short_code", "short_code", "text"),
+    ("post_type", "post_type", "text"), ("caption", "caption", "text"), ("post_url", "post_url", "text"),
+    ("image_url", "image_url", "text"), ("video_url", "video_url", "text"),
+    ("location_name", "location_name", "text"), ("likes_count", "likes_count", "long"),
+    ("comments_count", "comments_count", "long"), ("view_count", "view_count", "long"),
+    ("shares_count", "shares_count", "long"), ("posted_at", "posted_at", "ts"),
+    ("created_at", "created_at", "ts"), ("updated_at", "updated_at", "ts"),
+]
+RAW_AS_UNIFIED_FIELDS = [
+    ("post_id", "id", "long"), ("username", "ownerUsername", "text"), ("short_code", "shortCode", "text"),
+    ("post_type", "type", "text"), ("caption", "caption", "text"), ("post_url", "url", "text"),
+    ("location_name", "locationName", "text"), ("likes_count", "likesCount", "long"),
+    ("comments_count", "commentsCount", "long"), ("view_count", "videoViewCount", "long"),
+    ("posted_at", "timestamp", "ts"),
+]
+
+
+def _elements(field: str) -> str:
+    """One row per curated envelope and trimmed string or number element of an
+    array field, for object payloads with an integer post id."""
+    return f"""(
+  SELECT _airbyte_raw_id, _airbyte_loaded_at, post_id, posted_at,
+    regexp_replace(json_extract_string(e, '$'), '^{_WS}+|{_WS}+$', '', 'g') AS text
+  FROM (
+    SELECT _airbyte_raw_id, _airbyte_loaded_at, post_id, posted_at, unnest(json_extract(j, '$.{field}[*]')) AS e
+    FROM (
+      SELECT p._airbyte_raw_id, p._airbyte_loaded_at, p.post_id, p.posted_at, c.j FROM cur_ids p
+      JOIN cur_json c ON c._airbyte_raw_id = p._airbyte_raw_id AND c._airbyte_loaded_at = p._airbyte_loaded_at
+        AND c.rn = p.rn
+      WHERE json_type(c.j, '$.{field}') = 'ARRAY'))
+  WHERE json_type(e) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))"""
+
+
+CURATED_CTES = f"""
+cur_json AS (
+  SELECT _airbyte_raw_id, {_utc('_airbyte_loaded_at')} AS _airbyte_loaded_at,
+    row_number() OVER () AS rn,
+    CASE WHEN json_valid(_airbyte_data) AND json_type(CASE WHEN json_valid(_airbyte_data)
+         THEN _airbyte_data END) = 'OBJECT' THEN _airbyte_data END AS j
+  FROM feed_curated),
+cur_ids AS (
+  SELECT _airbyte_raw_id, _airbyte_loaded_at, rn,
+    CASE WHEN json_type(j, '$.post_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.post_id') AS BIGINT)
+         WHEN json_type(j, '$.post_id') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.post_id'), '-?[0-9]{{1,19}}')
+         THEN TRY_CAST(json_extract_string(j, '$.post_id') AS BIGINT) END AS post_id,
+    CASE WHEN json_type(j, '$.posted_at') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.posted_at'), '{_TS_RE}')
+         THEN try_strptime(json_extract_string(j, '$.posted_at'), {_TS_FORMATS}) END AS posted_at
+  FROM cur_json WHERE j IS NOT NULL),
+tag_rows AS {_elements('hashtags')},
+mention_rows AS {_elements('mentions')},
+tag_pairs AS (
+  SELECT DISTINCT post_id, {name_key('text')} AS hashtag_id FROM tag_rows WHERE post_id IS NOT NULL),
+mention_pairs AS (
+  SELECT DISTINCT post_id, {name_key('text')} AS mentioned_account_id FROM mention_rows WHERE post_id IS NOT NULL),
+dim_hashtags AS (
+  SELECT {name_key('text')} AS hashtag_id, text AS hashtag_name,
+    min(coalesce(posted_at, _airbyte_loaded_at)) AS first_seen_at, {AS_OF} AS loaded_at
+  FROM tag_rows WHERE post_id IS NOT NULL GROUP BY text),
+raw_unified AS {_parsed('feed_raw', RAW_AS_UNIFIED_FIELDS, ('post_id', 'username'))},
+cur_unified AS {_parsed('feed_curated', CURATED_FIELDS, ('post_id', 'username'))},
+unified AS (
+  SELECT post_id, username, short_code, post_type, caption, post_url, image_url, video_url, location_name,
+    likes_count, comments_count, view_count, shares_count, posted_at, created_at, updated_at,
+    _airbyte_extracted_at, _airbyte_loaded_at, source_system, {AS_OF} AS loaded_at
+  FROM (
+    SELECT post_id, username, short_code, post_type, caption, post_url, NULL::VARCHAR AS image_url,
+      NULL::VARCHAR AS video_url, location_name, likes_count, comments_count, view_count,
+      NULL::BIGINT AS shares_count, posted_at, NULL::TIMESTAMP AS created_at, NULL::TIMESTAMP AS updated_at,
+      _airbyte_extracted_at, _airbyte_loaded_at, 1::BIGINT AS source_system, _airbyte_raw_id
+    FROM raw_unified WHERE _reject IS NULL
+    UNION ALL
+    SELECT post_id, username, short_code, post_type, caption, post_url, image_url, video_url, location_name,
+      likes_count, comments_count, view_count, shares_count, posted_at, created_at, updated_at,
+      _airbyte_extracted_at, _airbyte_loaded_at, 2::BIGINT, _airbyte_raw_id
+    FROM cur_unified WHERE _reject IS NULL)
+  QUALIFY row_number() OVER (PARTITION BY post_id
+    ORDER BY _airbyte_loaded_at DESC, source_system DESC, _airbyte_raw_id DESC) = 1)
+"""
+
+
+def _with_curated(final: str) -> str:
+    return f"WITH {BASE_CTES.strip()},\n{CURATED_CTES.strip()}\n{final}"
+
+
+def _utc_text(c: str) -> str:
+    frac = (f"CASE WHEN epoch_us({c}) % 1000000 = 0 THEN '' "
+            f"WHEN epoch_us({c}) % 1000 = 0 THEN '.' || lpad(((epoch_us({c}) % 1000000) // 1000)::VARCHAR, 3, '0') "
+            f"ELSE '.' || lpad((epoch_us({c}) % 1000000)::VARCHAR, 6, '0') END")
+    return f"(strftime({c}, '%Y-%m-%d %H:%M:%S') || {frac} || '+00')"
+
+
+def _staged_clean_subset(where: str) -> str:
+    return f"""(
+  SELECT * EXCLUDE (_reject, video_view_count, updated_at), coalesce(video_view_count, 0) AS video_view_count,
+    coalesce(updated_at, _airbyte_loaded_at) AS updated_at
+  FROM clean_parsed WHERE _reject IS NULL AND {where}
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY {_NEWEST}) = 1)"""
+
+
+def _metric_rows(src: str, clock: str) -> str:
+    return (f"SELECT md5(post_id::VARCHAR || {_utc_text('updated_at')}) AS metric_id, post_id, owner_username, "
+            f"likes_count, comments_count, video_view_count, shares_count, created_at, updated_at AS measured_at, "
+            f"{clock} AS loaded_at FROM {src}")
+
+
+METRIC_RUN_CTES = f"""
+run1 AS {_staged_clean_subset(f'_airbyte_loaded_at < {SPLIT_AT}')},
+run2 AS {_staged_clean_subset('true')},
+mark AS (SELECT max(updated_at) AS m FROM run1),
+history AS (
+  {_metric_rows('run1', SPLIT_AT)}
+  UNION ALL
+  {_metric_rows('(SELECT * FROM run2 WHERE updated_at > (SELECT m FROM mark) OR (SELECT m FROM mark) IS NULL)', AS_OF)})
+"""
+
+LOAD_METRIC_HISTORY_SQL = f"WITH {BASE_CTES.strip()},\n{METRIC_RUN_CTES.strip()}\nSELECT * FROM history"
+
+FULL_REFRESH_METRIC_HISTORY_SQL = _with(_metric_rows("stg_clean", AS_OF))
+
+LATE_METRIC_SNAPSHOTS_SQL = f"""WITH {BASE_CTES.strip()},
+{METRIC_RUN_CTES.strip()}
+SELECT r.post_id, r.updated_at AS measured_at, (SELECT m FROM mark) AS stored_max,
+  r.post_id IN (SELECT post_id FROM run1) AS in_history
+FROM run2 r WHERE r.updated_at <= (SELECT m FROM mark)"""
+
+FULL_REFRESH_HASHTAG_BRIDGE_SQL = _with_curated(f"SELECT post_id, hashtag_id, {AS_OF} AS loaded_at FROM tag_pairs")
+
+BUILD_DIM_HASHTAGS_SQL = _with_curated("SELECT * FROM dim_hashtags")
+
+
+def _two_run_pairs(rows: str, key: str) -> str:
+    return _with_curated(f"""
+, r1 AS (SELECT DISTINCT post_id, {name_key('text')} AS {key} FROM {rows}
+         WHERE post_id IS NOT NULL AND _airbyte_loaded_at < {SPLIT_AT}),
+  r2 AS (SELECT DISTINCT post_id, {name_key('text')} AS {key} FROM {rows} WHERE post_id IS NOT NULL)
+SELECT post_id, {key}, {SPLIT_AT} AS loaded_at FROM r1
+UNION ALL
+SELECT post_id, {key}, {AS_OF} FROM (SELECT * FROM r2 EXCEPT SELECT * FROM r1)""")
+
+
+LOAD_HASHTAG_BRIDGE_SQL = _two_run_pairs("tag_rows", "hashtag_id")
+LOAD_MENTION_BRIDGE_SQL = _two_run_pairs("mention_rows", "mentioned_account_id")
+
+TOP_HASHTAGS_SQL = _with_curated("""
+SELECT h.hashtag_name, count(DISTINCT b.post_id)::BIGINT AS posts
+FROM tag_pairs b JOIN dim_hashtags h ON h.hashtag_id = b.hashtag_id
+WHERE h.hashtag_name <> '' GROUP BY h.hashtag_name ORDER BY posts DESC, hashtag_name LIMIT 20""")
+
+HASHTAG_PERFORMANCE_SQL = _with_curated("""
+SELECT h.hashtag_name, count(DISTINCT b.post_id)::BIGINT AS posts, count(DISTINCT f.owner_username)::BIGINT AS accounts,
+  sum(f.total_engagement)::BIGINT AS total_engagement, avg(f.engagement_rate) AS avg_engagement_rate
+FROM tag_pairs b JOIN fact f ON f.post_id = b.post_id JOIN dim_hashtags h ON h.hashtag_id = b.hashtag_id
+GROUP BY h.hashtag_name""")
+
+UNIFY_POSTS_SQL = _with_curated("SELECT * FROM unified")
+
+MENTIONED_ACCOUNTS_SQL = _with_curated("""
+SELECT m.text AS mentioned_name, count(DISTINCT m.post_id)::BIGINT AS mentioning_posts,
+  count(DISTINCT u.username)::BIGINT AS mentioning_accounts,
+  m.text IN (SELECT account_username FROM dim_accounts) AS has_posted
+FROM mention_rows m LEFT JOIN unified u ON u.post_id = m.post_id
+WHERE m.post_id IS NOT NULL AND m.text <> '' GROUP BY m.text""")
+
+LOCATION_PERFORMANCE_SQL = _with("""
+SELECT l.location_name, count(DISTINCT p.post_id)::BIGINT AS posts, count(DISTINCT f.owner_username)::BIGINT AS accounts,
+  sum(f.total_engagement)::BIGINT AS total_engagement, avg(f.engagement_rate) AS avg_engagement_rate
+FROM dim_posts p JOIN dim_locations l ON l.location_name = p.location_name JOIN fact f ON f.post_id = p.post_id
+GROUP BY l.location_name""")
+
+ACCOUNT_COHORTS_SQL = _with("""
+SELECT c.cohort_month, a.activity_month, date_diff('month', c.cohort_month, a.activity_month)::BIGINT AS months_since,
+  s.cohort_size, count(DISTINCT a.owner_username)::BIGINT AS active_accounts, count(DISTINCT a.post_id)::BIGINT AS posts,
+  sum(a.total_engagement)::BIGINT AS total_engagement
+FROM (SELECT owner_username, post_id, total_engagement, date_trunc('month', created_at)::DATE AS activity_month
+      FROM fact WHERE created_at IS NOT NULL) a
+JOIN (SELECT owner_username, min(date_trunc('month', created_at))::DATE AS cohort_month FROM fact
+      WHERE created_at IS NOT NULL GROUP BY owner_username) c ON c.owner_username = a.owner_username
+JOIN (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM (
+        SELECT owner_username, min(date_trunc('month', created_at))::DATE AS cohort_month FROM fact
+        WHERE created_at IS NOT NULL GROUP BY owner_username) GROUP BY cohort_month) s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, a.activity_month, s.cohort_size""")
+
+POST_METRIC_GROWTH_SQL = _with("""
+SELECT post_id, count(*)::BIGINT AS snapshots, min(m) AS first_measured_at, max(m) AS last_measured_at,
+  arg_max(likes_count, (m, _airbyte_loaded_at, _airbyte_raw_id)) - arg_min(likes_count, (m, _airbyte_loaded_at, _airbyte_raw_id)) AS likes_change,
+  arg_max(comments_count, (m, _airbyte_loaded_at, _airbyte_raw_id)) - arg_min(comments_count, (m, _airbyte_loaded_at, _airbyte_raw_id)) AS comments_change
+FROM (SELECT *, coalesce(updated_at, _airbyte_loaded_at) AS m FROM clean_parsed WHERE _reject IS NULL)
+GROUP BY post_id""")
+
+POST_METRICS_AS_OF_SQL = _with(f"""
+SELECT post_id, m AS measured_at, likes_count, comments_count, coalesce(video_view_count, 0) AS video_view_count
+FROM (SELECT *, coalesce(updated_at, _airbyte_loaded_at) AS m FROM clean_parsed WHERE _reject IS NULL)
+WHERE _airbyte_loaded_at <= {SPLIT_AT} AND m <= {SPLIT_AT}
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY m DESC, _airbyte_loaded_at DESC, _airbyte_raw_id DESC) = 1""")
+
+POST_ATTRIBUTE_HISTORY_SQL = _with("""
+SELECT post_id, row_number() OVER (PARTITION BY post_id ORDER BY seq)::BIGINT AS version,
+  post_type, caption, location_name, owner_username, _airbyte_loaded_at AS valid_from,
+  lead(_airbyte_loaded_at) OVER (PARTITION BY post_id ORDER BY seq) AS valid_to,
+  lead(_airbyte_loaded_at) OVER (PARTITION BY post_id ORDER BY seq) IS NULL AS is_current
+FROM (
+  SELECT *, (lag(post_id) OVER w IS NULL
+     OR post_type IS DISTINCT FROM lag(post_type) OVER w OR caption IS DISTINCT FROM lag(caption) OVER w
+     OR location_name IS DISTINCT FROM lag(location_name) OVER w
+     OR owner_username IS DISTINCT FROM lag(owner_username) OVER w) AS starts
+  FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY _airbyte_loaded_at, _airbyte_extracted_at,
+          _airbyte_raw_id) AS seq FROM raw_parsed WHERE _reject IS NULL)
+  WINDOW w AS (PARTITION BY post_id ORDER BY seq))
+WHERE starts""")
+
+
+def _declared(table: str, not_null, unique, accepted) -> str:
+    parts = [f"SELECT '{c}' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS failures FROM {table}"
+             for c in not_null]
+    parts += [f"SELECT '{c}', 'accepted_values', count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}))::BIGINT FROM {table}"
+              for c, vals in accepted]
+    parts += [f"SELECT '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))::BIGINT"
+              for c in unique]
+    return _with("SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n"
+                 + "\nUNION ALL ".join(parts) + ")")
+
+
+CHECK_POST_PERFORMANCE_DECLARED_SQL = _declared(
+    "perf", ["post_id", "owner_username", "likes_count", "comments_count", "total_engagement", "engagement_rate",
+             "viral_score", "performance_tier"], ["post_id"],
+    [("performance_tier", ["Viral", "High", "Medium", "Low"])])
+CHECK_ACCOUNT_METRICS_DECLARED_SQL = _declared(
+    "acct", ["account_sk", "owner_username", "total_posts", "avg_likes", "avg_comments", "avg_engagement_rate",
+             "total_likes", "total_comments", "total_reach", "avg_reach_per_post", "post_frequency_per_week",
+             "performance_tier"], ["owner_username"], [("performance_tier", ["High", "Medium", "Low"])])
+CHECK_DAILY_TRENDS_DECLARED_SQL = _declared(
+    "daily", ["date", "total_posts", "total_likes", "total_comments", "total_engagement"], ["date"],
+    [("engagement_vs_avg", ["Above Average", "Below Average", "Average"]),
+     ("trend_direction", ["Up", "Down", "Stable", "New"])])
+
+CHECK_SOURCE_ENVELOPES_SQL = "SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n" + "\nUNION ALL ".join(
+    [f"SELECT '{f}' AS source, '{c}' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS failures FROM {f}"
+     for f in ("feed_raw", "feed_clean") for c in ("_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_loaded_at")]
+    + [f"SELECT '{f}', '_airbyte_raw_id', 'unique', (SELECT count(*) FROM (SELECT _airbyte_raw_id FROM {f} "
+       f"WHERE _airbyte_raw_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))::BIGINT" for f in ("feed_raw", "feed_clean")]) + ")"
+
+CHECK_KEY_COLLISIONS_SQL = _with_curated("""
+SELECT dimension, names, collisions, CASE WHEN collisions = 0 THEN 'pass' ELSE 'fail' END AS status FROM (
+  SELECT 'account' AS dimension, count(DISTINCT account_username)::BIGINT AS names,
+    (SELECT count(*) FROM (SELECT account_sk FROM dim_accounts GROUP BY 1 HAVING count(DISTINCT account_username) > 1))::BIGINT AS collisions
+  FROM dim_accounts
+  UNION ALL SELECT 'location', count(DISTINCT location_name)::BIGINT,
+    (SELECT count(*) FROM (SELECT location_id FROM dim_locations GROUP BY 1 HAVING count(DISTINCT location_name) > 1))::BIGINT
+  FROM dim_locations
+  UNION ALL SELECT 'hashtag', count(DISTINCT hashtag_name)::BIGINT,
+    (SELECT count(*) FROM (SELECT hashtag_id FROM dim_hashtags GROUP BY 1 HAVING count(DISTINCT hashtag_name) > 1))::BIGINT
+  FROM dim_hashtags)""")
+
+
 def all_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job these constants describe."""
     return {
@@ -407,4 +662,25 @@ def all_sql() -> dict[str, str]:
         "account_post_stats": ACCOUNT_POST_STATS_SQL,
         "check_totals_reconcile": CHECK_TOTALS_RECONCILE_SQL,
         "source_freshness": SOURCE_FRESHNESS_SQL,
+        "load_metric_history": LOAD_METRIC_HISTORY_SQL,
+        "full_refresh_metric_history": FULL_REFRESH_METRIC_HISTORY_SQL,
+        "late_metric_snapshots": LATE_METRIC_SNAPSHOTS_SQL,
+        "full_refresh_hashtag_bridge": FULL_REFRESH_HASHTAG_BRIDGE_SQL,
+        "load_hashtag_bridge": LOAD_HASHTAG_BRIDGE_SQL,
+        "load_mention_bridge": LOAD_MENTION_BRIDGE_SQL,
+        "build_dim_hashtags": BUILD_DIM_HASHTAGS_SQL,
+        "top_hashtags": TOP_HASHTAGS_SQL,
+        "hashtag_performance": HASHTAG_PERFORMANCE_SQL,
+        "unify_posts": UNIFY_POSTS_SQL,
+        "mentioned_accounts": MENTIONED_ACCOUNTS_SQL,
+        "location_performance": LOCATION_PERFORMANCE_SQL,
+        "account_cohorts": ACCOUNT_COHORTS_SQL,
+        "post_metric_growth": POST_METRIC_GROWTH_SQL,
+        "post_metrics_as_of": POST_METRICS_AS_OF_SQL,
+        "post_attribute_history": POST_ATTRIBUTE_HISTORY_SQL,
+        "check_post_performance_declared": CHECK_POST_PERFORMANCE_DECLARED_SQL,
+        "check_account_metrics_declared": CHECK_ACCOUNT_METRICS_DECLARED_SQL,
+        "check_daily_trends_declared": CHECK_DAILY_TRENDS_DECLARED_SQL,
+        "check_source_envelopes": CHECK_SOURCE_ENVELOPES_SQL,
+        "check_key_collisions": CHECK_KEY_COLLISIONS_SQL,
     }

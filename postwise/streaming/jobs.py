@@ -19,6 +19,7 @@ the last committed batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +50,31 @@ def stream_metric_history(stream: DataFrame, target: str, checkpoint: str,
     newer than the stored high-water mark are appended. Since a metric id
     hashes the post id and the snapshot time, a row past the mark cannot
     already be stored, so the mark alone keeps metric ids unique.
+
+    The mark is read from the stored table on the first batch after a start
+    (leaving out that batch's own segment, in case it is a replay) and then
+    carried forward from the rows each batch appends, so a batch never rescans
+    the growing table. The table has a single writer: this query.
     """
+    carried = {"batch": None, "mark": None}
+
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         segment = _segment(batch_id)
-        stored = read_table(spark, target, exclude=segment)
-        mark = high_water_mark(stored)
+        if carried["batch"] is not None and carried["batch"] == batch_id - 1:
+            mark = carried["mark"]
+        else:
+            mark = high_water_mark(read_table(spark, target, exclude=segment))
         staged = stage_clean_posts(batch, "1970-01-01 00:00:00")
         rows = newer_than(metric_rows(staged, F.current_timestamp()), mark).select(*METRIC_COLUMNS)
-        append_rows(rows, target, segment=segment)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_rows(rows, target, segment=segment, refuse_drift=False)
+            newest = rows.agg(F.max("measured_at")).first()[0]
+        finally:
+            rows.unpersist()
+        carried["batch"] = batch_id
+        carried["mark"] = mark if newest is None else (newest if mark is None else max(mark, newest))
 
     q = _start(stream, step, checkpoint, trigger)
     if wait:
