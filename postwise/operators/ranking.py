@@ -5,7 +5,8 @@ account to one task; an account holding a third of all posts then becomes a
 straggler the size of a third of the data. :func:`position_within` gives the
 same numbers by range-partitioning on (group, order), which splits a hot group
 across many tasks, numbering rows within each (task, group) piece and adding
-the sizes of the group's pieces in earlier tasks.
+the sizes of the group's pieces in earlier tasks. The numbered rows are
+checkpointed so piece sizes and rows come from one copy of the partitioning.
 
 A global ``RANK`` over all rows would need a single-partition window.
 :func:`rank_by_value` counts rows per distinct value instead, ranks that much
@@ -17,13 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _null_safe_join_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+from postwise.sources.tables import storage_root
 
 
 def position_within(df: DataFrame, group: list[str], order: list[Column], name: str,
@@ -38,6 +33,11 @@ def position_within(df: DataFrame, group: list[str], order: list[Column], name:
         .withColumn(part, F.spark_partition_id())
     numbered = ranged.withColumn(
         local, F.row_number().over(Window.partitionBy(part, *group).orderBy(*order)))
+    # The piece sizes and the rows must see the same partition ids, so the
+    # numbered rows are checkpointed once (to the session's checkpoint folder)
+    # and both are derived from that stored copy.
+    storage_root(spark)
+    numbered = numbered.checkpoint(eager=True)
     pieces = numbered.groupBy(part, *group).agg(F.count(F.lit(1)).alias(size))
     before = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
