@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwise.operators.bridges import MENTIONS, element_rows
+from postwise.sources.tables import new_location, read_table, replace_table
 
 
 def account_post_stats(fact: DataFrame) -> DataFrame:
@@ -176,32 +177,40 @@ def account_segments(metrics: DataFrame, relative_error: float = 0.001) -> DataF
         mapping[F.concat_ws("|", level, activity)].alias("segment"))
 
 
-def mention_components(curated: DataFrame, unified: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    target = new_location(df.sparkSession, name)
+    replace_table(df, target)
+    return read_table(df.sparkSession, target, schema=df.schema)
+
+
+def mention_components(curated: DataFrame, unified: DataFrame) -> DataFrame:
     """Connected components of the undirected mention graph, labelled by the
     least name in each component.
 
     Labels propagate along edges: each round every node takes the least label
     among itself and its neighbours, as a grouped min (combined map-side, so a
-    hub mentioned by many accounts is not one hot task). Rounds repeat until no
-    label changes; each round's labels are checkpointed to the session's
-    checkpoint folder so lineage stays short. Pointer jumping (a node adopts
-    its label's label) shortens long chains.
+    hub mentioned by many accounts is not one hot task), then adopts its
+    label's own label (pointer jumping, which shortens long chains). Labels
+    only decrease, so rounds repeat until none changes. Each round's labels are
+    written as a table under the session's checkpoint folder so lineage stays
+    short; only one count per round reaches the driver.
     """
     m = mentions(curated, unified).filter(F.col("username").isNotNull())
     edges = m.filter(F.col("username") != F.col("mentioned_name")) \
         .select(F.col("username").alias("a"), F.col("mentioned_name").alias("b"))
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    both = _stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+                   "mention_edges")
     nodes = m.select(F.col("username").alias("node")).unionByName(
         m.select(F.col("mentioned_name").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    labels = _stored(nodes.select("node", F.col("node").alias("label")), "mention_labels")
+    while True:
         offers = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        candidate = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jump = candidate.alias("c").join(candidate.alias("p"), F.col("c.label") == F.col("p.node"), "left") \
-            .select(F.col("c.node").alias("node"),
-                    F.least(F.col("c.label"), F.coalesce(F.col("p.label"), F.col("c.label"))).alias("label"))
-        new = jump.checkpoint()
+        candidate = _stored(labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")),
+                            "mention_candidates")
+        parent = candidate.select(F.col("node").alias("_p_node"), F.col("label").alias("_p_label"))
+        jump = candidate.join(parent, candidate["label"] == parent["_p_node"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_p_label"), F.col("label"))).alias("label"))
+        new = _stored(jump, "mention_labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
