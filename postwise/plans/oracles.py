@@ -628,6 +628,74 @@ SELECT dimension, names, collisions, CASE WHEN collisions = 0 THEN 'pass' ELSE '
   FROM dim_hashtags)""")
 
 
+def _staged_raw_subset(where: str) -> str:
+    return f"""(
+  SELECT * EXCLUDE (_reject, video_view_count), coalesce(video_view_count, 0) AS video_view_count
+  FROM raw_parsed WHERE _reject IS NULL AND {where}
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY {_NEWEST}) = 1)"""
+
+
+def _merge_rows(name_col: str, key: str, first_only: bool) -> str:
+    last = "" if first_only else ", max(last_updated_at) AS last_updated_at"
+    return f"SELECT {name_key(name_col)} AS {key}, {name_col}, min(first_seen_at) AS first_seen_at{last}, {AS_OF} AS loaded_at"
+
+
+MERGE_ACCOUNT_DIMENSION_SQL = _with(f"""
+, before AS {_staged_raw_subset(f'_airbyte_loaded_at < {SPLIT_AT}')},
+  after AS {_staged_raw_subset(f'_airbyte_loaded_at >= {SPLIT_AT}')},
+  parts AS (
+    SELECT owner_username AS account_username, min(created_at) AS first_seen_at, max(created_at) AS last_updated_at
+    FROM before GROUP BY owner_username
+    UNION ALL
+    SELECT owner_username, min(created_at), max(created_at) FROM after GROUP BY owner_username)
+{_merge_rows('account_username', 'account_sk', False)} FROM parts GROUP BY account_username""")
+
+MERGE_LOCATION_DIMENSION_SQL = _with(f"""
+, before AS {_staged_raw_subset(f'_airbyte_loaded_at < {SPLIT_AT}')},
+  after AS {_staged_raw_subset(f'_airbyte_loaded_at >= {SPLIT_AT}')},
+  parts AS (
+    SELECT location_name, min(created_at) AS first_seen_at FROM before
+    WHERE location_name IS NOT NULL AND NOT regexp_full_match(location_name, '{_WS}*') GROUP BY location_name
+    UNION ALL
+    SELECT location_name, min(created_at) FROM after
+    WHERE location_name IS NOT NULL AND NOT regexp_full_match(location_name, '{_WS}*') GROUP BY location_name)
+{_merge_rows('location_name', 'location_id', True)} FROM parts GROUP BY location_name""")
+
+MERGE_HASHTAG_DIMENSION_SQL = _with_curated(f"""
+SELECT {name_key('text')} AS hashtag_id, text AS hashtag_name, min(coalesce(posted_at, _airbyte_loaded_at)) AS first_seen_at,
+  {AS_OF} AS loaded_at
+FROM tag_rows WHERE post_id IS NOT NULL GROUP BY text""")
+
+CHECK_BRIDGE_RELATIONSHIPS_SQL = _with_curated("""
+SELECT DISTINCT 'hashtag_post' AS relation, post_id AS child_value FROM tag_pairs
+  WHERE post_id NOT IN (SELECT post_id FROM unified)
+UNION ALL SELECT DISTINCT 'hashtag_tag', hashtag_id FROM tag_pairs
+  WHERE hashtag_id NOT IN (SELECT hashtag_id FROM dim_hashtags)
+UNION ALL SELECT DISTINCT 'mention_post', post_id FROM mention_pairs
+  WHERE post_id NOT IN (SELECT post_id FROM unified)
+UNION ALL SELECT DISTINCT 'mention_account', mentioned_account_id FROM mention_pairs
+  WHERE mentioned_account_id NOT IN (SELECT account_sk FROM dim_accounts)
+UNION ALL SELECT DISTINCT 'metric_post', post_id FROM stg_clean
+  WHERE post_id NOT IN (SELECT post_id FROM unified)""")
+
+FULL_BUILD_SQL = _with_curated("""
+SELECT * FROM (VALUES
+  ('dim_posts', (SELECT count(*) FROM dim_posts)), ('dim_accounts', (SELECT count(*) FROM dim_accounts)),
+  ('dim_locations', (SELECT count(*) FROM dim_locations)), ('dim_dates', (SELECT count(*) FROM dim_dates)),
+  ('engagement_fact', (SELECT count(*) FROM fact)), ('metric_history', (SELECT count(*) FROM stg_clean)),
+  ('hashtag_bridge', (SELECT count(*) FROM tag_pairs)), ('mention_bridge', (SELECT count(*) FROM mention_pairs)),
+  ('dim_hashtags', (SELECT count(*) FROM dim_hashtags)), ('post_performance', (SELECT count(*) FROM perf)),
+  ('account_metrics', (SELECT count(*) FROM acct)), ('daily_trends', (SELECT count(*) FROM daily)),
+  ('posts_kpi_report', (SELECT count(*) FROM posts_report)),
+  ('accounts_kpi_report', (SELECT count(*) FROM accounts_report)),
+  ('trends_kpi_report', (SELECT count(*) FROM trends_report))) t(table_name, row_count)""")
+
+STREAM_DAILY_ENGAGEMENT_SQL = _with("""
+SELECT created_at::DATE AS date, count(*)::BIGINT AS posts, sum(likes_count)::BIGINT AS total_likes,
+  sum(comments_count)::BIGINT AS total_comments, sum(likes_count + comments_count)::BIGINT AS total_engagement
+FROM stg_clean GROUP BY created_at::DATE""")
+
+
 def all_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job these constants describe."""
     return {
@@ -683,4 +751,10 @@ def all_sql() -> dict[str, str]:
         "check_daily_trends_declared": CHECK_DAILY_TRENDS_DECLARED_SQL,
         "check_source_envelopes": CHECK_SOURCE_ENVELOPES_SQL,
         "check_key_collisions": CHECK_KEY_COLLISIONS_SQL,
+        "merge_account_dimension": MERGE_ACCOUNT_DIMENSION_SQL,
+        "merge_location_dimension": MERGE_LOCATION_DIMENSION_SQL,
+        "merge_hashtag_dimension": MERGE_HASHTAG_DIMENSION_SQL,
+        "check_bridge_relationships": CHECK_BRIDGE_RELATIONSHIPS_SQL,
+        "full_build": FULL_BUILD_SQL,
+        "stream_daily_engagement": STREAM_DAILY_ENGAGEMENT_SQL,
     }
