@@ -42,3 +42,12 @@ def round_ratio(n: str, d: str, places: int) -> Column:
 def rate_units(rate: Column, places: int = 4) -> Column:
     """A value already rounded to ``places`` decimals as an exact integer count of units."""
     return F.round(rate * F.lit(float(10**places))).cast("long")
+
+
+def exact_rate_mean(rate: Column, places: int = 4) -> Column:
+    """Aggregate: unrounded mean of values already rounded to ``places``
+    decimals, computed as an integer sum of units divided once, so the result
+    is the double nearest the exact mean whatever the summation order."""
+    units = rate_units(rate, places)
+    n = F.count(rate)
+    return F.when(n > 0, F.sum(units).cast("double") / (n.cast("double") * F.lit(float(10**places))))

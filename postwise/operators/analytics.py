@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwise.functions.numeric import exact_rate_mean
 from postwise.operators.bridges import MENTIONS, element_rows
 from postwise.sources.tables import new_location, read_table, replace_table
 
@@ -37,7 +38,7 @@ def hashtag_performance(bridge: DataFrame, fact: DataFrame, tags: DataFrame) ->
         F.count("post_id").alias("posts"),
         F.count_distinct("owner_username").alias("accounts"),
         F.sum("total_engagement").alias("total_engagement"),
-        F.avg("engagement_rate").alias("avg_engagement_rate")).select(
+        exact_rate_mean(F.col("engagement_rate")).alias("avg_engagement_rate")).select(
         "hashtag_name", "posts", "accounts", "total_engagement", "avg_engagement_rate")
 
 
@@ -77,7 +78,7 @@ def location_performance(posts: DataFrame, locations: DataFrame, fact: DataFrame
         F.count_distinct("post_id").alias("posts"),
         F.count_distinct("owner_username").alias("accounts"),
         F.sum("total_engagement").alias("total_engagement"),
-        F.avg("engagement_rate").alias("avg_engagement_rate"))
+        exact_rate_mean(F.col("engagement_rate")).alias("avg_engagement_rate"))
 
 
 def account_cohorts(fact: DataFrame) -> DataFrame:

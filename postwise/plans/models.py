@@ -17,6 +17,7 @@ them in executor storage.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -94,8 +95,18 @@ class Models:
     def dim_dates(self) -> DataFrame:
         return dimensions.dim_dates(self.staged_raw, self.as_of)
 
+    def stage_feeds(self) -> None:
+        """Materialize both staged feeds. They are independent, so their jobs
+        are submitted from two threads and run side by side on the cluster."""
+        if "staged_raw" in self.__dict__ or "staged_clean" in self.__dict__ or not self._materialize:
+            return
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for f in [pool.submit(lambda: self.staged_raw), pool.submit(lambda: self.staged_clean)]:
+                f.result()
+
     @cached_property
     def fact(self) -> DataFrame:
+        self.stage_feeds()
         return self._stage(facts.engagement_fact(
             self.staged_clean, self.dim_posts, self.dim_accounts, self.dim_dates, self.as_of), "engagement_fact")
 

@@ -524,7 +524,8 @@ WHERE h.hashtag_name <> '' GROUP BY h.hashtag_name ORDER BY posts DESC, hashtag_
 
 HASHTAG_PERFORMANCE_SQL = _with_curated("""
 SELECT h.hashtag_name, count(DISTINCT b.post_id)::BIGINT AS posts, count(DISTINCT f.owner_username)::BIGINT AS accounts,
-  sum(f.total_engagement)::BIGINT AS total_engagement, avg(f.engagement_rate) AS avg_engagement_rate
+  sum(f.total_engagement)::BIGINT AS total_engagement,
+  sum(round(f.engagement_rate * 10000)::BIGINT)::DOUBLE / (count(f.engagement_rate) * 10000.0) AS avg_engagement_rate
 FROM tag_pairs b JOIN fact f ON f.post_id = b.post_id JOIN dim_hashtags h ON h.hashtag_id = b.hashtag_id
 GROUP BY h.hashtag_name""")
 
@@ -539,7 +540,8 @@ WHERE m.post_id IS NOT NULL AND m.text <> '' GROUP BY m.text""")
 
 LOCATION_PERFORMANCE_SQL = _with("""
 SELECT l.location_name, count(DISTINCT p.post_id)::BIGINT AS posts, count(DISTINCT f.owner_username)::BIGINT AS accounts,
-  sum(f.total_engagement)::BIGINT AS total_engagement, avg(f.engagement_rate) AS avg_engagement_rate
+  sum(f.total_engagement)::BIGINT AS total_engagement,
+  sum(round(f.engagement_rate * 10000)::BIGINT)::DOUBLE / (count(f.engagement_rate) * 10000.0) AS avg_engagement_rate
 FROM dim_posts p JOIN dim_locations l ON l.location_name = p.location_name JOIN fact f ON f.post_id = p.post_id
 GROUP BY l.location_name""")
 
