@@ -20,9 +20,16 @@ MENTIONS = "mentions"
 
 
 def _parsed(envelope: DataFrame) -> DataFrame:
+    """Envelope, parsed payload and the object flag. The parsed value passes a
+    one-row generator so later filters are not pushed below the parse (which
+    would parse each payload again inside the filter)."""
     v = parse_payload(F.col("_airbyte_data"))
-    return envelope.select("_airbyte_raw_id", "_airbyte_loaded_at", "_airbyte_data", v.alias("_v")) \
-        .withColumn("_is_object", is_json_object(F.col("_airbyte_data"), F.col("_v")))
+    parsed = envelope.select("_airbyte_raw_id", "_airbyte_loaded_at", "_airbyte_data", v.alias("_v"))
+    parsed = parsed.select("_airbyte_raw_id", "_airbyte_loaded_at", "_airbyte_data",
+                           F.inline(F.array(F.struct(
+                               F.col("_v").alias("_v"),
+                               is_json_object(F.col("_airbyte_data"), F.col("_v")).alias("_is_object")))))
+    return parsed
 
 
 def quarantined_payloads(envelope: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def element_rows(envelope: DataFrame, field: str, with_time: bool = False) -> Da
     if with_time:
         cols.append(F.coalesce(timestamp_field(v, "posted_at").value,
                                F.col("_airbyte_loaded_at")).alias("first_seen"))
-    rows = p.select(*cols).filter(F.col("post_id").isNotNull())
+    rows = p.select(F.inline(F.array(F.struct(*cols)))).filter(F.col("post_id").isNotNull())
     keep = ["post_id"] + (["first_seen"] if with_time else [])
     return rows.select(*keep, F.explode("_items").alias("text"))
 

@@ -118,7 +118,13 @@ def parse_fields(envelope: DataFrame, fields, required=REQUIRED) -> DataFrame:
 
     Narrow projections in SQL text: parse once; look up each field's element
     and type; take its scalar text; convert. Each step refers to the previous
-    step's columns, so every lookup is written, and evaluated, once per field."""
+    step's columns, so every lookup is written, and evaluated, once per field.
+
+    The converted values then pass through a one-row generator. Without it,
+    the optimizer would push a later filter on ``_reject`` below these
+    projections and inline the whole parse into the filter predicate, parsing
+    each payload many times over. Filters on envelope columns still reach the
+    scan, since those columns bypass the generator."""
     step1 = envelope.selectExpr(*ENVELOPE_COLUMNS, "_airbyte_data", "try_parse_json(_airbyte_data) AS _v")
     step2 = step1.selectExpr(
         *ENVELOPE_COLUMNS, "_v",
@@ -135,12 +141,15 @@ def parse_fields(envelope: DataFrame, fields, required=REQUIRED) -> DataFrame:
     step5 = step4.selectExpr(
         *ENVELOPE_COLUMNS, "_is_object", *[f"_t_{name}" for name, _, _ in fields],
         *[value_sql(f"_e_{name}", f"_k_{name}", f"_t_{name}", kind, name) for name, _, kind in fields])
+    carried = [name for name, _, _ in fields] + [f"_t_{name}" for name, _, kind in fields if kind != "text"] \
+        + ["_is_object"]
+    step6 = step5.selectExpr(*ENVELOPE_COLUMNS, f"inline(array(struct({', '.join(carried)})))")
     bad = " OR ".join([f"(_t_{name} IS NOT NULL AND {name} IS NULL)" for name, _, kind in fields
                        if kind != "text"]) or "false"
     missing = " OR ".join(f"{c} IS NULL" for c in required) or "false"
     reason = (f"CASE WHEN NOT _is_object THEN '{UNPARSEABLE}' WHEN {bad} THEN '{BAD_VALUE}' "
               f"WHEN {missing} THEN '{MISSING_REQUIRED}' END AS _reject")
-    return step5.selectExpr(*ENVELOPE_COLUMNS, *[name for name, _, _ in fields], reason)
+    return step6.selectExpr(*ENVELOPE_COLUMNS, *[name for name, _, _ in fields], reason)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ in one partition."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from postwise.operators import bridges, staging
@@ -51,4 +53,6 @@ def test_post_rank_is_not_a_single_partition_window(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SinglePartition" not in text
-    assert "rangepartitioning" in text
+    # Post numbering is partitioned by (range piece, account), never by the account alone.
+    assert not re.search(r"row_number\(\) windowspecdefinition\(owner_username#\d+,", text)
+    assert "_pw_part" in text
