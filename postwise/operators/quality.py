@@ -205,20 +205,37 @@ def totals_reconcile(fact: DataFrame, metrics: DataFrame, trends: DataFrame) ->
 
 @dataclass
 class CheckResult:
+    """A row check: its violating rows, counted in the report."""
+
     name: str
     severity: str
     table: str
     failures: DataFrame
 
 
-def check_report(results: list[CheckResult], spark: SparkSession) -> DataFrame:
-    """Name, table, severity, failure count and status per check. A failure of
-    an error check is 'error', of a warn check 'warn', of an info check 'info'."""
+@dataclass
+class DeclaredResult:
+    """A table's declared checks, summarised in one pass by :func:`declared_checks`."""
+
+    table: str
+    severity: str
+    summary: DataFrame
+
+
+def check_report(results: list, spark: SparkSession) -> DataFrame:
+    """Check name, table, severity, failure count and status per check. A
+    failure of an error check is 'error', of a warn check 'warn', of an info
+    check 'info'."""
     parts = []
     for r in results:
-        n = r.failures.agg(F.count(F.lit(1)).cast("long").alias("failures"))
-        parts.append(n.select(F.lit(r.name).alias("check_name"), F.lit(r.table).alias("table_name"),
-                              F.lit(r.severity).alias("severity"), "failures"))
+        if isinstance(r, DeclaredResult):
+            parts.append(r.summary.select(
+                F.concat_ws("_", F.col("check_name"), F.col("column_name")).alias("check_name"),
+                F.lit(r.table).alias("table_name"), F.lit(r.severity).alias("severity"), "failures"))
+        else:
+            n = r.failures.agg(F.count(F.lit(1)).cast("long").alias("failures"))
+            parts.append(n.select(F.lit(r.name).alias("check_name"), F.lit(r.table).alias("table_name"),
+                                  F.lit(r.severity).alias("severity"), "failures"))
     out = reduce(DataFrame.unionByName, parts)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     return out.withColumn("status", status)

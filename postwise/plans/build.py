@@ -39,25 +39,16 @@ class BuildResult:
 
 def kpi_checks(fact: DataFrame, perf: DataFrame, metrics: DataFrame, trends: DataFrame,
                feeds: dict[str, DataFrame]) -> list[quality.CheckResult]:
-    """The declared check suite over sources and outputs."""
-    out = []
+    """The declared check suite over sources and outputs. Declared checks of
+    one table share one aggregate pass (plus one grouped count per unique
+    column)."""
+    out: list = []
     for name, df in feeds.items():
-        for c in quality.ENVELOPE_CHECKS.not_null:
-            out.append(quality.CheckResult(f"not_null_{c}", "error", name, df.filter(F.col(c).isNull())))
-        for c in quality.ENVELOPE_CHECKS.unique:
-            dup = df.filter(F.col(c).isNotNull()).groupBy(c).count().filter(F.col("count") > 1)
-            out.append(quality.CheckResult(f"unique_{c}", "error", name, dup))
+        out.append(quality.DeclaredResult(name, "error", quality.declared_checks(df, quality.ENVELOPE_CHECKS)))
     for table, df, declared in [("post_performance", perf, quality.POST_PERFORMANCE_CHECKS),
                                 ("account_metrics", metrics, quality.ACCOUNT_METRICS_CHECKS),
                                 ("daily_trends", trends, quality.DAILY_TRENDS_CHECKS)]:
-        for c in declared.not_null:
-            out.append(quality.CheckResult(f"not_null_{c}", "error", table, df.filter(F.col(c).isNull())))
-        for c in declared.unique:
-            dup = df.filter(F.col(c).isNotNull()).groupBy(c).count().filter(F.col("count") > 1)
-            out.append(quality.CheckResult(f"unique_{c}", "error", table, dup))
-        for c, values in declared.accepted_values.items():
-            bad = df.filter(F.col(c).isNotNull() & ~F.col(c).isin(*values))
-            out.append(quality.CheckResult(f"accepted_values_{c}", "error", table, bad))
+        out.append(quality.DeclaredResult(table, "error", quality.declared_checks(df, declared)))
     out += [
         quality.CheckResult("engagement_rate_bounds", "error", "engagement_fact",
                             quality.engagement_rate_bounds(fact)),
