@@ -46,12 +46,21 @@ def full_refresh_metric_history(clean: DataFrame, target: str, as_of) -> None:
     replace_table(facts.metric_rows(staged, staging.ts_lit(as_of)).select(*facts.METRIC_COLUMNS), target)
 
 
-def load_bridge(curated: DataFrame, field: str, key_name: str, target: str, clock) -> None:
-    """Append the distinct pairs of ``curated`` that the bridge lacks."""
+def load_bridge(curated: DataFrame, field: str, key_name: str, target: str, clock,
+                quarantine: str | None = None) -> None:
+    """Append the distinct pairs of ``curated`` that the bridge lacks. With
+    ``quarantine``, envelopes whose payload is not a JSON object are appended
+    to that table (once per record id) for inspection."""
     spark = curated.sparkSession
     stored = read_table(spark, target)
     fresh = bridges.new_pairs(bridges.pairs(curated, field, key_name), stored, ["post_id", key_name])
     append_rows(bridges.with_clock(fresh, clock), target)
+    if quarantine is not None:
+        held = read_table(spark, quarantine)
+        bad = bridges.quarantined_payloads(curated).dropDuplicates(["_airbyte_raw_id"])
+        if held is not None:
+            bad = bad.join(held.select("_airbyte_raw_id"), "_airbyte_raw_id", "left_anti")
+        append_rows(bad, quarantine)
 
 
 def full_refresh_bridge(curated: DataFrame, field: str, key_name: str, target: str, as_of) -> None:

@@ -18,14 +18,11 @@ from postwise.plans.build import full_build as _full_build
 from postwise.plans.build import kpi_checks
 from postwise.plans.models import AS_OF, SPLIT_AT, Models
 from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_envelope
-from postwise.sources.tables import new_location, read_table, storage_root
+from postwise.sources.tables import new_location, read_table, replace_table, storage_root
 from postwise.streaming import jobs as streams
 
-# Landing time before which rows belong to the first of two incremental runs.
-FIRST_RUN_CLOCK = SPLIT_AT
-
-
 def _first_run(df: DataFrame) -> DataFrame:
+    """Rows of the first of two incremental runs: loaded before the split time."""
     return df.filter(F.col("_airbyte_loaded_at") < staging.ts_lit(SPLIT_AT))
 
 
@@ -35,14 +32,29 @@ def _second_run(df: DataFrame) -> DataFrame:
 
 # --- staging -----------------------------------------------------------------
 
+def _quarantine(spark: SparkSession, envelope: DataFrame, fields, name: str) -> str:
+    """Store the envelopes staging quarantines, with the reason, for inspection."""
+    target = new_location(spark, f"{name}_quarantine")
+    held = staging.rejected(staging.parse_fields(envelope, fields)).select(
+        "_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_loaded_at", F.col("_reject").alias("reason"))
+    replace_table(held, target)
+    return target
+
+
 def stage_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged raw posts, published as the view ``stg_raw_posts``; quarantined
+    envelopes are stored beside them."""
     m = Models(spark, data_dir)
+    _quarantine(spark, m.raw, staging.RAW_FIELDS, "raw")
     m.staged_raw.createOrReplaceTempView("stg_raw_posts")
     return m.staged_raw
 
 
 def stage_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged clean posts, published as the view ``stg_clean_posts``;
+    quarantined envelopes are stored beside them."""
     m = Models(spark, data_dir)
+    _quarantine(spark, m.clean, staging.CLEAN_FIELDS, "clean")
     m.staged_clean.createOrReplaceTempView("stg_clean_posts")
     return m.staged_clean
 
@@ -55,7 +67,6 @@ def rejected_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
     target = new_location(spark, "unified_posts")
-    from postwise.sources.tables import replace_table
     replace_table(m.unified_posts, target)
     return read_table(spark, target)
 
@@ -63,7 +74,6 @@ def unify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dimensions and fact -------------------------------------------------------
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    from postwise.sources.tables import replace_table
     target = new_location(spark, name)
     replace_table(df, target)
     return read_table(spark, target)
@@ -177,8 +187,9 @@ def late_metric_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def _two_run_bridge(spark: SparkSession, data_dir: str, field: str, key: str) -> DataFrame:
     m = Models(spark, data_dir)
     target = new_location(spark, f"{field}_bridge")
-    incremental.load_bridge(_first_run(m.curated), field, key, target, SPLIT_AT)
-    incremental.load_bridge(m.curated, field, key, target, AS_OF)
+    held = f"{target}_quarantine"
+    incremental.load_bridge(_first_run(m.curated), field, key, target, SPLIT_AT, quarantine=held)
+    incremental.load_bridge(m.curated, field, key, target, AS_OF, quarantine=held)
     return read_table(spark, target)
 
 

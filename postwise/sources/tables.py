@@ -37,10 +37,13 @@ def storage_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # Named after the context started: apply it so DataFrame.checkpoint() works too.
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="postwise-"))
