@@ -14,7 +14,7 @@ from postwise.sources.tables import new_location, read_table
 
 
 def _collect_sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_reports_ignore_partition_count(spark, data_root):
