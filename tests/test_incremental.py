@@ -94,3 +94,15 @@ def test_dimension_merge_keeps_earliest_and_latest(spark):
     got = {r["account_username"]: (r["first_seen_at"], r["last_updated_at"]) for r in read_table(spark, target).collect()}
     assert got == {"a": (dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 6)), "b": (None, None),
                    "c": (dt.datetime(2025, 4, 1), dt.datetime(2025, 4, 1))}
+
+
+def test_bridge_load_quarantines_non_object_payloads_once(spark):
+    target = new_location(spark, "test_bridge_quarantine")
+    held = f"{target}_quarantine"
+    # Made-up broken payloads: truncated JSON, a JSON array and a NULL payload.
+    env = envelope(spark, [curated(1, ["a"]), ("bad1", "2025-03-01 00:00:00", '{"post_id": 2, "hashtags": ['),
+                           ("bad2", "2025-03-01 00:00:00", "[1, 2]"), ("bad3", "2025-03-01 00:00:00", None)])
+    incremental.load_bridge(env, bridges.HASHTAGS, "hashtag_id", target, "2025-03-02 00:00:00", quarantine=held)
+    incremental.load_bridge(env, bridges.HASHTAGS, "hashtag_id", target, "2025-03-03 00:00:00", quarantine=held)
+    assert sorted(r["_airbyte_raw_id"] for r in read_table(spark, held).collect()) == ["bad1", "bad2", "bad3"]
+    assert read_table(spark, target).count() == 1
