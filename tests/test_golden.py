@@ -1,4 +1,4 @@
-"""A small hand-checkable build: six posts by three accounts over four days.
+"""A small hand-checkable build: six made-up posts by three made-up accounts over four days.
 
 Expected values are worked out by hand from the metric definitions."""
 
