@@ -69,7 +69,8 @@ def mention_pairs(envelope: DataFrame) -> DataFrame:
 
 
 def with_clock(df: DataFrame, clock) -> DataFrame:
-    return df.withColumn("loaded_at", ts_lit(clock) if not hasattr(clock, "_jc") else clock)
+    """Stamp rows with the run clock (a datetime or 'YYYY-MM-DD HH:MM:SS' text, UTC)."""
+    return df.withColumn("loaded_at", ts_lit(clock))
 
 
 def new_pairs(batch: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
