@@ -96,7 +96,9 @@ def build_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_engagement_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, "engagement_fact", Models(spark, data_dir).fact)
+    """The engagement fact, rebuilt in full and stored (the model graph stores it
+    once under a fresh location, so it is not written a second time here)."""
+    return Models(spark, data_dir).fact
 
 
 def build_dim_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
