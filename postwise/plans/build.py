@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwise.operators import kpis, quality, reports
+from postwise.operators import facts, kpis, quality, reports
 from postwise.operators.bridges import MENTIONS, HASHTAGS
 from postwise.plans import incremental
 from postwise.plans.models import AS_OF, Models
@@ -63,14 +63,13 @@ def kpi_checks(fact: DataFrame, perf: DataFrame, metrics: DataFrame, trends: Dat
 
 def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF) -> BuildResult:
     """Build everything from the three landing feeds under ``target_root``."""
-    m = Models(spark, data_dir, as_of, persist=True, materialize=True)
+    m = Models(spark, data_dir, as_of, persist=True, materialize=True, store_root=target_root)
     paths = {name: f"{target_root.rstrip('/')}/{name}" for name in STORED}
     replace_table(m.dim_posts, paths["dim_posts"])
     replace_table(m.dim_accounts, paths["dim_accounts"])
     replace_table(m.dim_locations, paths["dim_locations"])
     replace_table(m.dim_dates, paths["dim_dates"])
     stored = {n: read_table(spark, paths[n]) for n in ["dim_posts", "dim_accounts", "dim_dates"]}
-    from postwise.operators import facts
     fact = facts.engagement_fact(m.staged_clean, stored["dim_posts"], stored["dim_accounts"],
                                  stored["dim_dates"], as_of)
     replace_table(fact, paths["engagement_fact"])

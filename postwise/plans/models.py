@@ -35,7 +35,7 @@ SPLIT_AT = dt.datetime(2025, 6, 1, 0, 0, 0)
 class Models:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, as_of=AS_OF,
                  feeds: dict[str, DataFrame] | None = None, persist: bool = False,
-                 materialize: bool = True):
+                 materialize: bool = True, store_root: str | None = None):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
@@ -43,6 +43,30 @@ class Models:
         self._feeds = dict(feeds or {})
         self._persist = persist
         self._materialize = materialize
+        self._store_root = store_root.rstrip("/") if store_root else None
+
+    # Stored table name and model attribute, for tables a full build leaves behind.
+    STORED_MODELS = [
+        ("staged_raw", "staged_raw"), ("staged_clean", "staged_clean"), ("dim_posts", "dim_posts"),
+        ("dim_accounts", "dim_accounts"), ("dim_locations", "dim_locations"), ("dim_dates", "dim_dates"),
+        ("engagement_fact", "fact"), ("dim_hashtags", "dim_hashtags"), ("hashtag_bridge", "hashtag_bridge"),
+        ("mention_bridge", "mention_bridge"), ("metric_history", "metric_history"),
+    ]
+
+    @classmethod
+    def from_build(cls, spark: SparkSession, build_root: str, data_dir: str | None = None,
+                   as_of=AS_OF) -> "Models":
+        """Models over the tables a full build stored under ``build_root``: KPI
+        models and reports then start from those columnar tables and never
+        re-parse the feeds. ``data_dir`` is needed only for models that read
+        the feeds themselves (unified posts, history, streams)."""
+        m = cls(spark, data_dir, as_of)
+        root = build_root.rstrip("/")
+        for table, attr in cls.STORED_MODELS:
+            df = read_table(spark, f"{root}/{table}")
+            if df is not None:
+                m.__dict__[attr] = df
+        return m
 
     def feed(self, name: str) -> DataFrame:
         if name not in self._feeds:
@@ -55,7 +79,7 @@ class Models:
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         if not self._materialize:
             return self._keep(df)
-        target = new_location(self.spark, name)
+        target = f"{self._store_root}/{name}" if self._store_root else new_location(self.spark, name)
         replace_table(df, target)
         return self._keep(read_table(self.spark, target, schema=df.schema))
 
