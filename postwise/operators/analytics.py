@@ -124,17 +124,28 @@ def engagement_forecast(trends: DataFrame, horizon_days: int = 14, fit_days: int
     window), with a band of two residual standard deviations."""
     days = trends.filter(F.col("date").isNotNull() & F.col("total_engagement").isNotNull()) \
         .select("date", F.col("total_engagement").cast("double").alias("y"))
-    last = days.agg(F.max("date").alias("last_date"))
-    recent = days.crossJoin(last).filter(F.col("date") > F.date_sub("last_date", fit_days)) \
-        .withColumn("x", F.datediff("date", "last_date").cast("double"))
+    spark = trends.sparkSession
+    # The fit's few numbers come back to the driver as scalars and enter the
+    # later plans as literals.
+    last_date = days.agg(F.max("date")).first()[0]
+    if last_date is None:
+        return spark.createDataFrame([], "forecast_date date, days_ahead bigint, forecast_engagement double, "
+                                         "lower_bound double, upper_bound double, fit_points bigint")
+    last = F.lit(last_date).cast("date")
+    recent = days.filter(F.col("date") > F.date_sub(last, fit_days)) \
+        .withColumn("x", F.datediff("date", last).cast("double"))
     fit = recent.agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
-                     F.avg("y").alias("mean_y"), F.count("y").alias("points"))
+                     F.avg("y").alias("mean_y"), F.count("y").alias("points")).first()
+    consts = {k: F.lit(fit[k]).cast("double") for k in ("slope", "intercept", "mean_y")}
     weekday = recent.groupBy(F.dayofweek("date").alias("dow")).agg(F.avg("y").alias("dow_mean"))
-    fitted = recent.crossJoin(fit).join(weekday, F.dayofweek("date") == F.col("dow"), "left") \
-        .withColumn("fx", F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), F.col("mean_y")))
-    resid = fitted.agg(F.stddev_samp(F.col("y") - F.col("fx")).alias("resid_sd"))
-    steps = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("h"), "last_date")
-    ahead = steps.crossJoin(fit).crossJoin(resid).withColumn("forecast_date", F.date_add("last_date", F.col("h")))
+    fitted = recent.withColumn(
+        "fx", F.coalesce(consts["intercept"] + consts["slope"] * F.col("x"), consts["mean_y"]))
+    resid_sd = fitted.agg(F.stddev_samp(F.col("y") - F.col("fx"))).first()[0]
+    steps = spark.range(1, horizon_days + 1).select(F.col("id").cast("int").alias("h"))
+    ahead = steps.withColumns({
+        "forecast_date": F.date_add(last, F.col("h")), "intercept": consts["intercept"],
+        "slope": consts["slope"], "mean_y": consts["mean_y"],
+        "resid_sd": F.lit(resid_sd).cast("double"), "points": F.lit(fit["points"]).cast("long")})
     ahead = ahead.join(weekday, F.dayofweek("forecast_date") == F.col("dow"), "left")
     trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("h").cast("double"), F.col("mean_y"))
     factor = F.when(F.col("mean_y") > 0, F.coalesce(F.col("dow_mean") / F.col("mean_y"), F.lit(1.0))).otherwise(F.lit(1.0))

@@ -182,22 +182,20 @@ def freshness(feeds: dict[str, DataFrame], as_of, warn_hours: float = FRESHNESS_
 
 
 def totals_reconcile(fact: DataFrame, metrics: DataFrame, trends: DataFrame) -> DataFrame:
-    """Likes, comments and engagement summed three ways must agree."""
-    f = fact.agg(F.sum("likes_count").alias("l"), F.sum("comments_count").alias("c"),
-                 F.sum("total_engagement").alias("e"))
-    a = metrics.agg(F.sum("total_likes").alias("l"), F.sum("total_comments").alias("c"),
-                    F.sum("total_reach").alias("e"))
-    d = trends.agg(F.sum("total_likes").alias("l"), F.sum("total_comments").alias("c"),
-                   F.sum("total_engagement").alias("e"))
-    row = f.crossJoin(a.select([F.col(c).alias("a_" + c) for c in "lce"])) \
-        .crossJoin(d.select([F.col(c).alias("d_" + c) for c in "lce"]))
-    measures = [("likes", "l"), ("comments", "c"), ("engagement", "e")]
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(k).cast("long").alias("fact_total"),
-                 F.col("a_" + k).cast("long").alias("accounts_total"),
-                 F.col("d_" + k).cast("long").alias("days_total"))
-        for m, k in measures]))
-    out = row.select(stacked.alias("s")).select("s.*")
+    """Likes, comments and engagement summed three ways must agree. Each
+    source is stacked into (measure, side, value) rows, summed per measure and
+    side, and pivoted into one column per side."""
+    def stacked(df: DataFrame, side: str, likes: str, comments: str, engagement: str) -> DataFrame:
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(c).cast("long").alias("value"))
+            for m, c in (("likes", likes), ("comments", comments), ("engagement", engagement))]))
+        return df.select(pairs.alias("p")).select("p.*").withColumn("side", F.lit(side))
+    sides = ["fact_total", "accounts_total", "days_total"]
+    long = stacked(fact, sides[0], "likes_count", "comments_count", "total_engagement") \
+        .unionByName(stacked(metrics, sides[1], "total_likes", "total_comments", "total_reach")) \
+        .unionByName(stacked(trends, sides[2], "total_likes", "total_comments", "total_engagement"))
+    out = long.groupBy("measure").pivot("side", sides).agg(F.sum("value"))
+    out = out.select("measure", *[F.col(s).cast("long").alias(s) for s in sides])
     same = (F.col("fact_total").eqNullSafe(F.col("accounts_total"))
             & F.col("fact_total").eqNullSafe(F.col("days_total")))
     return out.withColumn("status", F.when(same, F.lit("pass")).otherwise(F.lit("fail")))

@@ -9,8 +9,10 @@ the sizes of the group's pieces in earlier tasks. The numbered rows are
 checkpointed so piece sizes and rows come from one copy of the partitioning.
 
 A global ``RANK`` over all rows would need a single-partition window.
-:func:`rank_by_value` counts rows per distinct value instead, ranks that much
-smaller table and joins the rank back.
+:func:`rank_by_value` counts rows per distinct value instead and takes a
+running total of those counts with :func:`running_total`, which again splits
+the ordered values over range-partitioned tasks and adds per-task offsets
+(one row per task), then joins the rank back.
 """
 
 from __future__ import annotations
@@ -51,15 +53,36 @@ def position_within(df: DataFrame, group: list[str], order: list[Column], name:
         .drop(part, local, off, "_o_part", *[f"_o_{g}" for g in group])
 
 
+def running_total(df: DataFrame, order: list[Column], amount: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows strictly before each row
+    under ``order`` (a total order), without ordering all rows in one task.
+    Rows are range-partitioned by ``order``; each task sums its own rows, and
+    a table with one row per task supplies the totals of earlier tasks."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = "_rt_part"
+    ranged = df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id())
+    within = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_rt_local", F.coalesce(F.sum(amount).over(within), F.lit(0)))
+    storage_root(spark)
+    local = local.checkpoint(eager=True)
+    per_task = local.groupBy(part).agg(F.sum(amount).alias("_rt_task"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(F.col(part).alias("_rt_p"),
+                              F.coalesce(F.sum("_rt_task").over(earlier), F.lit(0)).alias("_rt_offset"))
+    # One row per task: a table whose size is bounded by the partition count.
+    joined = local.join(F.broadcast(offsets), local[part] == offsets["_rt_p"])
+    return joined.withColumn(name, (F.col("_rt_offset") + F.col("_rt_local")).cast("long")) \
+        .drop(part, "_rt_p", "_rt_local", "_rt_offset")
+
+
 def rank_by_value(df: DataFrame, value: str, name: str, descending: bool = True) -> DataFrame:
     """Add ``name``: SQL ``RANK()`` of ``value`` over all rows, NULLs last; equal
-    values share a rank and the next rank skips. Only the table of distinct
-    values is ordered in one task."""
+    values share a rank and the next rank skips."""
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rv_n"))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
-        F.col(value).alias("_rv_value"),
-        (F.coalesce(F.sum("_rv_n").over(before), F.lit(0)) + F.lit(1)).cast("long").alias(name))
+    before = running_total(counts, [order], "_rv_n", "_rv_before")
+    ranks = before.select(F.col(value).alias("_rv_value"), (F.col("_rv_before") + F.lit(1)).cast("long").alias(name))
     joined = df.join(ranks, df[value].eqNullSafe(ranks["_rv_value"]), "left")
     return joined.drop("_rv_value")

@@ -37,10 +37,14 @@ def posts_report(performance: DataFrame, posts: DataFrame) -> DataFrame:
 def accounts_report(metrics: DataFrame) -> DataFrame:
     """Account KPIs plus growth against the all-account mean rate, a trend
     label and a rank by mean rate. The mean over accounts is one ungrouped
-    aggregate joined as a single row."""
+    aggregate whose two numbers come back as literals."""
     units = rate_units(F.col("avg_engagement_rate"))
-    m = metrics.agg(F.sum(units).alias("_sum_units"), F.count(units).alias("_n_units"))
-    df = metrics.crossJoin(m).withColumn("_units", units)
+    total = metrics.agg(F.sum(units).alias("s"), F.count(units).alias("n")).first()
+    df = metrics.withColumns({
+        "_units": units,
+        "_sum_units": F.lit(total["s"]).cast("long"),
+        "_n_units": F.lit(total["n"]).cast("long"),
+    })
     # 100 * (a - m) / m with a = A / 1e4 and m = S / (N * 1e4) is 100 * (N*A - S) / S.
     growth = F.when(F.col("_sum_units") != 0, round_ratio(
         "(_units * _n_units - _sum_units) * 100", "_sum_units", 2))
