@@ -33,6 +33,8 @@ SPLIT_AT = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 
 class Models:
+    """Lazily built models for one set of landing feeds and one run clock."""
+
     def __init__(self, spark: SparkSession, data_dir: str | None = None, as_of=AS_OF,
                  feeds: dict[str, DataFrame] | None = None, persist: bool = False,
                  materialize: bool = True, store_root: str | None = None):
