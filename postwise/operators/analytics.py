@@ -42,6 +42,22 @@ def hashtag_performance(bridge: DataFrame, fact: DataFrame, tags: DataFrame) ->
         "hashtag_name", "posts", "accounts", "total_engagement", "avg_engagement_rate")
 
 
+def hashtag_daily_trends(bridge: DataFrame, fact: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per hashtag and UTC creation day: posts carrying the tag, their total
+    engagement and mean engagement rate, to see which tags rise or fade.
+    Posts without a creation time are left out. Grouping by (tag, day) is a
+    map-side combined aggregate, so a tag used everywhere is not one task."""
+    joined = bridge.select("post_id", "hashtag_id").join(
+        fact.filter(F.col("created_at").isNotNull())
+        .select("post_id", F.to_date("created_at").alias("date"), "total_engagement", "engagement_rate"),
+        "post_id").join(tags.select("hashtag_id", "hashtag_name"), "hashtag_id")
+    # A bridge pair and a fact row are unique per post, so each (tag, post) occurs once.
+    return joined.groupBy("hashtag_name", "date").agg(
+        F.count("post_id").alias("posts"),
+        F.sum("total_engagement").alias("total_engagement"),
+        exact_rate_mean(F.col("engagement_rate")).alias("avg_engagement_rate"))
+
+
 def top_hashtags(bridge: DataFrame, tags: DataFrame, k: int = 20) -> DataFrame:
     """The k tags carried by the most distinct posts, ties by name; the empty tag is left out."""
     named = bridge.select("post_id", "hashtag_id").join(tags.select("hashtag_id", "hashtag_name"), "hashtag_id")

@@ -529,6 +529,13 @@ SELECT h.hashtag_name, count(DISTINCT b.post_id)::BIGINT AS posts, count(DISTINC
 FROM tag_pairs b JOIN fact f ON f.post_id = b.post_id JOIN dim_hashtags h ON h.hashtag_id = b.hashtag_id
 GROUP BY h.hashtag_name""")
 
+HASHTAG_DAILY_TRENDS_SQL = _with_curated("""
+SELECT h.hashtag_name, f.created_at::DATE AS date, count(DISTINCT b.post_id)::BIGINT AS posts,
+  sum(f.total_engagement)::BIGINT AS total_engagement,
+  sum(round(f.engagement_rate * 10000)::BIGINT)::DOUBLE / (count(f.engagement_rate) * 10000.0) AS avg_engagement_rate
+FROM tag_pairs b JOIN fact f ON f.post_id = b.post_id JOIN dim_hashtags h ON h.hashtag_id = b.hashtag_id
+WHERE f.created_at IS NOT NULL GROUP BY h.hashtag_name, f.created_at::DATE""")
+
 UNIFY_POSTS_SQL = _with_curated("SELECT * FROM unified")
 
 MENTIONED_ACCOUNTS_SQL = _with_curated("""
@@ -741,6 +748,7 @@ def all_sql() -> dict[str, str]:
         "build_dim_hashtags": BUILD_DIM_HASHTAGS_SQL,
         "top_hashtags": TOP_HASHTAGS_SQL,
         "hashtag_performance": HASHTAG_PERFORMANCE_SQL,
+        "hashtag_daily_trends": HASHTAG_DAILY_TRENDS_SQL,
         "unify_posts": UNIFY_POSTS_SQL,
         "mentioned_accounts": MENTIONED_ACCOUNTS_SQL,
         "location_performance": LOCATION_PERFORMANCE_SQL,

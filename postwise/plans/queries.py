@@ -359,6 +359,11 @@ def hashtag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.hashtag_performance(m.hashtag_bridge, m.fact, m.dim_hashtags)
 
 
+def hashtag_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Models(spark, data_dir)
+    return analytics.hashtag_daily_trends(m.hashtag_bridge, m.fact, m.dim_hashtags)
+
+
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
     return analytics.top_hashtags(m.hashtag_bridge, m.dim_hashtags, 20)
