@@ -19,8 +19,7 @@ the last committed batch.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postwise.operators.bridges import new_pairs, pairs
@@ -53,8 +52,9 @@ def stream_metric_history(stream: DataFrame, target: str, checkpoint: str,
 
     The mark is read from the stored table on the first batch after a start
     (leaving out that batch's own segment, in case it is a replay) and then
-    carried forward from the rows each batch appends, so a batch never rescans
-    the growing table. The table has a single writer: this query.
+    carried forward: the newest appended time is observed while the batch is
+    written, so a batch neither rescans the growing table nor runs a second
+    job. The table has a single writer: this query.
     """
     carried = {"batch": None, "mark": None}
 
@@ -67,12 +67,10 @@ def stream_metric_history(stream: DataFrame, target: str, checkpoint: str,
             mark = high_water_mark(read_table(spark, target, exclude=segment))
         staged = stage_clean_posts(batch, "1970-01-01 00:00:00")
         rows = newer_than(metric_rows(staged, F.current_timestamp()), mark).select(*METRIC_COLUMNS)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            append_rows(rows, target, segment=segment, refuse_drift=False)
-            newest = rows.agg(F.max("measured_at")).first()[0]
-        finally:
-            rows.unpersist()
+        seen = Observation(f"metric_history_batch_{batch_id}")
+        append_rows(rows.observe(seen, F.max("measured_at").alias("newest")), target,
+                    segment=segment, refuse_drift=False)
+        newest = seen.get.get("newest")
         carried["batch"] = batch_id
         carried["mark"] = mark if newest is None else (newest if mark is None else max(mark, newest))
 
