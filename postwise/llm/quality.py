@@ -121,7 +121,7 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = 1500) -> Qua
     known = labels.filter("quality in (0, 1)").select("doc_id", "quality")
     counts = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
     chosen = sample_per_label(known, "quality", "doc_id", per_class)
-    rows = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    rows = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "text", "quality").collect())
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     share = counts.get(1, 0) / max(1, sum(counts.values()))
