@@ -133,46 +133,45 @@ def engagement_anomalies(trends: DataFrame, lookback_days: int = 28, min_points:
         F.when(F.col("z_score") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("direction"))
 
 
-def engagement_forecast(trends: DataFrame, horizon_days: int = 14, fit_days: int = 56) -> DataFrame:
-    """Daily total engagement for the ``horizon_days`` after the last observed
-    date: a least-squares trend over the last ``fit_days`` days times a
-    day-of-week factor (mean of the weekday over the overall mean in that
-    window), with a band of two residual standard deviations."""
+def engagement_forecast(trends: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Daily total engagement for the ``horizon_days`` after the last observed date.
+
+    A least-squares trend over the whole daily series, times a factor for the day of
+    the week (what was observed on that weekday over what the trend gives for it), with
+    a band of two standard deviations of what this fit leaves unexplained.
+    """
     days = trends.filter(F.col("date").isNotNull() & F.col("total_engagement").isNotNull()) \
         .select("date", F.col("total_engagement").cast("double").alias("y"))
-    spark = trends.sparkSession
     # The fit's few numbers come back to the driver as scalars and enter the
     # later plans as literals.
     last_date = days.agg(F.max("date")).first()[0]
     if last_date is None:
-        return spark.createDataFrame([], "forecast_date date, days_ahead bigint, forecast_engagement double, "
-                                         "lower_bound double, upper_bound double, fit_points bigint")
+        return trends.sparkSession.createDataFrame(
+            [], "forecast_date date, days_ahead bigint, forecast_engagement double, "
+                "lower_bound double, upper_bound double, fit_points bigint")
     last = F.lit(last_date).cast("date")
-    recent = days.filter(F.col("date") > F.date_sub(last, fit_days)) \
-        .withColumn("x", F.datediff("date", last).cast("double"))
-    fit = recent.agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
-                     F.avg("y").alias("mean_y"), F.count("y").alias("points")).first()
-    consts = {k: F.lit(fit[k]).cast("double") for k in ("slope", "intercept", "mean_y")}
-    weekday = recent.groupBy(F.dayofweek("date").alias("dow")).agg(F.avg("y").alias("dow_mean"))
-    fitted = recent.withColumn(
-        "fx", F.coalesce(consts["intercept"] + consts["slope"] * F.col("x"), consts["mean_y"]))
-    resid_sd = fitted.agg(F.stddev_samp(F.col("y") - F.col("fx"))).first()[0]
-    steps = spark.range(1, horizon_days + 1).select(F.col("id").cast("int").alias("h"))
-    ahead = steps.withColumns({
-        "forecast_date": F.date_add(last, F.col("h")), "intercept": consts["intercept"],
-        "slope": consts["slope"], "mean_y": consts["mean_y"],
-        "resid_sd": F.lit(resid_sd).cast("double"), "points": F.lit(fit["points"]).cast("long")})
-    ahead = ahead.join(weekday, F.dayofweek("forecast_date") == F.col("dow"), "left")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("h").cast("double"), F.col("mean_y"))
-    factor = F.when(F.col("mean_y") > 0, F.coalesce(F.col("dow_mean") / F.col("mean_y"), F.lit(1.0))).otherwise(F.lit(1.0))
-    point = F.greatest(trend * factor, F.lit(0.0))
-    band = F.lit(2.0) * F.coalesce(F.col("resid_sd"), F.lit(0.0))
-    return ahead.select(
-        "forecast_date", F.col("h").cast("long").alias("days_ahead"),
-        F.round(point, 2).alias("forecast_engagement"),
-        F.round(F.greatest(point - band, F.lit(0.0)), 2).alias("lower_bound"),
-        F.round(point + band, 2).alias("upper_bound"),
-        F.col("points").alias("fit_points")).orderBy("forecast_date")
+    series = days.withColumn("x", F.datediff("date", last).cast("double"))
+    fit = series.agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
+                     F.avg("y").alias("mean"), F.count("y").alias("points")).first()
+    line = F.coalesce(F.lit(fit["intercept"]).cast("double") + F.lit(fit["slope"]).cast("double") * F.col("x"),
+                      F.lit(fit["mean"]))
+    factors = series.groupBy(F.dayofweek("date").alias("weekday")).agg(
+        F.when(F.sum(line) > 0, F.sum("y") / F.sum(line)).otherwise(1.0).alias("factor"))
+
+    def predicted(rows: DataFrame, date: str) -> DataFrame:
+        return rows.join(factors, F.dayofweek(date) == F.col("weekday"), "left") \
+            .withColumn("fit", F.greatest(line * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)))
+
+    spread = predicted(series, "date").agg(F.stddev_samp(F.col("y") - F.col("fit"))).first()[0]
+    band = F.lit(2.0 * (spread or 0.0))
+    ahead = trends.sparkSession.range(1, horizon_days + 1).select(
+        F.col("id").alias("days_ahead"), F.date_add(last, F.col("id").cast("int")).alias("forecast_date"),
+        F.col("id").cast("double").alias("x"))
+    return predicted(ahead, "forecast_date").select(
+        "forecast_date", "days_ahead", F.round("fit", 2).alias("forecast_engagement"),
+        F.round(F.greatest(F.col("fit") - band, F.lit(0.0)), 2).alias("lower_bound"),
+        F.round(F.col("fit") + band, 2).alias("upper_bound"),
+        F.lit(fit["points"]).cast("long").alias("fit_points")).orderBy("forecast_date")
 
 
 # Segment labels by engagement level (rows) and posting activity (columns).

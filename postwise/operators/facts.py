@@ -51,7 +51,7 @@ def engagement_fact(staged_clean: DataFrame, posts: DataFrame, accounts: DataFra
         "post_id", "owner_username", "likes_count", "comments_count", "video_view_count",
         "created_at", e.alias("total_engagement"))
     owner_stats = base.groupBy("owner_username").agg(
-        F.sum("total_engagement").alias("_owner_sum"),
+        F.sum(F.col("total_engagement").cast("decimal(38,0)")).alias("_owner_sum"),
         F.count("total_engagement").alias("_owner_n"))
     post_keys = posts.select("post_id", "post_sk")
     account_keys = accounts.select(F.col("account_username").alias("owner_username"), "account_sk")
@@ -62,9 +62,10 @@ def engagement_fact(staged_clean: DataFrame, posts: DataFrame, accounts: DataFra
         .join(date_keys, F.to_date(base["created_at"]) == F.col("_date"), "left")
         .join(owner_stats, "owner_username", "left")
     )
-    # 100 * e / (sum / n) = 100 * e * n / sum, rounded on the exact ratio.
+    # 100 * e / (sum / n) = 100 * e * n / sum, rounded on the exact ratio. The product
+    # of three counts can exceed 64 bits, so it is taken in decimals.
     viral = F.expr("CASE WHEN total_engagement IS NOT NULL AND _owner_sum <> 0 THEN "
-                   + round_ratio_sql("total_engagement * 100 * _owner_n", "_owner_sum", 2) + " END")
+                   + round_ratio_sql("CAST(total_engagement AS DECIMAL(38,0)) * 100 * _owner_n", "_owner_sum", 2) + " END")
     return joined.select(
         "post_sk", "account_sk", "timestamp_sk", "post_id", "owner_username", "likes_count",
         "comments_count", "video_view_count", "created_at", "total_engagement",
@@ -82,24 +83,30 @@ def metric_rows(staged_clean: DataFrame, clock: Column) -> DataFrame:
         clock.alias("loaded_at"))
 
 
-def high_water_mark(stored: DataFrame | None):
-    """Greatest stored ``measured_at`` as a Python value; None for an empty or
-    missing table. One ungrouped aggregate, so only one value reaches the driver."""
+def high_water_mark(stored: DataFrame | None) -> int | None:
+    """Greatest stored ``measured_at`` in microseconds since 1970 UTC; None for an
+    empty or missing table. One ungrouped aggregate, so only one value reaches the
+    driver; as a number it means the same in whatever time zone the driver runs."""
     if stored is None:
         return None
-    return stored.agg(F.max("measured_at").alias("m")).first()["m"]
+    return stored.agg(F.unix_micros(F.max("measured_at")).alias("m")).first()["m"]
 
 
-def newer_than(rows: DataFrame, mark) -> DataFrame:
+def mark_time(mark: int | None) -> Column:
+    """A high-water mark as a timestamp; NULL when there is none."""
+    return F.timestamp_micros(F.lit(mark).cast("long"))
+
+
+def newer_than(rows: DataFrame, mark: int | None) -> DataFrame:
     """Rows strictly past the high-water mark; all rows when there is none.
     A literal bound lets the filter reach the scan."""
     if mark is None:
         return rows
-    return rows.filter(F.col("measured_at") > F.lit(mark).cast("timestamp"))
+    return rows.filter(F.col("measured_at") > mark_time(mark))
 
 
-def not_after(rows: DataFrame, mark) -> DataFrame:
+def not_after(rows: DataFrame, mark: int | None) -> DataFrame:
     """Rows a strict high-water mark leaves out."""
     if mark is None:
         return rows.limit(0)
-    return rows.filter(F.col("measured_at") <= F.lit(mark).cast("timestamp"))
+    return rows.filter(F.col("measured_at") <= mark_time(mark))

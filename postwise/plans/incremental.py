@@ -16,7 +16,7 @@ from postwise.operators import bridges, dimensions, facts, staging
 from postwise.sources.tables import append_rows, read_table, replace_table
 
 
-def load_metric_history(clean: DataFrame, target: str, clock) -> object:
+def load_metric_history(clean: DataFrame, target: str, clock) -> int | None:
     """One incremental run; returns the high-water mark read before appending."""
     spark = clean.sparkSession
     stored = read_table(spark, target)
@@ -32,8 +32,7 @@ def left_out_by_mark(clean: DataFrame, target_before: DataFrame | None, mark) ->
     post already has stored history."""
     staged = staging.stage_clean_posts(clean, "1970-01-01 00:00:00")
     rows = facts.not_after(staged.select("post_id", F.col("updated_at").alias("measured_at")), mark)
-    rows = rows.withColumn("stored_max", F.lit(mark).cast("timestamp") if mark is not None
-                           else F.lit(None).cast("timestamp"))
+    rows = rows.withColumn("stored_max", facts.mark_time(mark))
     if target_before is None:
         return rows.withColumn("in_history", F.lit(False))
     seen = target_before.select("post_id").distinct().withColumn("_seen", F.lit(True))

@@ -416,6 +416,12 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def stream_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, ckpt = _stream_paths(spark, "metric_history_stream")
+    streams.stream_metric_history(stream_envelope(spark, data_dir, f"{CLEAN_FEED}.parquet"), target, ckpt)
+    return read_table(spark, target)
+
+
 def stream_hashtag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "hashtag_bridge_stream")
     src = stream_envelope(spark, data_dir, f"{CURATED_FEED}.parquet")

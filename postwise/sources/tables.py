@@ -7,8 +7,8 @@ directory and becomes visible only when a small commit marker is created in
 last committed base and every committed append after it, so they never see a
 half-written table, and a failed write leaves only an invisible directory.
 
-Appends are idempotent per ``segment`` name: a replayed micro-batch rewrites
-its own segment and re-creates the same marker instead of adding rows twice.
+A named append is committed once: when a micro-batch is replayed after its
+segment was committed, nothing is written, so committed files never change.
 The file-system calls go through Hadoop's FileSystem API, so the same code
 works on local disk, HDFS and object stores.
 """
@@ -86,12 +86,14 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return bool(_markers(spark, table))
 
 
-def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None,
-               exclude: str | None = None) -> DataFrame | None:
-    """The committed rows of ``table``; None when nothing was ever committed.
-    ``exclude`` leaves out one segment, so a replayed write can see the table
-    as it stood before its own earlier attempt."""
-    segments = [s for s in _visible_segments(spark, table) if s != exclude]
+def is_committed(spark: SparkSession, table: str, segment: str) -> bool:
+    """Whether the append named ``segment`` has been committed before."""
+    return any(m.split(".", 2)[2].startswith(f"{segment}.") for m in _markers(spark, table))
+
+
+def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The committed rows of ``table``; None when nothing was ever committed."""
+    segments = _visible_segments(spark, table)
     if not segments:
         return None
     paths = [f"{table}/{s}" for s in segments]
@@ -110,15 +112,12 @@ def _same_columns(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
-def _write_segment(df: DataFrame, table: str, kind: str, segment: str | None) -> str:
+def _write_segment(df: DataFrame, table: str, kind: str, segment: str | None) -> None:
+    """Each attempt writes a folder of its own, which the marker then makes visible."""
     spark = df.sparkSession
-    seq = len(_markers(spark, table))
-    name = segment or f"seg-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(f"{table}/{name}")
-    existing = [m for m in _markers(spark, table) if m.split(".", 2)[2] == name]
-    if not existing:
-        _mark(spark, table, f"{seq:08d}.{kind}.{name}")
-    return name
+    name = f"{segment or 'seg'}.{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{table}/{name}")
+    _mark(spark, table, f"{len(_markers(spark, table)):08d}.{kind}.{name}")
 
 
 def replace_table(df: DataFrame, table: str) -> None:
@@ -128,8 +127,11 @@ def replace_table(df: DataFrame, table: str) -> None:
 
 def append_rows(df: DataFrame, table: str, segment: str | None = None,
                 refuse_drift: bool = True) -> None:
-    """Append ``df`` as one segment. With ``refuse_drift`` an append whose column
-    names or types differ from the stored table raises :class:`SchemaDrift`."""
+    """Append ``df`` as one segment, unless ``segment`` names one that is already
+    committed. With ``refuse_drift`` an append whose column names or types differ
+    from the stored table raises :class:`SchemaDrift`."""
+    if segment and is_committed(df.sparkSession, table, segment):
+        return
     if refuse_drift:
         current = stored_schema(df.sparkSession, table)
         if current is not None and not _same_columns(current, df.schema):
@@ -139,6 +141,6 @@ def append_rows(df: DataFrame, table: str, segment: str | None = None,
 
 
 __all__ = [
-    "SchemaDrift", "storage_root", "new_location", "read_table", "table_exists",
+    "SchemaDrift", "storage_root", "new_location", "read_table", "table_exists", "is_committed",
     "replace_table", "append_rows", "stored_schema",
 ]

@@ -1,10 +1,11 @@
 """Continuous versions of the incremental loads, on Structured Streaming.
 
 * Metric history and bridges run their batch step on each micro-batch with
-  ``foreachBatch``. Each batch appends one segment named after its batch id,
-  so a batch replayed after a failure rewrites its own segment instead of
-  adding rows twice, and the stored table is the only state besides the
-  stream's progress checkpoint.
+  ``foreachBatch``. Each batch appends one segment named after the stream and
+  its batch number. A batch replayed after its segment was committed adds
+  nothing, and a stream started anew on the same table has names of its own,
+  so stored rows are never replaced. The stored table is the only state
+  besides the stream's progress checkpoint.
 * Newest-per-post tables keep the newest delivery of every post in Spark's
   state store through a streaming aggregation, so late, older deliveries
   never replace a newer one whatever the arrival order. Each batch appends
@@ -19,19 +20,22 @@ the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwise.operators.bridges import new_pairs, pairs
-from postwise.operators.facts import METRIC_COLUMNS, high_water_mark, metric_rows, newer_than
+from postwise.operators.facts import METRIC_COLUMNS, high_water_mark, mark_time, metric_rows
 from postwise.operators.staging import (
     STAGED_CLEAN_COLUMNS, STAGED_RAW_COLUMNS, accepted_clean_snapshots, accepted_raw_deliveries,
-    newest_per_key, stage_clean_posts)
-from postwise.sources.tables import append_rows, read_table
+    newest_first, newest_per_key)
+from postwise.sources.tables import append_rows, is_committed, read_table
 
 
-def _segment(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def _segment(batch: DataFrame, batch_id: int) -> str:
+    """A name for what a batch appends. The query's id is kept in its checkpoint, so a
+    restart finds the same names and a fresh checkpoint gets new ones."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{query}-{batch_id:012d}"
 
 
 def _start(stream: DataFrame, step, checkpoint: str, trigger: dict | None, output_mode: str = "append"):
@@ -45,34 +49,26 @@ def stream_metric_history(stream: DataFrame, target: str, checkpoint: str,
                           trigger: dict | None = None, wait: bool = True):
     """Maintain the metric history from a stream of clean envelopes.
 
-    Each batch is staged on its own rows (one row per post) and rows strictly
-    newer than the stored high-water mark are appended. Since a metric id
-    hashes the post id and the snapshot time, a row past the mark cannot
-    already be stored, so the mark alone keeps metric ids unique.
-
-    The mark is read from the stored table on the first batch after a start
-    (leaving out that batch's own segment, in case it is a replay) and then
-    carried forward: the newest appended time is observed while the batch is
-    written, so a batch neither rescans the growing table nor runs a second
-    job. The table has a single writer: this query.
+    The table grows as if the UTC days of loading had been taken one at a time: of each
+    day's deliveries a post's newest one counts, and it is appended if it was measured
+    after everything stored from earlier days. A batch may hold any number of days, since
+    the greatest time before a day follows from a running maximum over one row per day;
+    the deliveries of one day belong in one batch. Only rows past that mark are appended,
+    so metric ids stay unique.
     """
-    carried = {"batch": None, "mark": None}
-
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        segment = _segment(batch_id)
-        if carried["batch"] is not None and carried["batch"] == batch_id - 1:
-            mark = carried["mark"]
-        else:
-            mark = high_water_mark(read_table(spark, target, exclude=segment))
-        staged = stage_clean_posts(batch, "1970-01-01 00:00:00")
-        rows = newer_than(metric_rows(staged, F.current_timestamp()), mark).select(*METRIC_COLUMNS)
-        seen = Observation(f"metric_history_batch_{batch_id}")
-        append_rows(rows.observe(seen, F.max("measured_at").alias("newest")), target,
+        spark, segment = batch.sparkSession, _segment(batch, batch_id)
+        if is_committed(spark, target, segment):
+            return
+        day = F.to_date("_airbyte_loaded_at").alias("load_day")
+        snapshots = accepted_clean_snapshots(batch).select("*", day)
+        newest = newest_per_key(snapshots, ["load_day", "post_id"], newest_first())
+        earlier = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
+        days = newest.groupBy("load_day").agg(F.max("updated_at").alias("top")).select(
+            "load_day", F.greatest(F.max("top").over(earlier), mark_time(high_water_mark(read_table(spark, target)))).alias("mark"))
+        fresh = newest.join(days, "load_day").filter("mark IS NULL OR updated_at > mark")
+        append_rows(metric_rows(fresh, F.current_timestamp()).select(*METRIC_COLUMNS), target,
                     segment=segment, refuse_drift=False)
-        newest = seen.get.get("newest")
-        carried["batch"] = batch_id
-        carried["mark"] = mark if newest is None else (newest if mark is None else max(mark, newest))
 
     q = _start(stream, step, checkpoint, trigger)
     if wait:
@@ -88,10 +84,8 @@ def stream_bridge(stream: DataFrame, field: str, key_name: str, target: str, che
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        segment = _segment(batch_id)
-        stored = read_table(spark, target, exclude=segment)
-        fresh = new_pairs(pairs(batch, field, key_name), stored, keys)
-        append_rows(fresh.withColumn("loaded_at", F.current_timestamp()), target, segment=segment)
+        fresh = new_pairs(pairs(batch, field, key_name), read_table(spark, target), keys)
+        append_rows(fresh.withColumn("loaded_at", F.current_timestamp()), target, segment=_segment(batch, batch_id))
 
     q = _start(stream, step, checkpoint, trigger)
     if wait:
@@ -108,7 +102,7 @@ def _newest_state(accepted: DataFrame, columns: list[str]) -> DataFrame:
 def _state_sink(target: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         append_rows(batch.withColumn("loaded_at", F.current_timestamp()), target,
-                    segment=_segment(batch_id))
+                    segment=_segment(batch, batch_id))
     return step
 
 

@@ -117,3 +117,16 @@ def test_forecast_and_segments_cover_their_inputs(small):
     segments = analytics.account_segments(small.account_metrics)
     assert segments.count() == small.account_metrics.count()
     assert segments.filter(F.col("segment").isNull()).count() == 0
+
+
+def test_forecast_continues_a_made_up_trend_with_a_weekly_pattern(spark):
+    weekly = [1.3, 0.9, 0.8, 0.9, 1.0, 1.0, 1.1]
+    value = lambda i: (5000 + 20 * i) * weekly[i % 7]
+    start = dt.date(2025, 1, 5)
+    rows = [(start + dt.timedelta(days=i), int(value(i) * (1 + 0.05 * math.sin(1.7 * i)))) for i in range(140)]
+    found = analytics.engagement_forecast(spark.createDataFrame(rows, "date date, total_engagement long")).collect()
+    assert [r["forecast_date"] for r in found] == [start + dt.timedelta(days=i) for i in range(140, 154)]
+    for i, r in enumerate(found, 140):
+        assert abs(r["forecast_engagement"] / value(i) - 1) < 0.02
+        assert r["lower_bound"] <= value(i) <= r["upper_bound"] < r["forecast_engagement"] * 1.15
+        assert r["fit_points"] == 140

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import envelope
 from postwise.functions.keys import name_key
-from postwise.operators import bridges
+from postwise.operators import bridges, facts
 from postwise.plans import incremental
 from postwise.sources.tables import SchemaDrift, append_rows, new_location, read_table
 
@@ -19,6 +20,25 @@ def snapshot(post, updated, likes, owner="u"):
             "comments_count": 0, "updated_at": updated}
 
 
+def micros(*when: int) -> int:
+    return int(dt.datetime(*when, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_high_water_mark_holds_when_the_driver_sets_its_clocks_back(spark, monkeypatch):
+    """06:30 UTC falls into the hour that New York repeats on that day."""
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        feed = envelope(spark, [("a", "2025-11-03 00:00:00", snapshot(1, "2025-11-02T06:30:00Z", 1))])
+        target = new_location(spark, "test_metric_history")
+        incremental.load_metric_history(feed, target, "2025-11-03 00:00:00")
+        assert incremental.load_metric_history(feed, target, "2025-11-04 00:00:00") == micros(2025, 11, 2, 6, 30)
+        assert read_table(spark, target).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_metric_history_appends_only_past_the_high_water_mark(spark):
     first = envelope(spark, [("a", "2025-03-01 00:00:00", snapshot(1, "2025-03-01T00:00:00Z", 1)),
                              ("b", "2025-03-02 00:00:00", snapshot(2, "2025-03-02T00:00:00Z", 2))])
@@ -28,12 +48,12 @@ def test_metric_history_appends_only_past_the_high_water_mark(spark):
     target = new_location(spark, "test_metric_history")
     assert incremental.load_metric_history(first, target, "2025-03-05 00:00:00") is None
     mark = incremental.load_metric_history(first.unionByName(second), target, "2025-03-06 00:00:00")
-    assert mark == dt.datetime(2025, 3, 2)
+    assert mark == micros(2025, 3, 2)
     rows = sorted((r["post_id"], str(r["measured_at"])) for r in read_table(spark, target).collect())
     # Post 3 sits exactly at the mark and post 4 before it: both left out.
     assert rows == [(1, "2025-03-01 00:00:00"), (1, "2025-03-03 00:00:00"), (2, "2025-03-02 00:00:00")]
     again = incremental.load_metric_history(first.unionByName(second), target, "2025-03-07 00:00:00")
-    assert again == dt.datetime(2025, 3, 3)
+    assert again == micros(2025, 3, 3)
     assert read_table(spark, target).count() == 3
 
 
@@ -106,3 +126,14 @@ def test_bridge_load_quarantines_non_object_payloads_once(spark):
     incremental.load_bridge(env, bridges.HASHTAGS, "hashtag_id", target, "2025-03-03 00:00:00", quarantine=held)
     assert sorted(r["_airbyte_raw_id"] for r in read_table(spark, held).collect()) == ["bad1", "bad2", "bad3"]
     assert read_table(spark, target).count() == 1
+
+
+def test_viral_score_of_very_large_counts_is_exact(spark):
+    big = 10**15
+    staged = spark.createDataFrame(
+        [(i, "u", big + i, 0, 0, dt.datetime(2025, 3, 1)) for i in range(100)],
+        "post_id long, owner_username string, likes_count long, comments_count long, video_view_count long, created_at timestamp")
+    none = lambda schema: spark.createDataFrame([], schema)
+    fact = facts.engagement_fact(staged, none("post_id long, post_sk string"), none("account_username string, account_sk long"),
+                                 none("date date, timestamp_sk string"), "2025-03-02 00:00:00")
+    assert {r["viral_score"] for r in fact.collect()} == {100.0}

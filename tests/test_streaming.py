@@ -102,3 +102,41 @@ def test_stream_metric_history_restart_adds_nothing(spark):
     once = run()
     assert once == [(1, "2025-03-01 00:00:00"), (1, "2025-03-02 00:00:00")]
     assert run() == once
+
+
+def metric(pid, updated, loaded, rid):
+    return (rid, loaded, {"post_id": pid, "shortcode": "c", "owner_username": "u", "likes_count": 1,
+                          "comments_count": 0, "updated_at": updated})
+
+
+def stored_metrics(spark, landing, target):
+    """Run the stream to its end with a fresh progress checkpoint."""
+    jobs.stream_metric_history(stream_envelope(spark, landing, "*.parquet", max_files_per_trigger=1), target,
+                               new_location(spark, "checkpoint"))
+    return sorted((r["post_id"], str(r["measured_at"])) for r in read_table(spark, target).collect())
+
+
+def test_fresh_checkpoint_keeps_stored_history(spark):
+    landing, later = (tempfile.mkdtemp(prefix="landing-", dir="/tmp") for _ in range(2))
+    target = new_location(spark, "test_stream_metrics")
+    land(envelope(spark, [metric(1, "2025-03-01T00:00:00Z", "2025-03-01 01:00:00", "a"),
+                          metric(2, "2025-03-01T02:00:00Z", "2025-03-01 03:00:00", "b")]), landing, "d1")
+    first = stored_metrics(spark, landing, target)
+    assert len(first) == 2 and stored_metrics(spark, landing, target) == first
+    # The old files are gone; only a new one has landed.
+    land(envelope(spark, [metric(3, "2025-03-05T00:00:00Z", "2025-03-05 01:00:00", "c")]), later, "d2")
+    assert stored_metrics(spark, later, target) == [*first, (3, "2025-03-05 00:00:00")]
+
+
+def test_days_in_one_batch_give_the_same_history_as_days_apart(spark):
+    days = [[metric(1, "2025-03-01T05:00:00Z", "2025-03-01 06:00:00", "a"), metric(2, "2025-03-01T01:00:00Z", "2025-03-01 07:00:00", "b")],
+            [metric(1, "2025-03-01T04:00:00Z", "2025-03-02 01:00:00", "c"), metric(2, "2025-03-02T01:00:00Z", "2025-03-02 02:00:00", "d"),
+             metric(2, "2025-03-02T03:00:00Z", "2025-03-02 04:00:00", "e")],
+            [metric(1, "2025-03-02T02:00:00Z", "2025-03-03 01:00:00", "f"), metric(3, "2025-03-03T00:00:00Z", "2025-03-03 02:00:00", "g")]]
+    apart, together = (tempfile.mkdtemp(prefix="landing-", dir="/tmp") for _ in range(2))
+    for i, day in enumerate(days):
+        land(envelope(spark, day), apart, f"d{i}")
+    land(envelope(spark, sum(days, [])), together, "all")
+    expected = [(1, "2025-03-01 05:00:00"), (2, "2025-03-01 01:00:00"), (2, "2025-03-02 03:00:00"), (3, "2025-03-03 00:00:00")]
+    assert stored_metrics(spark, apart, new_location(spark, "apart")) == expected
+    assert stored_metrics(spark, together, new_location(spark, "together")) == expected
