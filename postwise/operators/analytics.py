@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwise.functions.numeric import exact_rate_mean
+from postwise.functions.numeric import exact_rate_mean, round_ratio
 from postwise.operators.bridges import MENTIONS, element_rows
 from postwise.sources.tables import new_location, read_table, replace_table
 
@@ -27,6 +27,60 @@ def account_post_stats(fact: DataFrame) -> DataFrame:
         "avg_comments_per_post", "avg_total_engagement", "max_engagement_for_account")
 
 
+def account_growth_over_time(fact: DataFrame) -> DataFrame:
+    """Per account and week (Sunday to Saturday) in which it posted: mean engagement per
+    post and its change against the account's latest earlier week with posts.
+
+    Means are compared as exact fractions of sums and counts, and only then rounded.
+    """
+    day = F.to_date("created_at")
+    weeks = fact.filter(day.isNotNull()).groupBy(
+        "owner_username", F.date_sub(day, F.dayofweek(day) - 1).alias("week_start")).agg(
+        F.count("*").alias("posts"), F.sum(F.col("total_engagement").cast("decimal(38,0)")).alias("total"),
+        F.count("total_engagement").alias("n"))
+    # One row per week here, so even the busiest account has few.
+    before = Window.partitionBy("owner_username").orderBy("week_start")
+    weeks = weeks.select("*", *[F.lag(c).over(before).alias(f"previous_{c}") for c in ("week_start", "total", "n")])
+    weeks = weeks.withColumn("gain", F.expr("total * previous_n - previous_total * n"))
+    first, gain = F.coalesce(F.col("previous_n") == 0, F.lit(True)), F.col("gain")
+    return weeks.select(
+        "owner_username", "week_start", "posts", round_ratio("total", "n", 2).alias("avg_engagement"),
+        "previous_week_start", round_ratio("gain", "n * previous_n", 2).alias("engagement_change"),
+        F.when(first, 0.0).otherwise(round_ratio("100 * gain", "n * previous_total", 2)).alias("growth_rate_pct"),
+        F.when(first, "New").when(gain > 0, "Up").when(gain < 0, "Down").otherwise("Stable").alias("trend_direction"))
+
+
+def posting_time_performance(fact: DataFrame) -> DataFrame:
+    """Posts, mean engagement and mean viral score (100 is the account's own average) for
+    each weekday (Sunday is 1) and hour of creation in UTC."""
+    dated = fact.filter(F.col("created_at").isNotNull())
+    return dated.groupBy(
+        F.dayofweek("created_at").cast("long").alias("day_of_week"), F.hour("created_at").cast("long").alias("hour")).agg(
+        F.count("*").alias("posts"), F.avg("total_engagement").alias("avg_engagement"),
+        exact_rate_mean(F.col("viral_score"), 2).alias("avg_viral_score"))
+
+
+def hashtags_used_together(bridge: DataFrame, tags: DataFrame) -> DataFrame:
+    """Pairs of tags that at least one post carries together, with how many posts carry
+    both and each, and the lift: how much more often they meet than if they were unrelated.
+
+    Pairs are formed within a post and counted by tag id; texts are attached to the counts.
+    """
+    held = bridge.select("post_id", "hashtag_id")
+    posts = held.agg(F.count_distinct("post_id")).first()[0]
+    popular = held.groupBy("hashtag_id").agg(F.count("*").alias("posts")).join(
+        tags.select("hashtag_id", "hashtag_name"), "hashtag_id")
+    both = held.toDF("post_id", "one").join(held.toDF("post_id", "other"), "post_id").filter("one < other") \
+        .groupBy("one", "other").agg(F.count("*").alias("posts_together"))
+    side = lambda key: popular.select(F.col("hashtag_id").alias(key), F.struct(
+        F.col("hashtag_name").alias("tag"), "posts").alias(f"of_{key}"))
+    named = both.join(side("one"), "one").join(side("other"), "other").select(
+        "posts_together", F.least("of_one", "of_other").alias("a"), F.greatest("of_one", "of_other").alias("b"))
+    lift = F.col("posts_together").cast("double") * posts / (F.col("a.posts").cast("double") * F.col("b.posts"))
+    return named.select(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"), "posts_together",
+                        F.col("a.posts").alias("posts_a"), F.col("b.posts").alias("posts_b"), lift.alias("lift"))
+
+
 def hashtag_performance(bridge: DataFrame, fact: DataFrame, tags: DataFrame) -> DataFrame:
     """Posts, accounts, engagement and mean rate per hashtag."""
     joined = bridge.select("post_id", "hashtag_id").join(

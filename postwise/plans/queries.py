@@ -330,7 +330,7 @@ def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check over sources and outputs with severity, failures and status."""
     m = Models(spark, data_dir)
     checks = kpi_checks(m.fact, m.post_performance, m.account_metrics, m.daily_trends,
-                        {RAW_FEED: m.raw, CLEAN_FEED: m.clean})
+                        {RAW_FEED: m.raw, CLEAN_FEED: m.clean, CURATED_FEED: m.curated})
     return quality.check_report(checks, spark)
 
 
@@ -383,6 +383,19 @@ def account_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.account_cohorts(Models(spark, data_dir).fact)
 
 
+def account_growth_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.account_growth_over_time(Models(spark, data_dir).fact)
+
+
+def posting_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.posting_time_performance(Models(spark, data_dir).fact)
+
+
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Models(spark, data_dir)
+    return analytics.hashtags_used_together(m.hashtag_bridge, m.dim_hashtags)
+
+
 def engagement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.engagement_anomalies(Models(spark, data_dir).daily_trends)
 

@@ -130,3 +130,29 @@ def test_forecast_continues_a_made_up_trend_with_a_weekly_pattern(spark):
         assert abs(r["forecast_engagement"] / value(i) - 1) < 0.02
         assert r["lower_bound"] <= value(i) <= r["upper_bound"] < r["forecast_engagement"] * 1.15
         assert r["fit_points"] == 140
+
+
+def test_account_growth_compares_with_the_latest_earlier_week(spark):
+    day = lambda d: dt.datetime(2025, 3, d, 12)
+    rows = [("u", day(1), 10), ("u", day(2), 20), ("u", day(8), 31), ("u", day(17), None), ("u", day(23), 5),
+            ("v", day(3), 0), ("v", day(10), 4), ("v", None, 9)]
+    fact = spark.createDataFrame(rows, "owner_username string, created_at timestamp, total_engagement long")
+    found = {(r[0], r[1].day, r[1].month): tuple(r[2:4]) + tuple(r[5:]) for r in analytics.account_growth_over_time(fact).collect()}
+    assert found == {
+        ("u", 23, 2): (1, 10.0, None, 0.0, "New"), ("u", 2, 3): (2, 25.5, 15.5, 155.0, "Up"),
+        ("u", 16, 3): (1, None, None, None, "Stable"), ("u", 23, 3): (1, 5.0, None, 0.0, "New"),
+        ("v", 2, 3): (1, 0.0, None, 0.0, "New"), ("v", 9, 3): (1, 4.0, 4.0, None, "Up")}
+
+
+def test_hashtags_used_together(spark):
+    bridge = spark.createDataFrame([(1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (4, 9), (1, 9)], "post_id long, hashtag_id long")
+    tags = spark.createDataFrame([(7, "b"), (8, "a"), (9, "")], "hashtag_id long, hashtag_name string")
+    found = {tuple(r) for r in analytics.hashtags_used_together(bridge, tags).collect()}
+    assert found == {("a", "b", 2, 2, 3, 4 * 2 / 6), ("", "b", 1, 2, 3, 4 / 6), ("", "a", 1, 2, 2, 1.0)}
+
+
+def test_posting_times(spark):
+    rows = [(dt.datetime(2025, 3, 2, 9), 4, 50.0), (dt.datetime(2025, 3, 9, 9, 59), 7, 150.5), (dt.datetime(2025, 3, 8, 0), None, None)]
+    fact = spark.createDataFrame(rows, "created_at timestamp, total_engagement long, viral_score double")
+    assert {tuple(r) for r in analytics.posting_time_performance(fact).collect()} == {
+        (1, 9, 2, 5.5, 100.25), (7, 0, 1, None, None)}
