@@ -75,9 +75,9 @@ def document_sets(documents: DataFrame) -> DataFrame:
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingles(text, hashes) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                                "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64")})
+            found = [(len(s), set_id(s) if len(s) else None) for s in (shingles(text, hashes) for text in batch["text"])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [n for n, _ in found],
+                                "set_id": pd.array([i for _, i in found], "Int64")})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInPandas(described, f"doc_id {kind}, n_shingles long, set_id long")
@@ -139,8 +139,9 @@ def profiles(documents: DataFrame, percent: int) -> DataFrame:
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
-            sets = {set_id(s): s for s in (shingles(text, hashes) for text in batch["text"]) if len(s)}
+        # A few texts at a time, since their tokens take several times the room of the texts.
+        for texts in (batch["text"][i:i + 2500] for batch in batches for i in range(0, len(batch), 2500)):
+            sets = {set_id(s): s for s in (shingles(text, hashes) for text in texts) if len(s)}
             if sets:
                 sizes = np.array([len(s) for s in sets.values()], np.uint32)
                 tokens = np.concatenate(list(sets.values()))
