@@ -41,6 +41,7 @@ DROPPED_NAMES = re.compile(
 #: Names of a page's head, which inside an article hold its title.
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
+ARTICLE_TAG = re.compile(r"<(?:article|main)[\s>]", re.I)
 #: Whole names that make an article element something else.
 OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:ad|advert|comment|promo|related|reply|sponsored)(?:$|\s)", re.I)
 #: Elements that may stand in the head of a page; any other ends it.
@@ -148,10 +149,11 @@ def within(path: str, branches: set[str]) -> bool:
 
 def style_nodes(html: str) -> list[tuple[str, int, int]]:
     """For each place in the template outside dropped elements and the article: its path, a
-    hash of the elements directly inside it and a hash of the text in its whole branch."""
-    page = Page(html)
-    if any(e.in_article for e, _ in page.blocks):
+    hash of the elements directly inside it and a hash of the text in its whole branch.
+    Pages with an article element have none, since they do without a style tree."""
+    if ARTICLE_TAG.search(html):
         return []
+    page = Page(html)
     nodes: dict[str, tuple[list, list]] = {}
     for e in page.elements:
         if not e.dropped and e.tag not in ("html", "body"):
