@@ -8,14 +8,15 @@ array, JSON null, an absent key, a NULL payload or malformed JSON gives NULL.
 Conversion is strict: an integer field takes a JSON integer or quoted integer
 text of at most 19 digits that fits in a signed 64-bit value; a time field
 takes ``YYYY-MM-DDTHH:MM:SS`` with 0, 3 or 6 fraction digits and a final ``Z``.
-A present value that fails conversion is reported through a ``bad`` flag so
-callers can quarantine the whole row instead of silently losing the value.
+A present value that fails conversion gives NULL while its text is not NULL, by
+which callers can quarantine the whole row instead of silently losing the value.
+
+The rules are written as SQL text, so that staging can lay them out in steps that
+refer to each other's columns.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from postwise.functions.text import strip_ws
 
 # Variant type names (as printed by schema_of_variant) that hold a JSON integer.
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-INTEGER_TEXT = r"^-?[0-9]{1,19}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3}|\.[0-9]{6})?Z$"
+# Patterns without backslashes need no escaping inside SQL string literals.
+INTEGER_TEXT = "^-?[0-9]{1,19}$"
+TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{3}|[.][0-9]{6})?Z$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'"
 
 
@@ -38,98 +40,44 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
-def _sql_list(values) -> str:
-    return ", ".join(f"'{v}'" for v in values)
-
-
-# SQL texts used by the staged parser below. Regexes avoid backslashes so the
-# SQL string literals need no escaping.
-INTEGER_TEXT_SQL = "^-?[0-9]{1,19}$"
-TIMESTAMP_TEXT_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{3}|[.][0-9]{6})?Z$"
-
-
-def element_sql(parsed: str, key: str, alias: str) -> str:
+def element_sql(parsed: str, key: str) -> str:
     """The VARIANT element of a top-level key."""
-    return f"try_variant_get({parsed}, '$.{key}', 'variant') AS {alias}"
+    return f"try_variant_get({parsed}, '$.{key}', 'variant')"
 
 
-def kind_sql(element: str, alias: str) -> str:
+def kind_sql(element: str) -> str:
     """The element's type name (BIGINT, STRING, OBJECT<...>, VOID, ...)."""
-    return f"schema_of_variant({element}) AS {alias}"
+    return f"schema_of_variant({element})"
 
 
-def text_sql(element: str, kind: str, alias: str) -> str:
+def text_sql(element: str, kind: str) -> str:
     """Scalar text: strings, numbers and booleans give their text; objects,
     arrays, JSON null and absent keys give NULL."""
     return (f"CASE WHEN {kind} IS NULL OR {kind} = 'VOID' OR startswith({kind}, 'OBJECT') "
             f"OR startswith({kind}, 'ARRAY') THEN NULL "
-            f"ELSE try_variant_get({element}, '$', 'string') END AS {alias}")
+            f"ELSE try_variant_get({element}, '$', 'string') END")
 
 
-def value_sql(element: str, kind: str, text: str, target: str, alias: str) -> str:
+def value_sql(element: str, kind: str, text: str, target: str) -> str:
     """Strict conversion of a field's scalar text to its target type."""
     if target == "text":
-        return f"{text} AS {alias}"
+        return text
     if target == "long":
-        return (f"CASE WHEN {kind} IN ({_sql_list(INTEGER_VARIANT_TYPES)}) "
-                f"THEN try_variant_get({element}, '$', 'bigint') "
-                f"WHEN {kind} = 'STRING' AND {text} RLIKE '{INTEGER_TEXT_SQL}' "
-                f"THEN try_cast({text} AS BIGINT) END AS {alias}")
+        integers = ", ".join(f"'{name}'" for name in INTEGER_VARIANT_TYPES)
+        return (f"CASE WHEN {kind} IN ({integers}) THEN try_variant_get({element}, '$', 'bigint') "
+                f"WHEN {kind} = 'STRING' AND {text} RLIKE '{INTEGER_TEXT}' "
+                f"THEN try_cast({text} AS BIGINT) END")
     if target == "timestamp":
-        return (f"CASE WHEN {kind} = 'STRING' AND {text} RLIKE '{TIMESTAMP_TEXT_SQL}' "
-                f"THEN try_to_timestamp({text}, \"{TIMESTAMP_FORMAT}\") END AS {alias}")
+        return (f"CASE WHEN {kind} = 'STRING' AND {text} RLIKE '{TIMESTAMP_TEXT}' "
+                f"THEN try_to_timestamp({text}, \"{TIMESTAMP_FORMAT}\") END")
     raise ValueError(f"unknown field kind {target!r}")
 
 
-def field_columns(parsed: Column, key: str, prefix: str) -> dict[str, Column]:
-    """Element and type-name columns of a field, for Column-API callers."""
-    element = F.try_variant_get(parsed, f"$.{key}", "variant")
-    return {f"{prefix}_e": element, f"{prefix}_k": F.schema_of_variant(element)}
-
-
-def scalar_text(element: Column, kind: Column) -> Column:
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID")
-    return F.when(kind.isNull() | nested, F.lit(None).cast("string")).otherwise(
-        F.try_variant_get(element, "$", "string")
-    )
-
-
-@dataclass(frozen=True)
-class Extracted:
-    """A converted field plus a flag for a present value that failed conversion."""
-
-    value: Column
-    bad: Column
-
-
-def convert(element: Column, kind: Column, text: Column, target: str) -> Extracted:
-    """Typed value and bad-value flag from an element, its type name and text."""
-    if target == "text":
-        return Extracted(text, F.lit(False))
-    if target == "long":
-        value = (
-            F.when(kind.isin(*INTEGER_VARIANT_TYPES), F.try_variant_get(element, "$", "bigint"))
-            .when((kind == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-        )
-    elif target == "timestamp":
-        value = F.when(
-            (kind == "STRING") & text.rlike(TIMESTAMP_TEXT),
-            F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)),
-        )
-    else:
-        raise ValueError(f"unknown field kind {target!r}")
-    return Extracted(value, text.isNotNull() & value.isNull())
-
-
-def extract(parsed: Column, key: str, kind: str) -> Extracted:
-    """Single-expression form of a field, for one or two fields at a time."""
-    element = F.try_variant_get(parsed, f"$.{key}", "variant")
-    k = F.schema_of_variant(element)
-    return convert(element, k, scalar_text(element, k), kind)
-
-
-def timestamp_field(parsed: Column, key: str) -> Extracted:
-    return extract(parsed, key, "timestamp")
+def field(parsed: str, key: str, target: str) -> Column:
+    """One converted field of the column named ``parsed``, for callers that need only a few."""
+    element = element_sql(parsed, key)
+    kind = kind_sql(element)
+    return F.expr(value_sql(element, kind, f"({text_sql(element, kind)})", target))
 
 
 def array_texts(parsed: Column, key: str) -> Column:

@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 
 from postwise.functions.numeric import exact_rate_mean, round_ratio
 from postwise.operators.bridges import MENTIONS, element_rows
-from postwise.sources.tables import new_location, read_table, replace_table
+from postwise.sources.tables import stored
 
 
 def account_post_stats(fact: DataFrame) -> DataFrame:
     """Each fact row with its account's unrounded means and maximum
     engagement. Statistics are one grouped aggregate joined back on the
-    account key, so a very large account is combined on the map side."""
-    stats = fact.filter(F.col("account_sk").isNotNull()).groupBy("account_sk").agg(
+    account key, so a very large account is combined on the map side. They
+    are stored, so that both sides of the join are shuffled for it and a busy account
+    can be split. Rows without a key have no statistics and stay out of the join."""
+    known = F.col("account_sk").isNotNull()
+    stats = fact.filter(known).groupBy("account_sk").agg(
         F.avg("likes_count").alias("avg_likes_per_post"),
         F.avg("comments_count").alias("avg_comments_per_post"),
         F.avg("total_engagement").alias("avg_total_engagement"),
         F.max("total_engagement").alias("max_engagement_for_account"))
-    return fact.join(stats, "account_sk", "left").select(
+    joined = fact.filter(known).join(stored(stats, "account_stats"), "account_sk").unionByName(fact.filter(~known), allowMissingColumns=True)
+    return joined.select(
         "post_id", "account_sk", "owner_username", "total_engagement", "avg_likes_per_post",
         "avg_comments_per_post", "avg_total_engagement", "max_engagement_for_account")
 
@@ -84,15 +88,15 @@ def hashtags_used_together(bridge: DataFrame, tags: DataFrame) -> DataFrame:
 def hashtag_performance(bridge: DataFrame, fact: DataFrame, tags: DataFrame) -> DataFrame:
     """Posts, accounts, engagement and mean rate per hashtag."""
     joined = bridge.select("post_id", "hashtag_id").join(
-        fact.select("post_id", "owner_username", "total_engagement", "engagement_rate"), "post_id") \
-        .join(tags.select("hashtag_id", "hashtag_name"), "hashtag_id")
+        fact.select("post_id", "owner_username", "total_engagement", "engagement_rate"), "post_id")
     # A bridge pair is unique and a fact row per post is unique, so each
     # (tag, post) occurs once and counting post ids counts distinct posts.
-    return joined.groupBy("hashtag_name").agg(
+    by_tag = joined.groupBy("hashtag_id").agg(
         F.count("post_id").alias("posts"),
         F.count_distinct("owner_username").alias("accounts"),
         F.sum("total_engagement").alias("total_engagement"),
-        exact_rate_mean(F.col("engagement_rate")).alias("avg_engagement_rate")).select(
+        exact_rate_mean(F.col("engagement_rate")).alias("avg_engagement_rate"))
+    return by_tag.join(tags.select("hashtag_id", "hashtag_name"), "hashtag_id").select(
         "hashtag_name", "posts", "accounts", "total_engagement", "avg_engagement_rate")
 
 
@@ -104,20 +108,21 @@ def hashtag_daily_trends(bridge: DataFrame, fact: DataFrame, tags: DataFrame) ->
     joined = bridge.select("post_id", "hashtag_id").join(
         fact.filter(F.col("created_at").isNotNull())
         .select("post_id", F.to_date("created_at").alias("date"), "total_engagement", "engagement_rate"),
-        "post_id").join(tags.select("hashtag_id", "hashtag_name"), "hashtag_id")
+        "post_id")
     # A bridge pair and a fact row are unique per post, so each (tag, post) occurs once.
-    return joined.groupBy("hashtag_name", "date").agg(
+    by_day = joined.groupBy("hashtag_id", "date").agg(
         F.count("post_id").alias("posts"),
         F.sum("total_engagement").alias("total_engagement"),
         exact_rate_mean(F.col("engagement_rate")).alias("avg_engagement_rate"))
+    return by_day.join(tags.select("hashtag_id", "hashtag_name"), "hashtag_id").select(
+        "hashtag_name", "date", "posts", "total_engagement", "avg_engagement_rate")
 
 
 def top_hashtags(bridge: DataFrame, tags: DataFrame, k: int = 20) -> DataFrame:
     """The k tags carried by the most distinct posts, ties by name; the empty tag is left out."""
-    named = bridge.select("post_id", "hashtag_id").join(tags.select("hashtag_id", "hashtag_name"), "hashtag_id")
-    counts = named.filter(F.col("hashtag_name") != "").groupBy("hashtag_name") \
-        .agg(F.count_distinct("post_id").alias("posts"))
-    return counts.orderBy(F.col("posts").desc(), F.col("hashtag_name").asc()).limit(k)
+    counts = bridge.groupBy("hashtag_id").agg(F.count("post_id").alias("posts"))
+    named = counts.join(tags.filter(F.col("hashtag_name") != ""), "hashtag_id").select("hashtag_name", "posts")
+    return named.orderBy(F.col("posts").desc(), F.col("hashtag_name").asc()).limit(k)
 
 
 def mentions(curated: DataFrame, unified: DataFrame) -> DataFrame:
@@ -141,14 +146,14 @@ def mentioned_accounts(curated: DataFrame, unified: DataFrame, accounts: DataFra
 
 def location_performance(posts: DataFrame, locations: DataFrame, fact: DataFrame) -> DataFrame:
     """Posts, accounts, engagement and mean rate per location of the dimension."""
-    joined = posts.select("post_id", "location_name") \
-        .join(locations.select("location_name"), "location_name") \
+    joined = posts.filter(F.col("location_name").isNotNull()).select("post_id", "location_name") \
         .join(fact.select("post_id", "owner_username", "total_engagement", "engagement_rate"), "post_id")
-    return joined.groupBy("location_name").agg(
-        F.count_distinct("post_id").alias("posts"),
+    places = joined.groupBy("location_name").agg(
+        F.count("post_id").alias("posts"),
         F.count_distinct("owner_username").alias("accounts"),
         F.sum("total_engagement").alias("total_engagement"),
         exact_rate_mean(F.col("engagement_rate")).alias("avg_engagement_rate"))
+    return places.join(locations.select("location_name"), "location_name", "left_semi")
 
 
 def account_cohorts(fact: DataFrame) -> DataFrame:
@@ -258,12 +263,6 @@ def account_segments(metrics: DataFrame, relative_error: float = 0.001) -> DataF
         mapping[F.concat_ws("|", level, activity)].alias("segment"))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    target = new_location(df.sparkSession, name)
-    replace_table(df, target)
-    return read_table(df.sparkSession, target, schema=df.schema)
-
-
 def mention_components(curated: DataFrame, unified: DataFrame) -> DataFrame:
     """Connected components of the undirected mention graph, labelled by the
     least name in each component.
@@ -279,19 +278,19 @@ def mention_components(curated: DataFrame, unified: DataFrame) -> DataFrame:
     m = mentions(curated, unified).filter(F.col("username").isNotNull())
     edges = m.filter(F.col("username") != F.col("mentioned_name")) \
         .select(F.col("username").alias("a"), F.col("mentioned_name").alias("b"))
-    both = _stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+    both = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
                    "mention_edges")
     nodes = m.select(F.col("username").alias("node")).unionByName(
         m.select(F.col("mentioned_name").alias("node"))).distinct()
-    labels = _stored(nodes.select("node", F.col("node").alias("label")), "mention_labels")
+    labels = stored(nodes.select("node", F.col("node").alias("label")), "mention_labels")
     while True:
         offers = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        candidate = _stored(labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")),
+        candidate = stored(labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")),
                             "mention_candidates")
         parent = candidate.select(F.col("node").alias("_p_node"), F.col("label").alias("_p_label"))
         jump = candidate.join(parent, candidate["label"] == parent["_p_node"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_p_label"), F.col("label"))).alias("label"))
-        new = _stored(jump, "mention_labels")
+        new = stored(jump, "mention_labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new

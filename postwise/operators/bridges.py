@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwise.functions.json import array_texts, extract, is_json_object, parse_payload, timestamp_field
+from postwise.functions.json import array_texts, field as json_field, is_json_object, parse_payload
 from postwise.functions.keys import name_key
 from postwise.operators.staging import ts_lit
 
@@ -43,11 +43,10 @@ def element_rows(envelope: DataFrame, field: str, with_time: bool = False) -> Da
     with an object payload and an integer post id. Columns: post_id, text and,
     with ``with_time``, first_seen (posted_at, else the load time)."""
     p = _parsed(envelope).filter(F.col("_is_object"))
-    v = F.col("_v")
-    cols = [extract(v, "post_id", "long").value.alias("post_id"),
-            array_texts(v, field).alias("_items")]
+    cols = [json_field("_v", "post_id", "long").alias("post_id"),
+            array_texts(F.col("_v"), field).alias("_items")]
     if with_time:
-        cols.append(F.coalesce(timestamp_field(v, "posted_at").value,
+        cols.append(F.coalesce(json_field("_v", "posted_at", "timestamp"),
                                F.col("_airbyte_loaded_at")).alias("first_seen"))
     rows = p.select(F.inline(F.array(F.struct(*cols)))).filter(F.col("post_id").isNotNull())
     keep = ["post_id"] + (["first_seen"] if with_time else [])

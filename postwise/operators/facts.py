@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postwise.functions.keys import metric_key
 from postwise.functions.numeric import round_ratio_sql
 from postwise.operators.staging import ts_lit
+from postwise.sources.tables import stored
 
 FACT_COLUMNS = [
     "post_sk", "account_sk", "timestamp_sk", "post_id", "owner_username", "likes_count",
@@ -36,15 +37,20 @@ def engagement_rate_sql(e: str = "total_engagement", views: str = "video_view_co
     return f"CASE WHEN {e} > 0 THEN {round_ratio_sql(e, f'{e} + {views}', 4)} ELSE 0D END"
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """``df``, marked for broadcast if it has at most ``most_rows`` rows."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def engagement_fact(staged_clean: DataFrame, posts: DataFrame, accounts: DataFrame,
                     dates: DataFrame, as_of) -> DataFrame:
     """One row per staged clean post with dimension keys (NULL on a miss),
     total engagement, engagement rate and viral score.
 
-    The viral score divides a post's engagement by its account's mean. The
-    mean comes from a grouped aggregate joined back on the owner, not from a
-    window over the owner, so a very large account is pre-aggregated on the
-    map side instead of being sorted whole in one task.
+    The viral score divides a post's engagement by its account's mean. Key, sum and
+    count of each owner are put together in one small table, which is stored and then
+    joined to the posts once. Both sides of that join have a shuffle of their own, so
+    adaptive execution can split an owner with very many posts over several tasks.
     """
     e = total_engagement(F.col("likes_count"), F.col("comments_count"))
     base = staged_clean.select(
@@ -53,14 +59,14 @@ def engagement_fact(staged_clean: DataFrame, posts: DataFrame, accounts: DataFra
     owner_stats = base.groupBy("owner_username").agg(
         F.sum(F.col("total_engagement").cast("decimal(38,0)")).alias("_owner_sum"),
         F.count("total_engagement").alias("_owner_n"))
+    owners = stored(owner_stats.join(
+        accounts.select(F.col("account_username").alias("owner_username"), "account_sk"), "owner_username", "left"), "owners")
     post_keys = posts.select("post_id", "post_sk")
-    account_keys = accounts.select(F.col("account_username").alias("owner_username"), "account_sk")
     date_keys = dates.select(F.col("date").alias("_date"), "timestamp_sk")
     joined = (
         base.join(post_keys, "post_id", "left")
-        .join(account_keys, "owner_username", "left")
-        .join(date_keys, F.to_date(base["created_at"]) == F.col("_date"), "left")
-        .join(owner_stats, "owner_username", "left")
+        .join(broadcast_if_small(date_keys), F.to_date(base["created_at"]) == F.col("_date"), "left")
+        .join(owners, "owner_username", "left")
     )
     # 100 * e / (sum / n) = 100 * e * n / sum, rounded on the exact ratio. The product
     # of three counts can exceed 64 bits, so it is taken in decimals.

@@ -9,6 +9,7 @@ from postwise.functions.numeric import rate_units, round_ratio
 from postwise.operators.kpis import POST_PERFORMANCE_COLUMNS, engagement_order
 from postwise.operators.ranking import rank_by_value
 from postwise.operators.staging import ts_lit
+from postwise.sources.tables import storage_root, stored
 
 POSTS_REPORT_COLUMNS = POST_PERFORMANCE_COLUMNS + [
     "created_date", "short_code", "post_url", "is_top_post", "overall_engagement_rank"]
@@ -26,7 +27,8 @@ def posts_report(performance: DataFrame, posts: DataFrame) -> DataFrame:
     """Post KPIs plus links, creation date, a top-10%-of-account flag and a
     global engagement rank (ties share a rank, the next skips)."""
     links = posts.select("post_id", "created_date", "short_code", "post_url")
-    per_owner = performance.groupBy("owner_username").agg(F.count(F.lit(1)).alias("_owner_posts"))
+    # Stored, since a join can only be split at a busy owner if both sides are shuffled for it.
+    per_owner = stored(performance.groupBy("owner_username").agg(F.count(F.lit(1)).alias("_owner_posts")), "owner_posts")
     df = performance.join(links, "post_id", "left").join(per_owner, "owner_username", "left")
     df = df.withColumn("is_top_post",
                        (F.col("rank_within_account") - 1) * 10 < F.col("_owner_posts"))
@@ -78,6 +80,17 @@ def trends_report(trends: DataFrame) -> DataFrame:
         F.when(F.col("_n7") >= 2, F.round(F.col("_sd7"), 2)).alias("engagement_volatility_7day"))
 
 
+def leading_posts(fact: DataFrame, posts: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The ``k`` fact rows with the most engagement, and their rows of the post dimension.
+
+    Whatever precedes one of these posts, in its account or over all, is among them too. So
+    ranks worked out from these rows alone are the ranks among all posts.
+    """
+    storage_root(fact.sparkSession)
+    top = fact.orderBy(*engagement_order()).limit(k).checkpoint()
+    return top, posts.join(F.broadcast(top.select("post_id")), "post_id", "left_semi")
+
+
 def top_posts(report: DataFrame, k: int = 10) -> DataFrame:
     """The k posts with the most engagement (NULLs last, ties by post id)."""
     return report.orderBy(*engagement_order()).limit(k).select(

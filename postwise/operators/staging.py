@@ -129,18 +129,18 @@ def parse_fields(envelope: DataFrame, fields, required=REQUIRED) -> DataFrame:
     step2 = step1.selectExpr(
         *ENVELOPE_COLUMNS, "_v",
         r"(_v IS NOT NULL AND coalesce(_airbyte_data RLIKE '^[ \t\r\n]*[{]', false)) AS _is_object",
-        *[element_sql("_v", key, f"_e_{name}") for name, key, _ in fields])
+        *[f"{element_sql('_v', key)} AS _e_{name}" for name, key, _ in fields])
     step3 = step2.selectExpr(
         *ENVELOPE_COLUMNS, "_is_object",
         *[f"_e_{name}" for name, _, _ in fields],
-        *[kind_sql(f"_e_{name}", f"_k_{name}") for name, _, _ in fields])
+        *[f"{kind_sql(f'_e_{name}')} AS _k_{name}" for name, _, _ in fields])
     step4 = step3.selectExpr(
         *ENVELOPE_COLUMNS, "_is_object",
         *[f"_e_{name}" for name, _, _ in fields], *[f"_k_{name}" for name, _, _ in fields],
-        *[text_sql(f"_e_{name}", f"_k_{name}", f"_t_{name}") for name, _, _ in fields])
+        *[f"{text_sql(f'_e_{name}', f'_k_{name}')} AS _t_{name}" for name, _, _ in fields])
     step5 = step4.selectExpr(
         *ENVELOPE_COLUMNS, "_is_object", *[f"_t_{name}" for name, _, _ in fields],
-        *[value_sql(f"_e_{name}", f"_k_{name}", f"_t_{name}", kind, name) for name, _, kind in fields])
+        *[f"{value_sql(f'_e_{name}', f'_k_{name}', f'_t_{name}', kind)} AS {name}" for name, _, kind in fields])
     carried = [name for name, _, _ in fields] + [f"_t_{name}" for name, _, kind in fields if kind != "text"] \
         + ["_is_object"]
     step6 = step5.selectExpr(*ENVELOPE_COLUMNS, f"inline(array(struct({', '.join(carried)})))")
@@ -160,6 +160,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("_reject").isNotNull())
 
 
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The envelopes that are set aside, with the reason, to be stored for inspection."""
+    return rejected(parsed).select(*ENVELOPE_COLUMNS, F.col("_reject").alias("reason"))
+
+
 def newest_per_key(df: DataFrame, key: str | list[str], order: list[Column] | None = None) -> DataFrame:
     """Keep the first row per key under ``order``.
 
@@ -172,34 +177,50 @@ def newest_per_key(df: DataFrame, key: str | list[str], order: list[Column] | No
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def accepted_raw_deliveries(envelope: DataFrame) -> DataFrame:
-    """Every raw delivery staging would accept, before deduplication."""
-    df = accepted(parse_fields(envelope, RAW_FIELDS))
+def raw_deliveries(parsed: DataFrame) -> DataFrame:
+    """The accepted ones of parsed raw deliveries, before deduplication."""
+    df = accepted(parsed)
     return df.withColumn("video_view_count", F.coalesce(F.col("video_view_count"), F.lit(0).cast("long")))
 
 
-def accepted_clean_snapshots(envelope: DataFrame) -> DataFrame:
-    """Every clean snapshot staging would accept, before deduplication.
+def accepted_raw_deliveries(envelope: DataFrame) -> DataFrame:
+    return raw_deliveries(parse_fields(envelope, RAW_FIELDS))
+
+
+def clean_snapshots(parsed: DataFrame) -> DataFrame:
+    """The accepted ones of parsed clean snapshots, before deduplication.
     ``updated_at`` falls back to the load time when the payload has none."""
-    df = accepted(parse_fields(envelope, CLEAN_FIELDS))
+    df = accepted(parsed)
     return df.withColumns({
         "video_view_count": F.coalesce(F.col("video_view_count"), F.lit(0).cast("long")),
         "updated_at": F.coalesce(F.col("updated_at"), F.col("_airbyte_loaded_at")),
     })
 
 
-def stage_raw_posts(envelope: DataFrame, as_of) -> DataFrame:
+def accepted_clean_snapshots(envelope: DataFrame) -> DataFrame:
+    return clean_snapshots(parse_fields(envelope, CLEAN_FIELDS))
+
+
+def newest_raw_posts(parsed: DataFrame, as_of) -> DataFrame:
     """Newest accepted raw delivery per post, typed, with the run clock."""
-    staged = newest_per_key(accepted_raw_deliveries(envelope), "post_id")
+    staged = newest_per_key(raw_deliveries(parsed), "post_id")
     return staged.withColumn("loaded_at", ts_lit(as_of)).select(*STAGED_RAW_COLUMNS)
 
 
-def stage_clean_posts(envelope: DataFrame, as_of) -> DataFrame:
+def stage_raw_posts(envelope: DataFrame, as_of) -> DataFrame:
+    return newest_raw_posts(parse_fields(envelope, RAW_FIELDS), as_of)
+
+
+def newest_clean_posts(parsed: DataFrame, as_of) -> DataFrame:
     """Newest accepted clean snapshot per post, with snapshot time and shares."""
-    staged = newest_per_key(accepted_clean_snapshots(envelope), "post_id")
+    staged = newest_per_key(clean_snapshots(parsed), "post_id")
     return staged.withColumn("loaded_at", ts_lit(as_of)).select(*STAGED_CLEAN_COLUMNS)
 
 
+def stage_clean_posts(envelope: DataFrame, as_of) -> DataFrame:
+    return newest_clean_posts(parse_fields(envelope, CLEAN_FIELDS), as_of)
+
+
 def rejected_envelopes(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Raw and clean envelopes that staging drops before deduplication, with why."""
     def one(envelope: DataFrame, fields, feed: str) -> DataFrame:
@@ -222,16 +243,22 @@ UNIFIED_COLUMNS = [
 ]
 
 
-def unify_posts(raw: DataFrame, curated: DataFrame, as_of) -> DataFrame:
-    """One normalized row per post from raw (source 1) and curated (source 2)
-    deliveries: newest load wins, then curated over raw, then the greater
-    record id. Only post id and username are required."""
+def parse_for_union(raw: DataFrame, curated: DataFrame) -> DataFrame:
+    """Raw (source 1) and curated (source 2) deliveries parsed into common columns. Only
+    post id and username are required."""
     required = ("post_id", "username")
-    r = accepted(parse_fields(raw, RAW_AS_UNIFIED_FIELDS, required)).withColumn(
-        "source_system", F.lit(1).cast("long"))
-    c = accepted(parse_fields(curated, CURATED_FIELDS, required)).withColumn(
-        "source_system", F.lit(2).cast("long"))
-    both = r.unionByName(c, allowMissingColumns=True)
+    r = parse_fields(raw, RAW_AS_UNIFIED_FIELDS, required).withColumn("source_system", F.lit(1).cast("long"))
+    c = parse_fields(curated, CURATED_FIELDS, required).withColumn("source_system", F.lit(2).cast("long"))
+    return r.unionByName(c, allowMissingColumns=True)
+
+
+def newest_unified_posts(parsed: DataFrame, as_of) -> DataFrame:
+    """One normalized row per post: newest load wins, then curated over raw, then the
+    greater record id."""
     order = [F.col("_airbyte_loaded_at").desc(), F.col("source_system").desc(), F.col("_airbyte_raw_id").desc()]
-    newest = newest_per_key(both, "post_id", order)
+    newest = newest_per_key(accepted(parsed), "post_id", order)
     return newest.withColumn("loaded_at", ts_lit(as_of)).select(*UNIFIED_COLUMNS)
+
+
+def unify_posts(raw: DataFrame, curated: DataFrame, as_of) -> DataFrame:
+    return newest_unified_posts(parse_for_union(raw, curated), as_of)

@@ -3,8 +3,8 @@
 Dimensions, fact, bridges and metric history are written as stored tables
 (each whole or not at all); KPI models and reports are computed from the
 stored tables, not from the feeds again, and published as temporary views.
-After the build the declared checks and source freshness run; a failing
-error-severity check marks the run failed.
+After the build the checks run; a failing error-severity check marks the run
+failed in the table and view ``build_status``.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwise.operators import facts, kpis, quality, reports
-from postwise.operators.bridges import MENTIONS, HASHTAGS
+from postwise.operators import facts, quality
+from postwise.operators.bridges import HASHTAGS, MENTIONS
+from postwise.operators.staging import ts_lit
 from postwise.plans import incremental
 from postwise.plans.models import AS_OF, Models
 from postwise.sources.envelope import FEEDS
-from postwise.sources.tables import read_table, replace_table
+from postwise.sources.tables import read_table, replace_table, stored
 
 STORED = ["dim_posts", "dim_accounts", "dim_locations", "dim_dates", "engagement_fact",
           "metric_history", "hashtag_bridge", "mention_bridge", "dim_hashtags"]
@@ -37,28 +38,62 @@ class BuildResult:
     tables: dict[str, str]
 
 
-def kpi_checks(fact: DataFrame, perf: DataFrame, metrics: DataFrame, trends: DataFrame,
-               feeds: dict[str, DataFrame]) -> list[quality.CheckResult]:
-    """The declared check suite over sources and outputs. Declared checks of
-    one table share one aggregate pass (plus one grouped count per unique
-    column)."""
-    out: list = []
-    for name, df in feeds.items():
-        out.append(quality.DeclaredResult(name, "error", quality.declared_checks(df, quality.ENVELOPE_CHECKS)))
-    for table, df, declared in [("post_performance", perf, quality.POST_PERFORMANCE_CHECKS),
-                                ("account_metrics", metrics, quality.ACCOUNT_METRICS_CHECKS),
-                                ("daily_trends", trends, quality.DAILY_TRENDS_CHECKS)]:
-        out.append(quality.DeclaredResult(table, "error", quality.declared_checks(df, declared)))
-    out += [
-        quality.CheckResult("engagement_rate_bounds", "error", "engagement_fact",
-                            quality.engagement_rate_bounds(fact)),
-        quality.CheckResult("total_engagement_formula", "error", "engagement_fact",
-                            quality.total_engagement_formula(fact)),
-        quality.CheckResult("rank_uniqueness", "warn", "post_performance", quality.rank_uniqueness(perf)),
-        quality.CheckResult("account_sanity", "error", "account_metrics", quality.account_sanity(metrics)),
-        quality.CheckResult("date_gaps", "info", "daily_trends", quality.date_gaps(trends)),
+def orphans(m: Models, mentions: DataFrame) -> dict[str, DataFrame]:
+    """For each relationship between stored tables, the values without a partner."""
+    posts = stored(m.unified_posts.select("post_id"), "known_posts")
+    tags = stored(m.hashtag_bridge.select("post_id", "hashtag_id"), "tagged_posts")
+    links = {
+        "hashtag_post": (tags, "post_id", posts, "post_id"),
+        "hashtag_tag": (tags, "hashtag_id", m.dim_hashtags, "hashtag_id"),
+        "mention_post": (mentions, "post_id", posts, "post_id"),
+        "mention_account": (mentions, "mentioned_account_id", m.dim_accounts, "account_sk"),
+        "metric_post": (m.metric_history, "post_id", posts, "post_id"),
+    }
+    return {name: quality.orphans(name, *link) for name, link in links.items()}
+
+
+def key_collisions(m: Models) -> dict[str, DataFrame]:
+    """For each dimension with hashed names, its names and the keys that two of them share."""
+    keys = {"account": (m.dim_accounts, "account_sk", "account_username"),
+            "location": (m.dim_locations, "location_id", "location_name"),
+            "hashtag": (m.dim_hashtags, "hashtag_id", "hashtag_name")}
+    return {name: quality.key_collisions(name, *key) for name, key in keys.items()}
+
+
+def check_report(m: Models) -> DataFrame:
+    """All checks over the feeds, the stored tables and the KPI models.
+
+    Errors are rows that contradict a definition. References without a partner are
+    warnings, since accounts are mentioned that never posted and feeds cover different posts.
+    KPI rows are computed once and stored with the columns that the checks read.
+    """
+    performance = stored(m.post_performance.select(
+        *quality.POST_PERFORMANCE_CHECKS.not_null, "rank_within_account"), "checked_performance")
+    metrics, trends = stored(m.account_metrics, "checked_accounts"), stored(m.daily_trends, "checked_days")
+    declared = [(name, m.feed(name), quality.ENVELOPE_CHECKS) for name in FEEDS] + [
+        ("post_performance", performance, quality.POST_PERFORMANCE_CHECKS),
+        ("account_metrics", metrics, quality.ACCOUNT_METRICS_CHECKS),
+        ("daily_trends", trends, quality.DAILY_TRENDS_CHECKS)]
+    ages = {name: quality.freshness({name: m.feed(name)}, m.as_of) for name in FEEDS}
+    rows = [
+        *[("too_old", "error", name, age.filter("status = 'error'")) for name, age in ages.items()],
+        *[("getting_old", "warn", name, age.filter("status = 'warn'")) for name, age in ages.items()],
+        ("engagement_rate_bounds", "error", "engagement_fact", quality.engagement_rate_bounds(m.fact)),
+        ("total_engagement_formula", "error", "engagement_fact", quality.total_engagement_formula(m.fact)),
+        ("missing_keys", "warn", "engagement_fact", quality.fact_missing_keys(m.fact)),
+        ("rank_uniqueness", "warn", "post_performance", quality.rank_uniqueness(performance)),
+        ("account_sanity", "error", "account_metrics", quality.account_sanity(metrics)),
+        ("date_gaps", "info", "daily_trends", quality.date_gaps(trends)),
+        ("totals_reconcile", "error", "engagement_fact",
+         quality.totals_reconcile(m.fact, metrics, trends).filter("status = 'fail'")),
+        *[("key_collisions", "error", f"dim_{name}s", found.filter("collisions > 0"))
+          for name, found in key_collisions(m).items()],
+        *[(f"relationship_{name}", "warn", "metric_history" if name == "metric_post" else f"{name.split('_')[0]}_bridge", found)
+          for name, found in orphans(m, m.mention_bridge).items()],
     ]
-    return out
+    return quality.check_report(
+        [quality.DeclaredResult(name, "error", quality.declared_checks(df, checks)) for name, df, checks in declared]
+        + [quality.CheckResult(*row) for row in rows], m.spark)
 
 
 def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF) -> BuildResult:
@@ -69,40 +104,36 @@ def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF
     replace_table(m.dim_accounts, paths["dim_accounts"])
     replace_table(m.dim_locations, paths["dim_locations"])
     replace_table(m.dim_dates, paths["dim_dates"])
-    stored = {n: read_table(spark, paths[n]) for n in ["dim_posts", "dim_accounts", "dim_dates"]}
-    fact = facts.engagement_fact(m.staged_clean, stored["dim_posts"], stored["dim_accounts"],
-                                 stored["dim_dates"], as_of)
+    dims = {n: read_table(spark, paths[n]) for n in ["dim_posts", "dim_accounts", "dim_dates"]}
+    fact = facts.engagement_fact(m.staged_clean, dims["dim_posts"], dims["dim_accounts"],
+                                 dims["dim_dates"], as_of)
     replace_table(fact, paths["engagement_fact"])
-    # An empty target loads everything, which is the full refresh.
-    incremental.full_refresh_metric_history(m.clean, paths["metric_history"], as_of)
+    replace_table(m.metric_history.select(*facts.METRIC_COLUMNS), paths["metric_history"])
     incremental.full_refresh_bridge(m.curated, HASHTAGS, "hashtag_id", paths["hashtag_bridge"], as_of)
     incremental.full_refresh_bridge(m.curated, MENTIONS, "mentioned_account_id", paths["mention_bridge"], as_of)
     replace_table(m.dim_hashtags, paths["dim_hashtags"])
 
-    t = {n: read_table(spark, paths[n]) for n in STORED}
-    perf = kpis.post_performance(t["engagement_fact"], t["dim_posts"])
-    metrics = kpis.account_metrics(t["engagement_fact"], t["dim_posts"], as_of)
-    trends = kpis.daily_trends(t["engagement_fact"], t["dim_dates"])
+    built = Models.from_build(spark, target_root, data_dir, as_of)
     views = {
-        "post_performance": perf, "account_metrics": metrics, "daily_trends": trends,
-        "posts_kpi_report": reports.posts_report(perf, t["dim_posts"]),
-        "accounts_kpi_report": reports.accounts_report(metrics),
-        "trends_kpi_report": reports.trends_report(trends),
+        "post_performance": built.post_performance, "account_metrics": built.account_metrics,
+        "daily_trends": built.daily_trends, "posts_kpi_report": built.posts_report,
+        "accounts_kpi_report": built.accounts_report, "trends_kpi_report": built.trends_report,
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
 
-    counts = [(name, t[name].count()) for name in STORED] + \
+    counts = [(name, read_table(spark, paths[name]).count()) for name in STORED] + \
              [(name, spark.table(name).count()) for name in VIEWS]
     schema = T.StructType([T.StructField("table_name", T.StringType(), False),
                            T.StructField("row_count", T.LongType(), False)])
     row_counts = spark.createDataFrame([(n, int(c)) for n, c in counts], schema)
 
-    feeds = {name: m.feed(name) for name in FEEDS}
-    checks = quality.check_report(
-        kpi_checks(t["engagement_fact"], perf, metrics, trends,
-                   {k: v for k, v in feeds.items() if k != "feed_curated"}), spark)
-    fresh = quality.freshness(feeds, as_of)
-    rows = checks.filter((F.col("severity") == "error") & (F.col("failures") > 0)).limit(1).count()
-    fresh_error = fresh.filter(F.col("status") == "error").limit(1).count()
-    return BuildResult(row_counts, checks, fresh, failed=bool(rows or fresh_error), tables=paths)
+    checks = stored(check_report(built), "check_report")
+    failed = checks.filter("status = 'error'").limit(1).count() > 0
+    status = checks.agg(F.count_if(F.col("status") == "error").alias("failed_checks"),
+                        F.lit(failed).alias("failed"), ts_lit(as_of).alias("as_of"))
+    replace_table(status, f"{target_root.rstrip('/')}/build_status")
+    status.createOrReplaceTempView("build_status")
+    fresh = quality.freshness({name: m.feed(name) for name in FEEDS}, as_of)
+    m.release()
+    return BuildResult(row_counts, checks, fresh, failed, tables=paths)

@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from postwise.operators import bridges, dimensions, facts, kpis, reports, staging
-from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, RAW_FEED, read_feed, use_utc
+from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, RAW_FEED, read_feed, set_reading_rules
 from postwise.sources.tables import new_location, read_table, replace_table
 
 # Default run clock and the boundary between first and second incremental run.
@@ -38,12 +38,13 @@ class Models:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, as_of=AS_OF,
                  feeds: dict[str, DataFrame] | None = None, persist: bool = False,
                  materialize: bool = True, store_root: str | None = None):
-        use_utc(spark)
+        set_reading_rules(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self._feeds = dict(feeds or {})
         self._persist = persist
+        self._kept: list[DataFrame] = []
         self._materialize = materialize
         self._store_root = store_root.rstrip("/") if store_root else None
 
@@ -76,7 +77,14 @@ class Models:
         return self._feeds[name]
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        if self._persist:
+            self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Free the executor storage that ``persist`` took; the stored tables stay."""
+        while self._kept:
+            self._kept.pop().unpersist()
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         if not self._materialize:

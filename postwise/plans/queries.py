@@ -9,16 +9,18 @@ session's checkpoint directory and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwise.operators import analytics, bridges, dimensions, history, kpis, quality, reports, staging
 from postwise.plans import incremental
 from postwise.plans.build import full_build as _full_build
-from postwise.plans.build import kpi_checks
+from postwise.plans.build import check_report, key_collisions, orphans
 from postwise.plans.models import AS_OF, SPLIT_AT, Models
 from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_envelope
-from postwise.sources.tables import new_location, read_table, replace_table, storage_root
+from postwise.sources.tables import new_location, read_table, replace_table, storage_root, stored
 from postwise.streaming import jobs as streams
 
 def _first_run(df: DataFrame) -> DataFrame:
@@ -32,31 +34,30 @@ def _second_run(df: DataFrame) -> DataFrame:
 
 # --- staging -----------------------------------------------------------------
 
-def _quarantine(spark: SparkSession, envelope: DataFrame, fields, name: str) -> str:
-    """Store the envelopes staging quarantines, with the reason, for inspection."""
-    target = new_location(spark, f"{name}_quarantine")
-    held = staging.rejected(staging.parse_fields(envelope, fields)).select(
-        "_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_loaded_at", F.col("_reject").alias("reason"))
-    replace_table(held, target)
-    return target
+def _parsed(parsed: DataFrame, name: str) -> DataFrame:
+    """Parse the payloads once and store the rows. Those that are set aside are also
+    stored by themselves, with the reason, for inspection."""
+    rows = stored(parsed, f"{name}_parsed")
+    replace_table(staging.quarantined(rows), new_location(parsed.sparkSession, f"{name}_quarantine"))
+    return rows
 
 
 def stage_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged raw posts, published as the view ``stg_raw_posts``; quarantined
     envelopes are stored beside them."""
-    m = Models(spark, data_dir)
-    _quarantine(spark, m.raw, staging.RAW_FIELDS, "raw")
-    m.staged_raw.createOrReplaceTempView("stg_raw_posts")
-    return m.staged_raw
+    parsed = staging.parse_fields(Models(spark, data_dir).raw, staging.RAW_FIELDS)
+    staged = staging.newest_raw_posts(_parsed(parsed, "raw"), AS_OF)
+    staged.createOrReplaceTempView("stg_raw_posts")
+    return staged
 
 
 def stage_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged clean posts, published as the view ``stg_clean_posts``;
     quarantined envelopes are stored beside them."""
-    m = Models(spark, data_dir)
-    _quarantine(spark, m.clean, staging.CLEAN_FIELDS, "clean")
-    m.staged_clean.createOrReplaceTempView("stg_clean_posts")
-    return m.staged_clean
+    parsed = staging.parse_fields(Models(spark, data_dir).clean, staging.CLEAN_FIELDS)
+    staged = staging.newest_clean_posts(_parsed(parsed, "clean"), AS_OF)
+    staged.createOrReplaceTempView("stg_clean_posts")
+    return staged
 
 
 def rejected_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,34 +66,29 @@ def rejected_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post from both feeds, stored as a table; quarantined envelopes
+    are stored beside it."""
     m = Models(spark, data_dir)
-    target = new_location(spark, "unified_posts")
-    replace_table(m.unified_posts, target)
-    return read_table(spark, target)
+    parsed = _parsed(staging.parse_for_union(m.raw, m.curated), "unified")
+    return stored(staging.newest_unified_posts(parsed, AS_OF), "unified_posts")
 
 
 # --- dimensions and fact -------------------------------------------------------
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    target = new_location(spark, name)
-    replace_table(df, target)
-    return read_table(spark, target)
-
-
 def build_dim_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, "dim_posts", Models(spark, data_dir).dim_posts)
+    return stored(Models(spark, data_dir).dim_posts, "dim_posts")
 
 
 def build_dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, "dim_accounts", Models(spark, data_dir).dim_accounts)
+    return stored(Models(spark, data_dir).dim_accounts, "dim_accounts")
 
 
 def build_dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, "dim_locations", Models(spark, data_dir).dim_locations)
+    return stored(Models(spark, data_dir).dim_locations, "dim_locations")
 
 
 def build_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, "dim_dates", Models(spark, data_dir).dim_dates)
+    return stored(Models(spark, data_dir).dim_dates, "dim_dates")
 
 
 def build_engagement_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +98,7 @@ def build_engagement_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, "dim_hashtags", Models(spark, data_dir).dim_hashtags)
+    return stored(Models(spark, data_dir).dim_hashtags, "dim_hashtags")
 
 
 # --- KPI models and reports ---------------------------------------------------
@@ -133,14 +129,17 @@ def trends_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_posts_vs_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most engaging posts and how each compares with its account."""
-    perf = Models(spark, data_dir).post_performance
+    m = Models(spark, data_dir)
+    perf = kpis.post_performance(*reports.leading_posts(m.fact, m.dim_posts, 10))
     return perf.orderBy(*kpis.engagement_order()).limit(10).select(
         "post_id", "owner_username", "post_type", "total_engagement", "engagement_rate",
         "viral_score", "performance_tier", "rank_within_account")
 
 
 def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_posts(Models(spark, data_dir).posts_report, 10)
+    m = Models(spark, data_dir)
+    fact, posts = reports.leading_posts(m.fact, m.dim_posts, 10)
+    return reports.top_posts(reports.posts_report(kpis.post_performance(fact, posts), posts), 10)
 
 
 def account_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,34 +306,21 @@ def check_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
-    return quality.key_collisions("account", m.dim_accounts, "account_sk", "account_username") \
-        .unionByName(quality.key_collisions("location", m.dim_locations, "location_id", "location_name")) \
-        .unionByName(quality.key_collisions("hashtag", m.dim_hashtags, "hashtag_id", "hashtag_name"))
+    return reduce(DataFrame.unionByName, key_collisions(m).values())
 
 
 def check_bridge_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Models(spark, data_dir)
-    unified = m.unified_posts
-    mention_bridge = load_mention_bridge(spark, data_dir)
-    return (
-        quality.orphans("hashtag_post", m.hashtag_bridge, "post_id", unified, "post_id")
-        .unionByName(quality.orphans("hashtag_tag", m.hashtag_bridge, "hashtag_id", m.dim_hashtags, "hashtag_id"))
-        .unionByName(quality.orphans("mention_post", mention_bridge, "post_id", unified, "post_id"))
-        .unionByName(quality.orphans("mention_account", mention_bridge, "mentioned_account_id",
-                                     m.dim_accounts, "account_sk"))
-        .unionByName(quality.orphans("metric_post", m.metric_history, "post_id", unified, "post_id"))
-    )
+    found = orphans(Models(spark, data_dir), load_mention_bridge(spark, data_dir))
+    return reduce(DataFrame.unionByName, found.values())
 
 
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared check over sources and outputs with severity, failures and status."""
-    m = Models(spark, data_dir)
-    checks = kpi_checks(m.fact, m.post_performance, m.account_metrics, m.daily_trends,
-                        {RAW_FEED: m.raw, CLEAN_FEED: m.clean, CURATED_FEED: m.curated})
-    return quality.check_report(checks, spark)
+    """Every check over sources and outputs with severity, failures and status."""
+    return check_report(Models(spark, data_dir))
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of all outputs. Whether the checks failed is in the view ``build_status``."""
     target = new_location(spark, "build")
     return _full_build(spark, data_dir, target, AS_OF).row_counts
 
@@ -453,11 +439,12 @@ def stream_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "latest_posts_stream")
     src = stream_envelope(spark, data_dir, f"{RAW_FEED}.parquet")
     streams.stream_latest_posts(src, target, ckpt)
-    return streams.latest_rows(read_table(spark, target))
+    return read_table(spark, target)
 
 
 def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    target, ckpt = _stream_paths(spark, "clean_state_stream")
+    target, ckpt = _stream_paths(spark, "daily_engagement_stream")
     src = stream_envelope(spark, data_dir, f"{CLEAN_FEED}.parquet")
-    streams.stream_clean_state(src, target, ckpt)
-    return streams.daily_engagement(streams.latest_rows(read_table(spark, target)))
+    days = f"{target}_days"
+    streams.stream_daily_engagement(src, target, days, ckpt)
+    return streams.daily_engagement(read_table(spark, days))

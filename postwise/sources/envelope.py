@@ -24,14 +24,16 @@ CURATED_FEED = "feed_curated"
 FEEDS = (RAW_FEED, CLEAN_FEED, CURATED_FEED)
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Times in payloads end in a literal Z; parse and print them in UTC."""
+def set_reading_rules(spark: SparkSession) -> None:
+    """Times in payloads end in a literal Z, so they are parsed and printed in UTC. A
+    payload that repeats a key is valid JSON; the last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_envelope(spark: SparkSession, location: str) -> DataFrame:
     """Batch scan of a landing table stored as Parquet at ``location``."""
-    use_utc(spark)
+    set_reading_rules(spark)
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(location)
 
 
@@ -51,7 +53,7 @@ def stream_envelope(spark: SparkSession, directory: str, file_glob: str = "*.par
     New files are picked up as they land; ``max_files_per_trigger`` bounds a
     micro-batch so a backlog is worked off in order.
     """
-    use_utc(spark)
+    set_reading_rules(spark)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

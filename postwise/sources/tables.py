@@ -82,6 +82,11 @@ def _visible_segments(spark: SparkSession, table: str) -> list[str]:
     return [m.split(".", 2)[2] for m in markers[start:]]
 
 
+def segment_count(spark: SparkSession, table: str) -> int:
+    """How many committed segments readers of ``table`` have to open."""
+    return len(_visible_segments(spark, table))
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return bool(_markers(spark, table))
 
@@ -125,6 +130,14 @@ def replace_table(df: DataFrame, table: str) -> None:
     _write_segment(df, table, "base", None)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table of its own and read back, for rows that several
+    later steps read."""
+    target = new_location(df.sparkSession, name)
+    replace_table(df, target)
+    return read_table(df.sparkSession, target, schema=df.schema)
+
+
 def append_rows(df: DataFrame, table: str, segment: str | None = None,
                 refuse_drift: bool = True) -> None:
     """Append ``df`` as one segment, unless ``segment`` names one that is already
@@ -142,5 +155,5 @@ def append_rows(df: DataFrame, table: str, segment: str | None = None,
 
 __all__ = [
     "SchemaDrift", "storage_root", "new_location", "read_table", "table_exists", "is_committed",
-    "replace_table", "append_rows", "stored_schema",
+    "replace_table", "append_rows", "stored", "stored_schema", "segment_count",
 ]

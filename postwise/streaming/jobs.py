@@ -6,11 +6,10 @@
   nothing, and a stream started anew on the same table has names of its own,
   so stored rows are never replaced. The stored table is the only state
   besides the stream's progress checkpoint.
-* Newest-per-post tables keep the newest delivery of every post in Spark's
-  state store through a streaming aggregation, so late, older deliveries
-  never replace a newer one whatever the arrival order. Each batch appends
-  the posts it changed; readers take the newest row per post. For very large
-  state, configure the RocksDB state store provider on the session.
+* Newest-per-post tables get each batch's newest delivery of every post in it;
+  readers take the newest row per post, so late, older deliveries never replace
+  a newer one whatever the arrival order. Outdated rows are cleared away when
+  the table has gathered many segments.
 
 Every job uses ``trigger(availableNow=True)`` by default: it works off what
 has landed, then stops; run it again (or use a processing-time trigger) to
@@ -26,9 +25,14 @@ from pyspark.sql import functions as F
 from postwise.operators.bridges import new_pairs, pairs
 from postwise.operators.facts import METRIC_COLUMNS, high_water_mark, mark_time, metric_rows
 from postwise.operators.staging import (
-    STAGED_CLEAN_COLUMNS, STAGED_RAW_COLUMNS, accepted_clean_snapshots, accepted_raw_deliveries,
-    newest_first, newest_per_key)
-from postwise.sources.tables import append_rows, is_committed, read_table
+    CLEAN_FIELDS, ENVELOPE_COLUMNS, RAW_FIELDS, STAGED_RAW_COLUMNS, accepted_clean_snapshots, clean_snapshots,
+    newest_first, newest_per_key, parse_fields, quarantined, raw_deliveries)
+from postwise.sources.tables import append_rows, is_committed, read_table, replace_table, segment_count
+
+# Segments that a newest-per-post table may gather before outdated rows are cleared away.
+COMPACT_AFTER = 32
+# What daily totals need of a snapshot.
+SNAPSHOT_COLUMNS = [*ENVELOPE_COLUMNS, "post_id", "created_at", "likes_count", "comments_count"]
 
 
 def _segment(batch: DataFrame, batch_id: int) -> str:
@@ -38,10 +42,9 @@ def _segment(batch: DataFrame, batch_id: int) -> str:
     return f"stream-{query}-{batch_id:012d}"
 
 
-def _start(stream: DataFrame, step, checkpoint: str, trigger: dict | None, output_mode: str = "append"):
+def _start(stream: DataFrame, step, checkpoint: str, trigger: dict | None):
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint) \
-        .outputMode(output_mode)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
+        .trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
@@ -93,52 +96,91 @@ def stream_bridge(stream: DataFrame, field: str, key_name: str, target: str, che
     return q
 
 
-def _newest_state(accepted: DataFrame, columns: list[str]) -> DataFrame:
-    order = F.struct("_airbyte_loaded_at", "_airbyte_extracted_at", "_airbyte_raw_id")
-    row = F.max_by(F.struct(*columns), order)
-    return accepted.groupBy("post_id").agg(row.alias("_row")).select("_row.*")
-
-
-def _state_sink(target: str):
+def _step(target: str, fields, deliveries, keep):
+    """A step that parses a batch once, sets aside what cannot be used in
+    ``<target>_quarantine`` and hands each post's newest accepted delivery to ``keep``."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        append_rows(batch.withColumn("loaded_at", F.current_timestamp()), target,
-                    segment=_segment(batch, batch_id))
+        segment = _segment(batch, batch_id)
+        parsed = parse_fields(batch, fields).persist()
+        append_rows(quarantined(parsed), f"{target}_quarantine", segment=segment)
+        keep(newest_per_key(deliveries(parsed), "post_id"), segment)
+        parsed.unpersist()
     return step
 
 
+def _compact(spark, table: str, merge, most: int) -> None:
+    """Replace a table of more than ``most`` segments by its merged rows."""
+    if segment_count(spark, table) > most:
+        replace_table(merge(read_table(spark, table)), table)
+
+
 def stream_latest_posts(stream: DataFrame, target: str, checkpoint: str,
                         trigger: dict | None = None, wait: bool = True):
-    """Keep each raw post's newest valid delivery from a stream of raw envelopes."""
-    cols = [c for c in STAGED_RAW_COLUMNS if c != "loaded_at"]
-    state = _newest_state(accepted_raw_deliveries(stream), cols)
-    q = _start(state, _state_sink(target), checkpoint, trigger, output_mode="update")
+    """Keep each raw post's newest valid delivery from a stream of raw envelopes.
+
+    While the stream runs, :func:`latest_rows` of the table are the current posts. When a
+    run that is waited for ends, the table itself has one row per post.
+    """
+    def keep(newest: DataFrame, segment: str) -> None:
+        rows = newest.withColumn("loaded_at", F.current_timestamp()).select(*STAGED_RAW_COLUMNS)
+        append_rows(rows, target, segment=segment)
+        _compact(newest.sparkSession, target, latest_rows, COMPACT_AFTER)
+
+    q = _start(stream, _step(target, RAW_FIELDS, raw_deliveries, keep), checkpoint, trigger)
     if wait:
         q.awaitTermination()
+        _compact(stream.sparkSession, target, latest_rows, 1)
     return q
 
 
-def stream_clean_state(stream: DataFrame, target: str, checkpoint: str,
-                       trigger: dict | None = None, wait: bool = True):
-    """Keep each post's newest accepted clean snapshot from a stream of clean envelopes."""
-    cols = [c for c in STAGED_CLEAN_COLUMNS if c != "loaded_at"]
-    state = _newest_state(accepted_clean_snapshots(stream), cols)
-    q = _start(state, _state_sink(target), checkpoint, trigger, output_mode="update")
+def stream_daily_engagement(stream: DataFrame, target: str, days: str, checkpoint: str,
+                            trigger: dict | None = None, wait: bool = True):
+    """Keep daily engagement totals current from a stream of clean envelopes.
+
+    ``target`` holds each post's newest accepted snapshot. ``days`` holds changes of the
+    daily totals: for every post in a batch, what its newest snapshot adds less what the
+    one stored before had added. :func:`daily_engagement` sums them up. The changes are
+    committed before the snapshots, so a replayed batch finds the same snapshots as before.
+    """
+    def keep(newest: DataFrame, segment: str) -> None:
+        spark, newest = newest.sparkSession, newest.select(*SNAPSHOT_COLUMNS)
+        known = read_table(spark, target)
+        before = newest.limit(0) if known is None else latest_rows(known.join(newest, "post_id", "left_semi")).select(*SNAPSHOT_COLUMNS)
+        changes = _day_changes(latest_rows(newest.unionByName(before)), 1).unionByName(_day_changes(before, -1))
+        append_rows(_sum_days(changes), days, segment=segment)
+        append_rows(newest, target, segment=segment)
+        _compact(spark, target, latest_rows, COMPACT_AFTER)
+        _compact(spark, days, _sum_days, COMPACT_AFTER)
+
+    q = _start(stream, _step(target, CLEAN_FIELDS, clean_snapshots, keep), checkpoint, trigger)
     if wait:
         q.awaitTermination()
     return q
 
 
 def latest_rows(table: DataFrame) -> DataFrame:
-    """The newest row per post from an appended state table."""
+    """The newest row per post from an appended table."""
     return newest_per_key(table, "post_id")
 
 
-def daily_engagement(latest: DataFrame) -> DataFrame:
-    """Daily totals over each post's newest state: posts, likes, comments and
-    engagement (likes plus comments, NULL if either is NULL)."""
-    e = F.col("likes_count") + F.col("comments_count")
-    return latest.groupBy(F.to_date("created_at").alias("date")).agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.sum("likes_count").alias("total_likes"),
-        F.sum("comments_count").alias("total_comments"),
-        F.sum(e).alias("total_engagement"))
+def _day_changes(posts: DataFrame, sign: int) -> DataFrame:
+    """What each post adds to its day (``sign`` 1) or takes from it (-1): itself, its counts,
+    and how many of these are known."""
+    counts = {"likes": F.col("likes_count"), "comments": F.col("comments_count"),
+              "engagement": F.col("likes_count") + F.col("comments_count")}
+    return posts.select(
+        F.to_date("created_at").alias("date"), F.lit(sign).cast("long").alias("posts"),
+        *[(F.coalesce(n, F.lit(0)) * sign).cast("long").alias(f"total_{name}") for name, n in counts.items()],
+        *[F.when(n.isNotNull(), sign).otherwise(0).cast("long").alias(f"known_{name}") for name, n in counts.items()])
+
+
+def _sum_days(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("date").agg(*[F.sum(c).alias(c) for c in changes.columns if c != "date"])
+
+
+def daily_engagement(days: DataFrame) -> DataFrame:
+    """Daily totals over each post's newest state: posts, likes, comments and engagement
+    (likes plus comments, NULL if either is NULL). A total without a known count is NULL."""
+    return _sum_days(days).filter("posts > 0").select("date", "posts", *[
+        F.when(F.col(f"known_{name}") > 0, F.col(f"total_{name}")).alias(f"total_{name}")
+        for name in ("likes", "comments", "engagement")])

@@ -7,9 +7,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import envelope
-from postwise.operators import quality
+from postwise.operators import kpis, quality, reports
+from postwise.plans.build import check_report
 from postwise.plans.models import Models
 from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, RAW_FEED
 
@@ -148,3 +150,37 @@ def test_checks_flag_known_violations(models):
     assert [(g["date"], g["days_gap"]) for g in gaps] == [(dt.date(2024, 1, 6), 6)]
     fresh = {r["source"]: r for r in quality.freshness({"raw": models.raw}, AS_OF).collect()}
     assert fresh["raw"]["age_hours"] == 12.0 and fresh["raw"]["status"] == "pass"
+
+
+@pytest.mark.parametrize("k", [1, 3, 6])
+def test_leading_posts_rank_as_among_all(models, k):
+    """Posts 4 and 5 tie, and post 6 gets no total here."""
+    fact = models.fact.withColumn("total_engagement", F.expr("CASE WHEN post_id <> 6 THEN total_engagement END"))
+    full = reports.posts_report(kpis.post_performance(fact, models.dim_posts), models.dim_posts)
+    top, posts = reports.leading_posts(fact, models.dim_posts, k)
+    some = reports.posts_report(kpis.post_performance(top, posts), posts)
+    ranked = lambda df: [tuple(r) for r in df.orderBy(*kpis.engagement_order()).limit(k).select(
+        "post_id", "rank_within_account", "overall_engagement_rank", "post_type").collect()]
+    assert ranked(some) == ranked(full) and len(ranked(some)) == k
+
+
+def test_check_report_finds_planted_violations(spark, models):
+    broken = Models(spark, as_of=AS_OF, feeds={RAW_FEED: models.raw, CLEAN_FEED: models.clean.unionByName(models.clean.limit(1)),
+                                               CURATED_FEED: models.curated})
+    first = F.col("post_id") == 1
+    broken.fact = models.fact.withColumns({
+        "total_engagement": F.when(first, 7).otherwise(F.col("total_engagement")).cast("long"),
+        "engagement_rate": F.when(first, 1.5).otherwise(F.col("engagement_rate")),
+        "post_sk": F.when(~first, F.col("post_sk"))})
+    broken.mention_bridge = spark.createDataFrame([(99, 7)], "post_id long, mentioned_account_id long")
+    found = {(r["table_name"], r["check_name"]): (r["failures"], r["status"]) for r in check_report(broken).collect()}
+    assert found["feed_clean", "unique__airbyte_raw_id"] == (1, "error")
+    assert found["feed_curated", "too_old"] == (1, "error")
+    assert found["post_performance", "not_null_viral_score"] == (1, "error")
+    assert found["engagement_fact", "total_engagement_formula"] == (1, "error")
+    assert found["engagement_fact", "engagement_rate_bounds"] == (1, "error")
+    assert found["engagement_fact", "missing_keys"] == (1, "warn")
+    assert found["mention_bridge", "relationship_mention_post"] == (1, "warn")
+    assert found["mention_bridge", "relationship_mention_account"] == (1, "warn")
+    assert found["daily_trends", "date_gaps"] == (1, "info")
+    assert found["feed_raw", "too_old"] == (0, "pass") and found["dim_accounts", "key_collisions"] == (0, "pass")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import envelope
 from postwise.operators import staging
+from postwise.sources.envelope import set_reading_rules
 
 AS_OF = "2025-09-08 00:00:00"
 
@@ -76,3 +77,18 @@ def test_unified_posts_prefer_newest_then_curated(spark):
     assert got[1]["username"] == "b" and got[1]["source_system"] == 2
     assert got[1]["view_count"] is None
     assert got[2]["username"] == "z"
+
+
+def test_repeated_key_is_valid_and_its_last_value_counts(spark):
+    set_reading_rules(spark)
+    payload = '{"id": 1, "shortCode": "old", "shortCode": "new", "ownerUsername": "u"}'
+    staged = staging.stage_raw_posts(envelope(spark, [("a", "2025-03-02 00:00:00", payload)]), AS_OF).collect()
+    assert [r["short_code"] for r in staged] == ["new"]
+
+
+def test_unified_posts_set_aside_what_cannot_be_used(spark):
+    raw = envelope(spark, [("r1", "2025-03-02 00:00:00", base(likesCount="many")), ("r2", "2025-03-02 00:00:00", base(id=2))])
+    curated = envelope(spark, [("c1", "2025-03-02 00:00:00", "{bad"), ("c2", "2025-03-02 00:00:00", {"post_id": 3})])
+    held = staging.quarantined(staging.parse_for_union(raw, curated)).collect()
+    assert {r["_airbyte_raw_id"]: r["reason"] for r in held} == {
+        "r1": "bad_value", "c1": "unparseable", "c2": "missing_required"}

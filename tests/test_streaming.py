@@ -76,7 +76,10 @@ def test_stream_latest_posts_ignores_late_older_deliveries(spark):
         land(f, landing, f"f{i}")
     src = stream_envelope(spark, landing, "*.parquet", max_files_per_trigger=1)
     jobs.stream_latest_posts(src, target, ckpt)
-    got = {r["post_id"]: r["likes_count"] for r in jobs.latest_rows(read_table(spark, target)).collect()}
+    rows = read_table(spark, target).collect()
+    got = {r["post_id"]: r["likes_count"] for r in rows}
+    assert len(rows) == 2
+    assert [(r["_airbyte_raw_id"], r["reason"]) for r in read_table(spark, f"{target}_quarantine").collect()] == [("e", "unparseable")]
     everything = files[0].unionByName(files[1]).unionByName(files[2])
     want = {r["post_id"]: r["likes_count"] for r in staging.stage_raw_posts(everything, "2025-09-08 00:00:00").collect()}
     assert got == want == {1: 5, 2: 9}
@@ -140,3 +143,25 @@ def test_days_in_one_batch_give_the_same_history_as_days_apart(spark):
     expected = [(1, "2025-03-01 05:00:00"), (2, "2025-03-01 01:00:00"), (2, "2025-03-02 03:00:00"), (3, "2025-03-03 00:00:00")]
     assert stored_metrics(spark, apart, new_location(spark, "apart")) == expected
     assert stored_metrics(spark, together, new_location(spark, "together")) == expected
+
+
+def test_daily_totals_follow_updates_and_ignore_late_older_ones(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_AFTER", 2)
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    target, days, ckpt = (new_location(spark, f"test_daily_{x}") for x in ("posts", "days", "checkpoint"))
+
+    def snap(pid, likes, loaded, rid, posted="2025-03-01T00:00:00Z"):
+        return (rid, loaded, {"post_id": pid, "shortcode": "c", "owner_username": "u", "likes_count": likes,
+                              "comments_count": 1, "posted_at": posted})
+
+    def run(*rows):
+        land(envelope(spark, list(rows)), landing, rows[0][0])
+        jobs.stream_daily_engagement(stream_envelope(spark, landing, "*.parquet"), target, days, ckpt)
+        return {str(r["date"]): tuple(r)[1:] for r in jobs.daily_engagement(read_table(spark, days)).collect()}
+
+    assert run(snap(1, 5, "2025-03-05 00:00:00", "a"), snap(2, 7, "2025-03-05 00:00:00", "b")) == {"2025-03-01": (2, 12, 2, 14)}
+    assert run(snap(1, 9, "2025-03-06 00:00:00", "c"), snap(2, 1, "2025-03-04 00:00:00", "d")) == {"2025-03-01": (2, 16, 2, 18)}
+    # Post 2 turns out to be from another day, with unknown likes.
+    moved = run(snap(2, None, "2025-03-07 00:00:00", "e", "2025-03-02T00:00:00Z"))
+    assert moved == {"2025-03-01": (1, 9, 1, 10), "2025-03-02": (1, None, 1, None)}
+    assert run(snap(3, 1, "2025-03-08 00:00:00", "f", "2025-03-02T00:00:00Z"))["2025-03-02"] == (2, 1, 2, 2)
