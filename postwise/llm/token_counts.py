@@ -65,8 +65,10 @@ def count_tokens(blocks: DataFrame, end_id: int, dtype: str = "<u2") -> DataFram
         F.coalesce(F.max(F.col("first") + F.col("last") + 1).over(in_file), F.lit(0)).alias("open_to"),
         F.lead("block").over(in_file).isNull().alias("is_last"))
 
-    ended = found.select("file", "block", "ends", F.posexplode("ends").alias("i", "end"))
-    start = F.coalesce(F.col("first") + F.get("ends", F.col("i") - 1) + 1, F.col("open_from"))
+    # Each end travels with the one before it, not with all those of its block.
+    spans = F.transform("ends", lambda end, i: F.struct(F.get("ends", i - 1).alias("after"), end.alias("end")))
+    ended = found.select("file", "block", F.posexplode(spans).alias("i", "span")).select("file", "block", "i", "span.*")
+    start = F.coalesce(F.col("first") + F.col("after") + 1, F.col("open_from"))
     closed = ended.join(blocks_before, ["file", "block"]).select(
         "file", (F.col("docs_before") + F.col("i")).alias("doc_index"), start.alias("start"),
         (F.col("first") + F.col("end") - start).alias("n_tokens"))
