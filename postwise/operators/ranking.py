@@ -5,8 +5,8 @@ account to one task; an account holding a third of all posts then becomes a
 straggler the size of a third of the data. :func:`position_within` gives the
 same numbers by range-partitioning on (group, order), which splits a hot group
 across many tasks, numbering rows within each (task, group) piece and adding
-the sizes of the group's pieces in earlier tasks. The numbered rows are
-checkpointed so piece sizes and rows come from one copy of the partitioning.
+the sizes of the group's pieces in earlier tasks. Only the first and last group
+of a task can have such pieces, so what tasks tell each other is two rows each.
 
 A global ``RANK`` over all rows would need a single-partition window.
 :func:`rank_by_value` counts rows per distinct value instead and takes a
@@ -24,33 +24,63 @@ from postwise.sources.tables import storage_root
 
 
 def position_within(df: DataFrame, group: list[str], order: list[Column], name: str,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, neighbours: list[str] | None = None) -> DataFrame:
     """Add ``name``: the 1-based row number of each row within ``group`` under
     ``order``, which must be a total order inside each group (end it with a
-    unique column). Equivalent to ``row_number()`` over ``partitionBy(group)``."""
+    unique column). Equivalent to ``row_number()`` over ``partitionBy(group)``.
+
+    With ``neighbours`` also add ``previous`` and ``following``: structs of these
+    columns from the rows before and after in the group, NULL at its ends."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part, local, off, size = "_pw_part", "_pw_local", "_pw_offset", "_pw_size"
+    part, local, carried = "_pw_part", "_pw_local", F.struct(*(neighbours or [F.lit(1).alias("one")]))
     ranged = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order) \
         .withColumn(part, F.spark_partition_id())
-    numbered = ranged.withColumn(
-        local, F.row_number().over(Window.partitionBy(part, *group).orderBy(*order)))
-    # The piece sizes and the rows must see the same partition ids, so the
+    piece = Window.partitionBy(part, *group).orderBy(*order)
+    numbered = ranged.withColumn(local, F.row_number().over(piece))
+    if neighbours:
+        numbered = numbered.withColumns({"_pw_previous": F.lag(carried).over(piece),
+                                         "_pw_following": F.lead(carried).over(piece)})
+    # The edges of tasks and the rows must see the same partition ids, so the
     # numbered rows are checkpointed once (to the session's checkpoint folder)
     # and both are derived from that stored copy.
     storage_root(spark)
     numbered = numbered.checkpoint(eager=True)
-    pieces = numbered.groupBy(part, *group).agg(F.count(F.lit(1)).alias(size))
-    before = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(
-        F.col(part).alias("_o_part"), *[F.col(g).alias(f"_o_{g}") for g in group],
-        F.coalesce(F.sum(size).over(before), F.lit(0)).alias(off))
-    cond = numbered[part] == offsets["_o_part"]
+    edges = _task_edges(numbered.select(part, *group, local, carried.alias("_pw_carried")), part, group, local)
+    at_edge = F.broadcast(edges)  # two rows per task at most
+    same_piece = numbered[part] == at_edge["_e_part"]
     for g in group:
-        cond = cond & numbered[g].eqNullSafe(offsets[f"_o_{g}"])
-    joined = numbered.join(offsets, cond, "inner")
-    return joined.withColumn(name, (F.col(off) + F.col(local)).cast("long")) \
-        .drop(part, local, off, "_o_part", *[f"_o_{g}" for g in group])
+        same_piece &= numbered[g].eqNullSafe(at_edge[f"_e_{g}"])
+    added = [(F.coalesce("_e_before", F.lit(0)) + F.col(local)).cast("long").alias(name)]
+    if neighbours:
+        added += [F.coalesce("_pw_previous", "_e_previous").alias("previous"),
+                  F.coalesce("_pw_following", "_e_following").alias("following")]
+    return numbered.join(at_edge, same_piece, "left").select(*[numbered[c] for c in df.columns if c != name], *added)
+
+
+def _task_edges(rows: DataFrame, part: str, group: list[str], local: str) -> DataFrame:
+    """What the first and the last group of each task need to know of other tasks.
+
+    Only these can go on in another task. For each of them: the number of the
+    group's rows in earlier tasks, its last row there and its first row in a
+    later task."""
+    row = F.struct(*group, local, "_pw_carried")
+    ends = rows.groupBy(part).agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    edge = F.explode(F.array(F.struct(F.lit(0).alias("is_last"), F.col("first").alias("row")),
+                             F.struct(F.lit(1).alias("is_last"), F.col("last").alias("row"))))
+    flat = ends.select(part, edge.alias("e")).select(
+        part, "e.is_last", *[F.col("e.row")[g].alias(g) for g in group],
+        F.col("e.row")[local].alias(local), F.col("e.row")["_pw_carried"].alias("carried"))
+    along = Window.partitionBy(*group).orderBy(part, "is_last")
+    first, last = F.col("is_last") == 0, F.col("is_last") == 1
+    known = flat.select(
+        part, *group,
+        F.when(first, F.sum(F.when(last, F.col(local))).over(along)).alias("before"),
+        F.when(first, F.lag("carried").over(along)).alias("previous"),
+        F.when(last, F.lead("carried").over(along)).alias("following"))
+    return known.groupBy(F.col(part).alias("_e_part"), *[F.col(g).alias(f"_e_{g}") for g in group]).agg(
+        F.max("before").alias("_e_before"), F.max("previous").alias("_e_previous"),
+        F.max("following").alias("_e_following"))
 
 
 def running_total(df: DataFrame, order: list[Column], amount: str, name: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,18 @@ def test_position_within_equals_row_number(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 60])
+def test_neighbours_equal_lag_and_lead(spark, partitions):
+    df = data(spark)
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    w = Window.partitionBy("grp").orderBy(*order)
+    columns = ["id", "grp", "pos", "previous.id", "previous.v", "following.id", "following.v"]
+    got = position_within(df, ["grp"], order, "pos", partitions, neighbours=["id", "v"]).select(*columns)
+    want = df.select("id", "grp", F.row_number().over(w), *[f(c).over(w) for f in (F.lag, F.lead) for c in ("id", "v")])
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+    assert got.count() == df.count()
+
+
 def test_rank_by_value_equals_rank(spark):
     df = data(spark)
     got = rank_by_value(df, "v", "r").select("id", "r")
