@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postwise.functions.numeric import exact_rate_mean, round_ratio
 from postwise.operators.bridges import MENTIONS, element_rows
+from postwise.operators.components import connected_components
 from postwise.sources.tables import stored
 
 
@@ -265,37 +266,12 @@ def account_segments(metrics: DataFrame, relative_error: float = 0.001) -> DataF
 
 def mention_components(curated: DataFrame, unified: DataFrame) -> DataFrame:
     """Connected components of the undirected mention graph, labelled by the
-    least name in each component.
-
-    Labels propagate along edges: each round every node takes the least label
-    among itself and its neighbours, as a grouped min (combined map-side, so a
-    hub mentioned by many accounts is not one hot task), then adopts its
-    label's own label (pointer jumping, which shortens long chains). Labels
-    only decrease, so rounds repeat until none changes. Each round's labels are
-    written as a table under the session's checkpoint folder so lineage stays
-    short; only one count per round reaches the driver.
-    """
-    m = mentions(curated, unified).filter(F.col("username").isNotNull())
-    edges = m.filter(F.col("username") != F.col("mentioned_name")) \
-        .select(F.col("username").alias("a"), F.col("mentioned_name").alias("b"))
-    both = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
-                   "mention_edges")
-    nodes = m.select(F.col("username").alias("node")).unionByName(
-        m.select(F.col("mentioned_name").alias("node"))).distinct()
-    labels = stored(nodes.select("node", F.col("node").alias("label")), "mention_labels")
-    while True:
-        offers = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        candidate = stored(labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")),
-                            "mention_candidates")
-        parent = candidate.select(F.col("node").alias("_p_node"), F.col("label").alias("_p_label"))
-        jump = candidate.join(parent, candidate["label"] == parent["_p_node"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_p_label"), F.col("label"))).alias("label"))
-        new = stored(jump, "mention_labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    least name in each component. An account that only mentions itself is alone."""
+    m = stored(mentions(curated, unified).filter(F.col("username").isNotNull())
+               .select(F.col("username").alias("a"), F.col("mentioned_name").alias("b")).distinct(), "mention_edges")
+    nodes = m.select(F.col("a").alias("node")).unionByName(m.select(F.col("b").alias("node"))).distinct()
+    labels = stored(nodes.join(connected_components(m), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label")), "mention_labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("account_name"), F.col("label").alias("component"), "component_size")
