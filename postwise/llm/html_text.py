@@ -17,7 +17,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,6 @@ DROPPED_NAMES = re.compile(
 #: Names of a page's head, which inside an article hold its title.
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
-ARTICLE_TAG = re.compile(r"<(?:article|main)[\s>]", re.I)
 #: Whole names that make an article element something else.
 OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:ad|advert|comment|promo|related|reply|sponsored)(?:$|\s)", re.I)
 #: Elements that may stand in the head of a page; any other ends it.
@@ -50,13 +50,21 @@ HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "titl
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 SPACE = re.compile(r"\s+")
+#: What is kept of a parsed page. ``above`` and ``branch`` are places in ``branches``, or -1.
+BRANCHES = pa.list_(pa.struct([("place", pa.int64()), ("above", pa.int32()), ("shape", pa.int64()), ("words", pa.int64())]))
+BLOCKS = pa.list_(pa.struct([("branch", pa.int32()), ("in_article", pa.bool_()), ("text", pa.string())]))
+PARSED = ("branches array<struct<place: long, above: int, shape: long, words: long>>, "
+          "blocks array<struct<branch: int, in_article: boolean, text: string>>")
+#: Pages that are handed on together.
+LOT = 256
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class Element:
     tag: str
-    #: Tags and names from the root down, the same for all elements that share a place in a template.
-    path: str
+    #: Hash of tags and names from the root down, the same for all elements that share a place in a template.
+    place: int
+    above: Element | None
     dropped: bool
     in_article: bool
     children: list[str] = field(default_factory=list)
@@ -70,7 +78,7 @@ class Page(HTMLParser):
         self.elements: list[Element] = []
         #: Text of each block outside dropped elements, with the element that it lies in.
         self.blocks: list[tuple[Element, str]] = []
-        self.open = [Element("", "", False, False)]
+        self.open = [Element("", 0, None, False, False)]
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -89,12 +97,12 @@ class Page(HTMLParser):
         above = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag in INLINE and not names:
-            self.open.append(Element(tag, above.path, above.dropped, above.in_article, above.children))
+            self.open.append(Element(tag, above.place, above.above, above.dropped, above.in_article, above.children))
             return
         name = ".".join([tag, *sorted(names.split())])
         above.children.append(name)
-        element = Element(tag, f"{above.path}/{name}", above.dropped or self.is_dropped(tag, names, above.in_article),
-                          above.in_article or tag in ARTICLE)
+        element = Element(tag, digest(name.encode("utf-8", "replace"), above.place), above,
+                          above.dropped or self.is_dropped(tag, names, above.in_article), above.in_article or tag in ARTICLE)
         self.open.append(element)
         self.elements.append(element)
 
@@ -137,60 +145,89 @@ class Page(HTMLParser):
         if text:
             self.blocks.append((self.open[-1], text))
 
-    def main_text(self, unimportant: set[str] = frozenset()) -> str:
-        """The article, or without one all blocks outside unimportant branches."""
-        article = [text for element, text in self.blocks if element.in_article]
-        return " ".join(article or [text for element, text in self.blocks if not within(element.path, unimportant)])
-
-
-def within(path: str, branches: set[str]) -> bool:
-    return any(path == b or path.startswith(b + "/") for b in branches)
-
-
-def style_nodes(html: str) -> list[tuple[str, int, int]]:
-    """For each place in the template outside dropped elements and the article: its path, a
-    hash of the elements directly inside it and a hash of the text in its whole branch.
-    Pages with an article element have none, since they do without a style tree."""
-    if ARTICLE_TAG.search(html):
-        return []
-    page = Page(html)
-    nodes: dict[str, tuple[list, list]] = {}
-    for e in page.elements:
-        if not e.dropped and e.tag not in ("html", "body"):
-            nodes.setdefault(e.path, ([], []))[0].extend(e.children)
-    for e, text in page.blocks:
-        steps = e.path.split("/")
-        for i in range(2, len(steps) + 1):
-            if (node := nodes.get("/".join(steps[:i]))) is not None:
-                node[1].append(text)
-    digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts)) >> 1
-    return [(path, digest(shape), digest(words)) for path, (shape, words) in nodes.items()]
-
-
-def branch_importance(pages: DataFrame, content_weight: float = 0.8) -> DataFrame:
-    """``host``, ``path``, ``pages`` that have the branch, and its ``importance`` from 0 to 1.
-
-    ``pages`` has ``host`` and ``html``. Pages with an article element need no style tree
-    and add nothing. Entropies come from counts that are summed before each shuffle, so a
-    host with a third of all pages is no burden for one task.
-    """
-    def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def main_text(self) -> str:
+        """The text of the page by itself, without knowledge of its site."""
+        return main_text([], self.kept_blocks({}))
+
+    def kept_blocks(self, index: dict[int, int]) -> list[dict]:
+        return [{"branch": index.get(e.place, -1), "in_article": e.in_article, "text": text} for e, text in self.blocks]
+
+    def parsed(self) -> tuple[list[dict], list[dict]]:
+        """The branches that hold text, each after the one above it, and the text blocks.
+
+        A branch is all elements that share a place. ``shape`` is a hash of the elements
+        directly inside it and ``words`` one of its place and all its text.
+        """
+        words: dict[int, list[int]] = {}
+        for e, text in self.blocks:
+            hashed = digest(text.encode("utf-8", "replace"))
+            while e is not None:
+                words.setdefault(e.place, []).append(hashed)
+                e = e.above
+        shapes: dict[int, list[str]] = {}
+        above: dict[int, int] = {}
+        for e in self.elements:
+            if e.place in words and e.tag not in ("html", "body"):
+                shapes.setdefault(e.place, []).extend(e.children)
+                above[e.place] = e.above.place
+        index = {place: i for i, place in enumerate(shapes)}
+        return [{"place": place, "above": index.get(above[place], -1),
+                 "shape": digest("\n".join(shape).encode("utf-8", "replace")),
+                 "words": digest(np.array(words[place], np.int64).tobytes(), place)}
+                for place, shape in shapes.items()], self.kept_blocks(index)
+
+
+def digest(data: bytes, seed: int = 0) -> int:
+    return xxhash.xxh64_intdigest(data, seed) >> 1
+
+
+def main_text(branches: list[dict], blocks: list[dict], template: frozenset[int] | set[int] = frozenset()) -> str:
+    """The article, or without one all blocks, outside branches whose ``words`` are in ``template``."""
+    gone: list[bool] = []
+    for b in branches:
+        gone.append(b["words"] in template or b["above"] >= 0 and gone[b["above"]])
+    left = [b for b in blocks if b["branch"] < 0 or not gone[b["branch"]]] if template else blocks
+    return " ".join([b["text"] for b in left if b["in_article"]] or [b["text"] for b in left])
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``host`` of each page with its ``branches`` and ``blocks``, see :meth:`Page.parsed`."""
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(host, *node) for host, html in zip(batch["host"], batch["html"]) for node in style_nodes(html)]
-            yield pd.DataFrame(rows, columns=["host", "path", "shape", "words"])
+            for lot in (batch.slice(at, LOT) for at in range(0, batch.num_rows, LOT)):
+                found = [Page(html.as_py()).parsed() for html in lot["html"]]
+                yield pa.RecordBatch.from_arrays(
+                    [lot["page_id"], lot["url"], lot["host"], pa.array([b for b, _ in found], BRANCHES),
+                     pa.array([b for _, b in found], BLOCKS)], ["page_id", "url", "host", "branches", "blocks"])
+
+    kind = pages.schema["page_id"].dataType.simpleString()
+    return pages.select("page_id", "url", "host", "html").mapInArrow(
+        parsed, f"page_id {kind}, url string, host string, {PARSED}")
+
+
+def template_words(parsed: DataFrame, least_importance: float, least_pages: int, content_weight: float = 0.8) -> DataFrame:
+    """``host`` and ``template``, the ``words`` of its branches of low importance.
+
+    Pages with article text need no style tree and add nothing to it.
+    Entropies come from counts that are summed before each shuffle, so a host with a third
+    of all pages is no burden for one task.
+    """
+    found = parsed.filter(~F.exists("blocks", lambda b: b["in_article"])).select("host", F.explode("branches").alias("branch")).select(
+        "host", "branch.*")
 
-    found = store(pages.select("host", "html").mapInPandas(nodes, "host string, path string, shape long, words long"),
-                  "style-nodes")
+    def counts(feature: str) -> DataFrame:
+        return found.groupBy("host", "place", feature).agg(F.count("*").alias("n"))
 
     def entropy(feature: str) -> DataFrame:
         n = F.sum("n")
         spread = F.log(n) - F.sum(F.col("n") * F.log("n")) / n
-        return (found.groupBy("host", "path", feature).agg(F.count("*").alias("n")).groupBy("host", "path")
-                .agg(n.alias("pages"), F.when(n > 1, spread / F.log(n)).otherwise(1.0).alias(f"{feature}_entropy")))
+        return counts(feature).groupBy("host", "place").agg(
+            n.alias("pages"), F.when(n > 1, spread / F.log(n)).otherwise(1.0).alias(f"{feature}_entropy"))
 
     importance = content_weight * F.col("words_entropy") + (1 - content_weight) * F.col("shape_entropy")
-    return entropy("words").join(entropy("shape").drop("pages"), ["host", "path"]).select(
-        "host", "path", "pages", importance.alias("importance"))
+    low = (entropy("words").filter(F.col("pages") >= least_pages).join(entropy("shape").drop("pages"), ["host", "place"])
+           .filter(importance < least_importance).select("host", "place"))
+    return counts("words").join(low, ["host", "place"]).groupBy("host").agg(F.collect_set("words").alias("template"))
 
 
 def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 5) -> DataFrame:
@@ -203,16 +240,20 @@ def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: i
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     sites = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    low = (branch_importance(sites).filter((F.col("importance") < least_importance) & (F.col("pages") >= least_pages))
-           .groupBy("host").agg(F.collect_set("path").alias("unimportant")))
+    parsed = store(parse_pages(sites), "parsed-pages")
+    template = template_words(parsed, least_importance, least_pages)
 
-    def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(html).main_text(set() if low is None else set(low))
-                     for html, low in zip(batch["html"], batch["unimportant"])]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
-                                "n_chars": [len(t) for t in texts]})
+            for lot in (batch.slice(at, LOT) for at in range(0, batch.num_rows, LOT)):
+                texts = [main_text(branches.as_py(), blocks.as_py(), set(gone.as_py() or ()))
+                         for branches, blocks, gone in zip(lot["branches"], lot["blocks"], lot["gone"])]
+                yield pa.RecordBatch.from_arrays(
+                    [lot["page_id"], lot["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
+                    ["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return sites.join(low, "host", "left").select("page_id", "url", "html", "unimportant").mapInPandas(
+    # A page takes along only those of its host's template words that it has.
+    return parsed.join(template, "host", "left").select(
+        "page_id", "url", "branches", "blocks", F.array_intersect("branches.words", "template").alias("gone")).mapInArrow(
         extracted, f"page_id {kind}, url string, text string, n_chars long")

@@ -34,6 +34,19 @@ def test_template_branches_are_found_by_repetition(spark):
     assert html_text.extract_text(frame.limit(0)).count() == 0
 
 
+def page_texts(spark, pages: list[str]) -> list[str]:
+    """Texts of made-up pages of one site."""
+    rows = [(i, f"https://site.example/{i}", html) for i, html in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    return [r["text"] for r in html_text.extract_text(frame).orderBy("page_id").collect()]
+
+
+def test_comments_marked_as_articles_are_no_article_text(spark):
+    page = ("<body><!-- <article> --><div class=x1>Best offers of the week</div><div class=x2>Story {0} begins.</div>"
+            "<article class=comment>Nice {0}!</article><script>var t = '<main>';</script>")
+    assert page_texts(spark, [page.format(i) for i in range(8)]) == [f"Story {i} begins." for i in range(8)]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([-1.0, 0.25, 0.5, 1.0]) for _ in range(6)]) for i in range(300)]
