@@ -5,7 +5,8 @@ which branches are template and which carry content: a branch with the same shap
 the same words on page after page tells a reader nothing. Each branch gets an importance
 from two entropies over the host's pages, that of its presentation (the elements directly
 inside it) and that of its content (its words), both scaled so that 1 means different on
-every page. Branches of low importance are removed, as are those whose element or name
+every page. Pages of a host with the same text count once, so that copies of a page can't
+make its content look like template. Branches of low importance are removed, as are those whose element or name
 says that they are menus, adverts and the like. The article element itself is content
 whatever its entropy, since copied pages would otherwise lose their text.
 """
@@ -54,7 +55,7 @@ SPACE = re.compile(r"\s+")
 BRANCHES = pa.list_(pa.struct([("place", pa.int64()), ("above", pa.int32()), ("shape", pa.int64()), ("words", pa.int64())]))
 BLOCKS = pa.list_(pa.struct([("branch", pa.int32()), ("in_article", pa.bool_()), ("text", pa.string())]))
 PARSED = ("branches array<struct<place: long, above: int, shape: long, words: long>>, "
-          "blocks array<struct<branch: int, in_article: boolean, text: string>>")
+          "blocks array<struct<branch: int, in_article: boolean, text: string>>, page long")
 #: Pages that are handed on together.
 LOT = 256
 
@@ -191,14 +192,17 @@ def main_text(branches: list[dict], blocks: list[dict], template: frozenset[int]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``host`` of each page with its ``branches`` and ``blocks``, see :meth:`Page.parsed`."""
+    """``page_id``, ``url`` and ``host`` of each page with its ``branches`` and ``blocks``, see
+    :meth:`Page.parsed`, and ``page``, a hash of its text."""
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lot in (batch.slice(at, LOT) for at in range(0, batch.num_rows, LOT)):
                 found = [Page(html.as_py()).parsed() for html in lot["html"]]
                 yield pa.RecordBatch.from_arrays(
                     [lot["page_id"], lot["url"], lot["host"], pa.array([b for b, _ in found], BRANCHES),
-                     pa.array([b for _, b in found], BLOCKS)], ["page_id", "url", "host", "branches", "blocks"])
+                     pa.array([b for _, b in found], BLOCKS),
+                     pa.array([digest(" ".join(b["text"] for b in blocks).encode("utf-8", "replace")) for _, blocks in found],
+                              pa.int64())], ["page_id", "url", "host", "branches", "blocks", "page"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "host", "html").mapInArrow(
@@ -212,11 +216,13 @@ def template_words(parsed: DataFrame, least_importance: float, least_pages: int,
     Entropies come from counts that are summed before each shuffle, so a host with a third
     of all pages is no burden for one task.
     """
-    found = parsed.filter(~F.exists("blocks", lambda b: b["in_article"])).select("host", F.explode("branches").alias("branch")).select(
-        "host", "branch.*")
+    found = parsed.filter(~F.exists("blocks", lambda b: b["in_article"])).select(
+        "host", "page", F.explode("branches").alias("branch")).select("host", "page", "branch.*")
 
     def counts(feature: str) -> DataFrame:
-        return found.groupBy("host", "place", feature).agg(F.count("*").alias("n"))
+        """The number of different pages that have each form of each branch."""
+        return found.select("host", "place", feature, "page").distinct().groupBy("host", "place", feature).agg(
+            F.count("*").alias("n"))
 
     def entropy(feature: str) -> DataFrame:
         n = F.sum("n")
@@ -235,7 +241,7 @@ def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: i
 
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined by one space in page order. Null and empty pages have an empty text.
-    A branch is judged by importance once ``least_pages`` pages of its host have it. Pages
+    A branch is judged by importance once ``least_pages`` different pages of its host have it. Pages
     with a null or odd ``url`` share the host ''. Repeated rows give repeated results.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))

@@ -47,6 +47,13 @@ def test_comments_marked_as_articles_are_no_article_text(spark):
     assert page_texts(spark, [page.format(i) for i in range(8)]) == [f"Story {i} begins." for i in range(8)]
 
 
+def test_copied_pages_keep_their_text(spark):
+    page = "<body><div class=x1>Best offers of the week</div><div class=x2>Story {} begins.</div>"
+    assert page_texts(spark, [page.format(1)] * 8) == ["Best offers of the week Story 1 begins."] * 8
+    mostly = [1] * 40 + [2, 3, 4, 5, 6]
+    assert page_texts(spark, [page.format(i) for i in mostly]) == [f"Story {i} begins." for i in mostly]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([-1.0, 0.25, 0.5, 1.0]) for _ in range(6)]) for i in range(300)]
