@@ -5,15 +5,16 @@ which branches are template and which carry content: a branch with the same shap
 the same words on page after page tells a reader nothing. Each branch gets an importance
 from two entropies over the host's pages, that of its presentation (the elements directly
 inside it) and that of its content (its words), both scaled so that 1 means different on
-every page. Pages of a host with the same text count once, so that copies of a page can't
-make its content look like template. Branches of low importance are removed, as are those whose element or name
-says that they are menus, adverts and the like. The article element itself is content
-whatever its entropy, since copied pages would otherwise lose their text.
+every page. Pages of a host with the same main text count once, so that copies of a page
+can't make its content look like template. In branches of low importance, text that several
+of these pages have is removed, inside an article as well. So are branches whose element or
+name says that they are menus, adverts and the like.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -50,6 +51,10 @@ HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "titl
 #: An opened element of the first kind ends an open one of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
+#: Elements told apart by their number among those of the same name beside them. Others, such as
+#: paragraphs and list items, follow each other in any number and share a place.
+BOXES = {"article", "div", "dl", "ol", "section", "table", "ul"}
+DIGITS = re.compile(r"\d+")
 SPACE = re.compile(r"\s+")
 #: What is kept of a parsed page. ``above`` and ``branch`` are places in ``branches``, or -1.
 BRANCHES = pa.list_(pa.struct([("place", pa.int64()), ("above", pa.int32()), ("shape", pa.int64()), ("words", pa.int64())]))
@@ -69,6 +74,7 @@ class Element:
     dropped: bool
     in_article: bool
     children: list[str] = field(default_factory=list)
+    boxes: Counter[str] = field(default_factory=Counter)
 
 
 class Page(HTMLParser):
@@ -98,10 +104,16 @@ class Page(HTMLParser):
         above = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag in INLINE and not names:
-            self.open.append(Element(tag, above.place, above.above, above.dropped, above.in_article, above.children))
+            self.open.append(Element(tag, above.place, above.above, above.dropped, above.in_article, above.children,
+                                     above.boxes))
             return
-        name = ".".join([tag, *sorted(names.split())])
+        # Names of a whole page or article often hold its number or topics.
+        whole = tag in ("html", "body") or tag in ARTICLE
+        name = tag if whole else ".".join([tag, *sorted(DIGITS.sub("0", names).split())])
         above.children.append(name)
+        if tag in BOXES and not above.dropped:
+            above.boxes[name] += 1
+            name = f"{name} {above.boxes[name]}"
         element = Element(tag, digest(name.encode("utf-8", "replace"), above.place), above,
                           above.dropped or self.is_dropped(tag, names, above.in_article), above.in_article or tag in ARTICLE)
         self.open.append(element)
@@ -193,7 +205,7 @@ def main_text(branches: list[dict], blocks: list[dict], template: frozenset[int]
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``host`` of each page with its ``branches`` and ``blocks``, see
-    :meth:`Page.parsed`, and ``page``, a hash of its text."""
+    :meth:`Page.parsed`, and ``page``, a hash of its main text by itself."""
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lot in (batch.slice(at, LOT) for at in range(0, batch.num_rows, LOT)):
@@ -201,8 +213,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [lot["page_id"], lot["url"], lot["host"], pa.array([b for b, _ in found], BRANCHES),
                      pa.array([b for _, b in found], BLOCKS),
-                     pa.array([digest(" ".join(b["text"] for b in blocks).encode("utf-8", "replace")) for _, blocks in found],
-                              pa.int64())], ["page_id", "url", "host", "branches", "blocks", "page"])
+                     pa.array([digest(main_text(*p).encode("utf-8", "replace")) for p in found], pa.int64())],
+                    ["page_id", "url", "host", "branches", "blocks", "page"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "host", "html").mapInArrow(
@@ -210,14 +222,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def template_words(parsed: DataFrame, least_importance: float, least_pages: int, content_weight: float = 0.8) -> DataFrame:
-    """``host`` and ``template``, the ``words`` of its branches of low importance.
+    """``host`` and ``template``, the ``words`` that several pages have in branches of low importance.
 
-    Pages with article text need no style tree and add nothing to it.
     Entropies come from counts that are summed before each shuffle, so a host with a third
     of all pages is no burden for one task.
     """
-    found = parsed.filter(~F.exists("blocks", lambda b: b["in_article"])).select(
-        "host", "page", F.explode("branches").alias("branch")).select("host", "page", "branch.*")
+    found = parsed.select("host", "page", F.explode("branches").alias("branch")).select("host", "page", "branch.*")
 
     def counts(feature: str) -> DataFrame:
         """The number of different pages that have each form of each branch."""
@@ -233,7 +243,8 @@ def template_words(parsed: DataFrame, least_importance: float, least_pages: int,
     importance = content_weight * F.col("words_entropy") + (1 - content_weight) * F.col("shape_entropy")
     low = (entropy("words").filter(F.col("pages") >= least_pages).join(entropy("shape").drop("pages"), ["host", "place"])
            .filter(importance < least_importance).select("host", "place"))
-    return counts("words").join(low, ["host", "place"]).groupBy("host").agg(F.collect_set("words").alias("template"))
+    return counts("words").filter("n > 1").join(low, ["host", "place"]).groupBy("host").agg(
+        F.collect_set("words").alias("template"))
 
 
 def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 5) -> DataFrame:
@@ -247,7 +258,8 @@ def extract_text(pages: DataFrame, least_importance: float = 0.3, least_pages: i
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     sites = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     parsed = store(parse_pages(sites), "parsed-pages")
-    template = template_words(parsed, least_importance, least_pages)
+    # Stored, so that its size is known and a small one goes to the pages, not they to it.
+    template = store(template_words(parsed, least_importance, least_pages), "template-words")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -54,6 +54,19 @@ def test_copied_pages_keep_their_text(spark):
     assert page_texts(spark, [page.format(i) for i in mostly]) == [f"Story {i} begins." for i in mostly]
 
 
+@pytest.mark.parametrize("box", ["<div class=x1>{}</div>", "<div>{}</div>", "<section><p>{}</p></section>"])
+def test_repeated_boxes_inside_articles_go(spark, box):
+    page = ("<body class=page-{0}><main><article id=post-{0} class='post topic-{0}'>" + box.replace("{}", "Best offers of the week")
+            + "<div><p>Story {0} begins.<p>It goes on.</div></article></main>")
+    assert page_texts(spark, [page.format(i) for i in range(8)]) == [f"Story {i} begins. It goes on." for i in range(8)]
+
+
+def test_text_of_one_page_stays_where_others_repeat(spark):
+    page = "<main><div class=x1>{}</div><p>Story {} begins.</main>"
+    pages = [page.format("None yet" if i else "An answer", i) for i in range(30)]
+    assert page_texts(spark, pages) == ["An answer Story 0 begins.", *(f"Story {i} begins." for i in range(1, 30))]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([-1.0, 0.25, 0.5, 1.0]) for _ in range(6)]) for i in range(300)]
