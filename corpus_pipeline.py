@@ -26,14 +26,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that many documents share in one of them only."""
-    kept = line_dedup.dedup_lines(docs).select("doc_id", "text", F.char_length("text").cast("long").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(kept, "doc_id").select(*docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long").alias("n_chars")}
+    return line_dedup.dedup_lines(docs).select(*[changed[c] if c in changed else f"others.{c}" for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicates, keep the document with the smallest id."""
-    first = jaccard_join.group_near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of near-duplicates, keep one row: that with the smallest id, or without one if none has an id.
+
+    Ids can be missing or repeated, so rows are known by a hash of id and text.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = jaccard_join.group_near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    ids = docs.select(key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    first = (groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+             .select("first.key"))
+    return docs.withColumn("key", key).join(first, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -188,7 +188,9 @@ def drop_shared_lines(documents: DataFrame, references: DataFrame, index: LineIn
 
     ``references`` are those of ``documents``, which must all be in the index. Returns
     ``doc_id``, the remaining ``text`` (never null; empty if every line went),
-    ``n_lines`` before dropping and ``n_dropped``. Other columns are not looked at.
+    ``n_lines`` before dropping, ``n_dropped`` and ``others``, the row's columns but its
+    text. Each row gives one row: repeats of an id count as one place that keeps a line,
+    and rows without an id keep all their lines.
     """
     candidates = store(index.maybe_shared(references), "line-candidates")
     last = candidates.groupBy(*KEY).agg(F.max("doc_id").alias("last_doc"))
@@ -197,13 +199,14 @@ def drop_shared_lines(documents: DataFrame, references: DataFrame, index: LineIn
                .groupBy("doc_id").agg(F.collect_set("key_a").alias("dropped")))
     lines, gone = F.split("text", "\n"), F.col("dropped")
     kept = F.filter(lines, lambda line: ~F.array_contains(gone, F.xxhash64(line_key(line))))
+    others = F.struct(*[c for c in documents.columns if c != "text"]).alias("others")
     return (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), others)
         .join(dropped, "doc_id", "left")
-        .select("doc_id", "text", F.size(lines).cast("long").alias("n_lines"),
+        .select("doc_id", "text", "others", F.size(lines).cast("long").alias("n_lines"),
                 F.when(gone.isNotNull(), kept).alias("kept"))
         .select("doc_id", F.coalesce(F.array_join("kept", "\n"), "text").alias("text"), "n_lines",
-                F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).alias("n_dropped"))
+                F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).alias("n_dropped"), "others")
     )
 
 

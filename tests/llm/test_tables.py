@@ -98,6 +98,23 @@ def test_documents_across_blocks_of_a_token_file(spark, width):
     assert {tuple(r) for r in token_counts.count_tokens(blocks, 9).collect()} == expected
 
 
+def test_pipeline_stages_with_missing_and_repeated_ids(spark):
+    import corpus_pipeline
+
+    story = "{0} one day the {0} river rose over the {0} bridge and took the {0} boats along"
+    rows = [(None, story.format("a")), (None, story.format("b")), (None, story.format("b")), (1, story.format("c")),
+            (1, story.format("c")), (1, story.format("d")), (2, story.format("d")), (3, story.format("a")), (0, story.format("d"))]
+    docs = spark.createDataFrame([(i, "en", text, len(text)) for i, text in rows], "doc_id long, lang string, text string, n_chars long")
+    lines = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert lines.columns == docs.columns
+    assert sorted(map(str, lines.collect())) == sorted(map(str, docs.collect()))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {
+        (3, story.format("a")), (None, story.format("b")), (1, story.format("c")), (0, story.format("d"))}
+    assert kept.count() == 4
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root):
     import corpus_pipeline
     from postwise.llm.common import store
