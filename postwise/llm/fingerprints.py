@@ -57,7 +57,8 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
 
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``rows`` with ``next_<column>`` of the row that follows in order of ``key``, a number;
-    after the last comes the first. Rows of equal key follow each other in any order.
+    after the last comes the first. Rows of equal key follow each other in any order, and
+    those without a key come before all others.
 
     Rows are dealt into ranges of about equal size, and the first row of each range is also
     added to the end of the range before it, so no task has to see all rows in order.
@@ -67,15 +68,20 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     inner = sorted(set(rows.agg(steps).first()[0] or []))
     splits = [-float("inf"), *(inner or [0.0]), float("inf")]
     keys = Bucketizer(splits=splits, inputCol="_key", outputCol="_range")
-    dealt = keys.transform(rows.withColumn("_key", F.col(key).cast("double")))
-    firsts = keys.transform(rows.select(key, F.col(key).cast("double").alias("_key"))).groupBy("_range").agg(F.min(key).alias(key))
+
+    def in_ranges(some: DataFrame) -> DataFrame:
+        dealt = keys.transform(some.withColumn("_key", F.col(key).cast("double")))
+        return dealt.withColumn("_range", F.coalesce("_range", F.lit(-1.0)))
+
+    dealt = in_ranges(rows)
+    firsts = in_ranges(rows.select(key)).groupBy("_range").agg(F.min(key).alias("_first"))
     # One row per range from here on.
     in_order, last = W.orderBy("_range"), F.max("_range").over(W.partitionBy())
-    before = firsts.select(key, F.coalesce(F.lag("_range").over(in_order), last).alias("_before"),
+    before = firsts.select("_first", F.coalesce(F.lag("_range").over(in_order), last).alias("_before"),
                            F.lag("_range").over(in_order).isNull().alias("_wraps"))
     copies = F.array(F.struct(F.col("_range"), F.lit(0).alias("copy")),
                      F.struct(F.col("_before").alias("_range"), F.when(F.col("_wraps"), 2).otherwise(1).alias("copy")))
-    placed = (dealt.join(F.broadcast(before), key, "left")
+    placed = (dealt.join(F.broadcast(before), F.col(key).eqNullSafe(F.col("_first")), "left")
               .withColumn("_at", F.explode(F.filter(copies, lambda c: c["_range"].isNotNull()))))
     follows = W.partitionBy("_at._range").orderBy("_at.copy", key)
     return (placed.select(*rows.columns, "_at", *[F.lead(c).over(follows).alias(f"next_{c}") for c in columns])

@@ -212,6 +212,15 @@ def test_fingerprints_of_edited_texts(documents, empty):
     assert fingerprints.fingerprint_edits(empty).count() == 0
 
 
+def test_documents_without_id_come_first(spark):
+    docs = [(None, "no id"), (1, "first one"), (2, "second"), (5, "the last")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r["doc_id"]: r["edited_sha256"] for r in fingerprints.fingerprint_edits(frame).collect()}
+    assert found == {i: hashlib.sha256((text[:len(text) - len(text) // 2] + after[:len(text) // 2]).encode()).hexdigest()
+                     for (i, text), (_, after) in zip(docs, docs[1:] + docs[:1])}
+    assert fingerprints.fingerprint_edits(frame.filter("doc_id is null")).count() == 1
+
+
 def test_differing_branches_locate_edits(spark):
     pair = spark.createDataFrame([("one\ntwo\n\nthree\nfour", "one\n2\n\nthree\nfour")], "a string, b string")
     of = fingerprints.fingerprint
