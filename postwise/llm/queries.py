@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwise.llm import (byte_bpe, fingerprints, html_text, jaccard_join, language_id, line_dedup, packing,
-                          quality, vector_search)
+                          quality, simhash, source_divergence, vector_search)
 from postwise.llm.common import read
 
 
@@ -56,3 +56,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of an edited version of each."""
     return fingerprints.fingerprint_edits(read(spark, data_dir, "documents"))
+
+
+def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence.source_divergence(read(spark, data_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of every document and the group of near-duplicates that it is in."""
+    return simhash.group_near_duplicates(read(spark, data_dir, "documents"))
