@@ -5,6 +5,7 @@ field is read from that value, so a 10 KB caption is never re-parsed per field.
 
 Extraction rule: a string, number or boolean gives its text; an object, an
 array, JSON null, an absent key, a NULL payload or malformed JSON gives NULL.
+The text of a number is that of its value, however it was written: 1.50 gives 1.5.
 Conversion is strict: an integer field takes a JSON integer or quoted integer
 text of at most 19 digits that fits in a signed 64-bit value; a time field
 takes ``YYYY-MM-DDTHH:MM:SS`` with 0, 3 or 6 fraction digits and a final ``Z``.
@@ -80,16 +81,19 @@ def field(parsed: str, key: str, target: str) -> Column:
     return F.expr(value_sql(element, kind, f"({text_sql(element, kind)})", target))
 
 
-def array_texts(parsed: Column, key: str) -> Column:
-    """Texts of the string and number elements of an array field, stripped of
-    leading and trailing Unicode white space. NULL, boolean, object and array
-    elements are skipped. NULL when the field is not an array."""
+def array_texts(parsed: Column, key: str, booleans: bool = False) -> Column:
+    """Texts of the string and number elements of an array field, and with
+    ``booleans`` of its boolean ones (true, false), stripped of leading and
+    trailing Unicode white space. NULL, object and array elements are skipped.
+    NULL when the field is not an array."""
     items = F.try_variant_get(parsed, f"$.{key}", "array<variant>")
     numeric = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
     def element_text(x: Column) -> Column:
         kind = F.schema_of_variant(x)
         keep = (kind == "STRING") | kind.isin(*numeric) | kind.startswith("DECIMAL")
+        if booleans:
+            keep |= kind == "BOOLEAN"
         return F.when(keep, strip_ws(F.try_variant_get(x, "$", "string")))
 
     return F.filter(F.transform(items, element_text), lambda t: t.isNotNull())

@@ -11,46 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwise.functions.json import array_texts, field as json_field, is_json_object, parse_payload
+from postwise.functions.json import is_json_object, parse_payload
 from postwise.functions.keys import name_key
-from postwise.operators.staging import ts_lit
+from postwise.operators.staging import CURATED_ARRAYS, parse_fields, ts_lit
 
 HASHTAGS = "hashtags"
 MENTIONS = "mentions"
 
 
-def _parsed(envelope: DataFrame) -> DataFrame:
-    """Envelope, parsed payload and the object flag. The parsed value passes a
-    one-row generator so later filters are not pushed below the parse (which
-    would parse each payload again inside the filter)."""
-    v = parse_payload(F.col("_airbyte_data"))
-    parsed = envelope.select("_airbyte_raw_id", "_airbyte_loaded_at", "_airbyte_data", v.alias("_v"))
-    parsed = parsed.select("_airbyte_raw_id", "_airbyte_loaded_at", "_airbyte_data",
-                           F.inline(F.array(F.struct(
-                               F.col("_v").alias("_v"),
-                               is_json_object(F.col("_airbyte_data"), F.col("_v")).alias("_is_object")))))
-    return parsed
-
-
 def quarantined_payloads(envelope: DataFrame) -> DataFrame:
     """Curated envelopes whose payload is NULL, malformed or not a JSON object."""
-    return _parsed(envelope).filter(~F.col("_is_object")).select(
+    text = F.col("_airbyte_data")
+    return envelope.filter(~is_json_object(text, parse_payload(text))).select(
         "_airbyte_raw_id", "_airbyte_loaded_at", "_airbyte_data")
 
 
-def element_rows(envelope: DataFrame, field: str, with_time: bool = False) -> DataFrame:
+def element_rows(curated: DataFrame, field: str, with_time: bool = False) -> DataFrame:
     """One row per (envelope, trimmed element) of an array field, for envelopes
     with an object payload and an integer post id. Columns: post_id, text and,
-    with ``with_time``, first_seen (posted_at, else the load time)."""
-    p = _parsed(envelope).filter(F.col("_is_object"))
-    cols = [json_field("_v", "post_id", "long").alias("post_id"),
-            array_texts(F.col("_v"), field).alias("_items")]
-    if with_time:
-        cols.append(F.coalesce(json_field("_v", "posted_at", "timestamp"),
-                               F.col("_airbyte_loaded_at")).alias("first_seen"))
-    rows = p.select(F.inline(F.array(F.struct(*cols)))).filter(F.col("post_id").isNotNull())
-    keep = ["post_id"] + (["first_seen"] if with_time else [])
-    return rows.select(*keep, F.explode("_items").alias("text"))
+    with ``with_time``, first_seen (posted_at, else the load time). ``curated`` holds
+    envelopes, or what :func:`postwise.operators.staging.parse_curated` made of them."""
+    if field not in curated.columns:
+        curated = parse_fields(curated, [("post_id", "post_id", "long"), ("posted_at", "posted_at", "timestamp")],
+                               ("post_id",), {field: CURATED_ARRAYS[field]})
+    first_seen = [F.coalesce("posted_at", "_airbyte_loaded_at").alias("first_seen")] if with_time else []
+    return curated.filter("post_id IS NOT NULL").select("post_id", *first_seen, F.explode(field).alias("text"))
 
 
 def pairs(envelope: DataFrame, field: str, key_name: str) -> DataFrame:

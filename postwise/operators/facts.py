@@ -80,9 +80,10 @@ def engagement_fact(staged_clean: DataFrame, posts: DataFrame, accounts: DataFra
         ts_lit(as_of).alias("loaded_at"))
 
 
-def metric_rows(staged_clean: DataFrame, clock: Column) -> DataFrame:
-    """Map staged snapshots to metric history rows keyed by post and time."""
+def metric_rows(staged_clean: DataFrame, clock: Column, also: list[str] | None = None) -> DataFrame:
+    """Map staged snapshots to metric history rows keyed by post and time, after the columns ``also``."""
     return staged_clean.select(
+        *(also or []),
         metric_key(F.col("post_id"), F.col("updated_at")).alias("metric_id"),
         "post_id", "owner_username", "likes_count", "comments_count", "video_view_count",
         "shares_count", "created_at", F.col("updated_at").alias("measured_at"),

@@ -53,6 +53,15 @@ def classify(value: Column, thresholds, default: str) -> Column:
     return expr.otherwise(F.lit(default))
 
 
+def mean_rate(units: str, rates: str) -> Column:
+    """The mean engagement rate to 4 places, from summed ten-thousandths and their number."""
+    return round_ratio(units, rates, 0) / F.lit(10000.0)
+
+
+def account_tier(units: str, rates: str) -> Column:
+    return classify(mean_rate(units, rates), ACCOUNT_TIERS, ACCOUNT_TIER_DEFAULT)
+
+
 def reach_efficiency(e: str = "total_engagement", views: str = "video_view_count",
                      likes: str = "likes_count") -> Column:
     """Engagement per view, else per like, to 4 places; NULL without either."""
@@ -112,7 +121,7 @@ def account_metrics(fact: DataFrame, posts: DataFrame, as_of) -> DataFrame:
         F.max("created_at").alias("most_recent_post_date"))
     best = post_type_performance(fact, posts).filter(F.col("type_rank") == 1) \
         .select("owner_username", F.col("post_type").alias("_best_type"))
-    avg_rate = round_ratio("_rate_units", "_n_rates", 0) / F.lit(10000.0)
+    avg_rate = mean_rate("_rate_units", "_n_rates")
     last_date = F.to_date("most_recent_post_date")
     weeks = sunday_boundaries_between(F.to_date("first_post_date"), last_date)
     as_of_date = F.to_date(ts_lit(as_of))
@@ -129,7 +138,7 @@ def account_metrics(fact: DataFrame, posts: DataFrame, as_of) -> DataFrame:
         F.datediff(as_of_date, last_date).cast("long").alias("days_since_last_post"),
         "first_post_date", "most_recent_post_date",
         F.when(F.col("account_sk").isNotNull(), F.col("_best_type")).alias("best_performing_post_type"),
-        classify(avg_rate, ACCOUNT_TIERS, ACCOUNT_TIER_DEFAULT).alias("performance_tier"))
+        account_tier("_rate_units", "_n_rates").alias("performance_tier"))
     return out.select(*ACCOUNT_METRICS_COLUMNS)
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwise.functions.json import element_sql, kind_sql, text_sql, value_sql
+from postwise.functions.json import array_texts, element_sql, kind_sql, text_sql, value_sql
 
 ENVELOPE_COLUMNS = ["_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_loaded_at"]
 
@@ -71,6 +71,9 @@ CURATED_FIELDS = [
     ("updated_at", "updated_at", "timestamp"),
 ]
 
+# Array fields of curated posts, and whether a boolean element counts as a text.
+CURATED_ARRAYS = {"hashtags": True, "mentions": False}
+
 # The raw feed read into the unified post table's column names.
 RAW_AS_UNIFIED_FIELDS = [
     ("post_id", "id", "long"),
@@ -111,10 +114,11 @@ def ts_lit(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def parse_fields(envelope: DataFrame, fields, required=REQUIRED) -> DataFrame:
+def parse_fields(envelope: DataFrame, fields, required=REQUIRED, arrays: dict[str, bool] | None = None) -> DataFrame:
     """Envelope columns plus converted fields and ``_reject``: NULL for a usable
     row, else the first reason that applies (unparseable, bad_value,
-    missing_required).
+    missing_required). ``arrays`` names array fields whose texts are wanted too, see
+    :data:`CURATED_ARRAYS`; they never lead to a rejection.
 
     Narrow projections in SQL text: parse once; look up each field's element
     and type; take its scalar text; convert. Each step refers to the previous
@@ -125,31 +129,33 @@ def parse_fields(envelope: DataFrame, fields, required=REQUIRED) -> DataFrame:
     projections and inline the whole parse into the filter predicate, parsing
     each payload many times over. Filters on envelope columns still reach the
     scan, since those columns bypass the generator."""
+    arrays = arrays or {}
     step1 = envelope.selectExpr(*ENVELOPE_COLUMNS, "_airbyte_data", "try_parse_json(_airbyte_data) AS _v")
-    step2 = step1.selectExpr(
-        *ENVELOPE_COLUMNS, "_v",
-        r"(_v IS NOT NULL AND coalesce(_airbyte_data RLIKE '^[ \t\r\n]*[{]', false)) AS _is_object",
-        *[f"{element_sql('_v', key)} AS _e_{name}" for name, key, _ in fields])
+    step2 = step1.select(
+        *ENVELOPE_COLUMNS,
+        F.expr(r"(_v IS NOT NULL AND coalesce(_airbyte_data RLIKE '^[ \t\r\n]*[{]', false)) AS _is_object"),
+        *[F.expr(f"{element_sql('_v', key)} AS _e_{name}") for name, key, _ in fields],
+        *[array_texts(F.col("_v"), key, booleans).alias(key) for key, booleans in arrays.items()])
     step3 = step2.selectExpr(
-        *ENVELOPE_COLUMNS, "_is_object",
+        *ENVELOPE_COLUMNS, "_is_object", *arrays,
         *[f"_e_{name}" for name, _, _ in fields],
         *[f"{kind_sql(f'_e_{name}')} AS _k_{name}" for name, _, _ in fields])
     step4 = step3.selectExpr(
-        *ENVELOPE_COLUMNS, "_is_object",
+        *ENVELOPE_COLUMNS, "_is_object", *arrays,
         *[f"_e_{name}" for name, _, _ in fields], *[f"_k_{name}" for name, _, _ in fields],
         *[f"{text_sql(f'_e_{name}', f'_k_{name}')} AS _t_{name}" for name, _, _ in fields])
     step5 = step4.selectExpr(
-        *ENVELOPE_COLUMNS, "_is_object", *[f"_t_{name}" for name, _, _ in fields],
+        *ENVELOPE_COLUMNS, "_is_object", *arrays, *[f"_t_{name}" for name, _, _ in fields],
         *[f"{value_sql(f'_e_{name}', f'_k_{name}', f'_t_{name}', kind)} AS {name}" for name, _, kind in fields])
     carried = [name for name, _, _ in fields] + [f"_t_{name}" for name, _, kind in fields if kind != "text"] \
-        + ["_is_object"]
+        + ["_is_object", *arrays]
     step6 = step5.selectExpr(*ENVELOPE_COLUMNS, f"inline(array(struct({', '.join(carried)})))")
     bad = " OR ".join([f"(_t_{name} IS NOT NULL AND {name} IS NULL)" for name, _, kind in fields
                        if kind != "text"]) or "false"
     missing = " OR ".join(f"{c} IS NULL" for c in required) or "false"
     reason = (f"CASE WHEN NOT _is_object THEN '{UNPARSEABLE}' WHEN {bad} THEN '{BAD_VALUE}' "
               f"WHEN {missing} THEN '{MISSING_REQUIRED}' END AS _reject")
-    return step6.selectExpr(*ENVELOPE_COLUMNS, *[name for name, _, _ in fields], reason)
+    return step6.selectExpr(*ENVELOPE_COLUMNS, *[name for name, _, _ in fields], *arrays, reason)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -243,12 +249,20 @@ UNIFIED_COLUMNS = [
 ]
 
 
+UNIFIED_REQUIRED = ("post_id", "username")
+
+
+def parse_curated(curated: DataFrame) -> DataFrame:
+    """Everything that any job reads of curated deliveries: fields, tags and mentions."""
+    return parse_fields(curated, CURATED_FIELDS, UNIFIED_REQUIRED, CURATED_ARRAYS)
+
+
 def parse_for_union(raw: DataFrame, curated: DataFrame) -> DataFrame:
     """Raw (source 1) and curated (source 2) deliveries parsed into common columns. Only
-    post id and username are required."""
-    required = ("post_id", "username")
-    r = parse_fields(raw, RAW_AS_UNIFIED_FIELDS, required).withColumn("source_system", F.lit(1).cast("long"))
-    c = parse_fields(curated, CURATED_FIELDS, required).withColumn("source_system", F.lit(2).cast("long"))
+    post id and username are required. ``curated`` may have been parsed before."""
+    parsed = curated if "_reject" in curated.columns else parse_fields(curated, CURATED_FIELDS, UNIFIED_REQUIRED)
+    r = parse_fields(raw, RAW_AS_UNIFIED_FIELDS, UNIFIED_REQUIRED).withColumn("source_system", F.lit(1).cast("long"))
+    c = parsed.drop(*CURATED_ARRAYS).withColumn("source_system", F.lit(2).cast("long"))
     return r.unionByName(c, allowMissingColumns=True)
 
 

@@ -96,9 +96,15 @@ def check_report(m: Models) -> DataFrame:
         + [quality.CheckResult(*row) for row in rows], m.spark)
 
 
-def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF) -> BuildResult:
-    """Build everything from the three landing feeds under ``target_root``."""
-    m = Models(spark, data_dir, as_of, persist=True, materialize=True, store_root=target_root)
+def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF,
+               feeds: dict[str, DataFrame] | None = None, add: bool = False) -> BuildResult:
+    """Build everything from the three landing feeds under ``target_root``.
+
+    With ``add``, as in a daily run, metric history and bridges keep their stored rows and
+    only get new ones; dimensions and fact are replaced either way. ``feeds`` may give
+    other rows than the files in ``data_dir``.
+    """
+    m = Models(spark, data_dir, as_of, feeds, persist=True, materialize=True, store_root=target_root)
     paths = {name: f"{target_root.rstrip('/')}/{name}" for name in STORED}
     replace_table(m.dim_posts, paths["dim_posts"])
     replace_table(m.dim_accounts, paths["dim_accounts"])
@@ -108,12 +114,16 @@ def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF
     fact = facts.engagement_fact(m.staged_clean, dims["dim_posts"], dims["dim_accounts"],
                                  dims["dim_dates"], as_of)
     replace_table(fact, paths["engagement_fact"])
-    replace_table(m.metric_history.select(*facts.METRIC_COLUMNS), paths["metric_history"])
-    incremental.full_refresh_bridge(m.curated, HASHTAGS, "hashtag_id", paths["hashtag_bridge"], as_of)
-    incremental.full_refresh_bridge(m.curated, MENTIONS, "mentioned_account_id", paths["mention_bridge"], as_of)
+    if add:
+        incremental.append_metrics(m.staged_clean, paths["metric_history"], as_of)
+    else:
+        replace_table(m.metric_history.select(*facts.METRIC_COLUMNS), paths["metric_history"])
+    load = incremental.load_bridge if add else incremental.full_refresh_bridge
+    load(m.curated_posts, HASHTAGS, "hashtag_id", paths["hashtag_bridge"], as_of)
+    load(m.curated_posts, MENTIONS, "mentioned_account_id", paths["mention_bridge"], as_of)
     replace_table(m.dim_hashtags, paths["dim_hashtags"])
 
-    built = Models.from_build(spark, target_root, data_dir, as_of)
+    built = Models.from_build(spark, target_root, data_dir, as_of, feeds)
     views = {
         "post_performance": built.post_performance, "account_metrics": built.account_metrics,
         "daily_trends": built.daily_trends, "posts_kpi_report": built.posts_report,

@@ -53,17 +53,17 @@ class Models:
         ("staged_raw", "staged_raw"), ("staged_clean", "staged_clean"), ("dim_posts", "dim_posts"),
         ("dim_accounts", "dim_accounts"), ("dim_locations", "dim_locations"), ("dim_dates", "dim_dates"),
         ("engagement_fact", "fact"), ("dim_hashtags", "dim_hashtags"), ("hashtag_bridge", "hashtag_bridge"),
-        ("mention_bridge", "mention_bridge"), ("metric_history", "metric_history"),
+        ("mention_bridge", "mention_bridge"), ("metric_history", "metric_history"), ("parsed_curated", "curated_posts"),
     ]
 
     @classmethod
     def from_build(cls, spark: SparkSession, build_root: str, data_dir: str | None = None,
-                   as_of=AS_OF) -> "Models":
+                   as_of=AS_OF, feeds: dict[str, DataFrame] | None = None) -> "Models":
         """Models over the tables a full build stored under ``build_root``: KPI
         models and reports then start from those columnar tables and never
-        re-parse the feeds. ``data_dir`` is needed only for models that read
+        re-parse the feeds. ``data_dir`` or ``feeds`` is needed only for models that read
         the feeds themselves (unified posts, history, streams)."""
-        m = cls(spark, data_dir, as_of)
+        m = cls(spark, data_dir, as_of, feeds)
         root = build_root.rstrip("/")
         for table, attr in cls.STORED_MODELS:
             df = read_table(spark, f"{root}/{table}")
@@ -168,21 +168,26 @@ class Models:
     def trends_report(self) -> DataFrame:
         return reports.trends_report(self.daily_trends)
 
+    @cached_property
+    def curated_posts(self) -> DataFrame:
+        """The curated feed, parsed once for posts, tags and mentions."""
+        return self._stage(staging.parse_curated(self.curated), "parsed_curated")
+
     @cached_property
     def unified_posts(self) -> DataFrame:
-        return staging.unify_posts(self.raw, self.curated, self.as_of)
+        return staging.unify_posts(self.raw, self.curated_posts, self.as_of)
 
     @cached_property
     def dim_hashtags(self) -> DataFrame:
-        return bridges.dim_hashtags(self.curated, self.as_of)
+        return bridges.dim_hashtags(self.curated_posts, self.as_of)
 
     @cached_property
     def hashtag_bridge(self) -> DataFrame:
-        return bridges.with_clock(bridges.hashtag_pairs(self.curated), self.as_of)
+        return bridges.with_clock(bridges.hashtag_pairs(self.curated_posts), self.as_of)
 
     @cached_property
     def mention_bridge(self) -> DataFrame:
-        return bridges.with_clock(bridges.mention_pairs(self.curated), self.as_of)
+        return bridges.with_clock(bridges.mention_pairs(self.curated_posts), self.as_of)
 
     @cached_property
     def metric_history(self) -> DataFrame:

@@ -393,7 +393,9 @@ RAW_AS_UNIFIED_FIELDS = [
 
 def _elements(field: str) -> str:
     """One row per curated envelope and trimmed string or number element of an
-    array field, for object payloads with an integer post id."""
+    array field, for object payloads with an integer post id. Booleans are tags
+    too, but no mentions."""
+    boolean = ", 'BOOLEAN'" if field == "hashtags" else ""
     return f"""(
   SELECT _airbyte_raw_id, _airbyte_loaded_at, post_id, posted_at,
     regexp_replace(json_extract_string(e, '$'), '^{_WS}+|{_WS}+$', '', 'g') AS text
@@ -404,7 +406,7 @@ def _elements(field: str) -> str:
       JOIN cur_json c ON c._airbyte_raw_id = p._airbyte_raw_id AND c._airbyte_loaded_at = p._airbyte_loaded_at
         AND c.rn = p.rn
       WHERE json_type(c.j, '$.{field}') = 'ARRAY'))
-  WHERE json_type(e) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))"""
+  WHERE json_type(e) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'{boolean}))"""
 
 
 CURATED_CTES = f"""

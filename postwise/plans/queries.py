@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwise.operators import analytics, bridges, dimensions, history, kpis, quality, reports, staging
+from postwise.operators import (
+    analytics, bridges, dimensions, facts, history, influence, kpis, quality, reconciliation, reports, staging)
 from postwise.plans import incremental
+from postwise.plans.build import STORED, check_report, key_collisions, orphans
 from postwise.plans.build import full_build as _full_build
-from postwise.plans.build import check_report, key_collisions, orphans
 from postwise.plans.models import AS_OF, SPLIT_AT, Models
 from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_envelope
+from postwise.sources.partitions import partition_index, read_partitions
 from postwise.sources.tables import new_location, read_table, replace_table, storage_root, stored
 from postwise.streaming import jobs as streams
 
@@ -233,6 +235,45 @@ def merge_hashtag_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge(spark, data_dir, "hashtag", CURATED_FEED, lambda env: bridges.dim_hashtags(env, AS_OF))
 
 
+def refresh_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement stored by creation day, over two runs: per day its posts, their engagement,
+    the posts that the second run found new or changed, and the run that wrote it."""
+    clean, target = Models(spark, data_dir).clean, new_location(spark, "engagement_days")
+    incremental.refresh_engagement_days(staging.stage_clean_posts(_first_run(clean), SPLIT_AT), target, SPLIT_AT)
+    changed = incremental.refresh_engagement_days(staging.stage_clean_posts(clean, AS_OF), target, AS_OF)
+    days = read_partitions(spark, target, incremental.DAY_SCHEMA, "created_date").groupBy("created_date").agg(
+        F.count("*").alias("posts"), F.sum("total_engagement").alias("total_engagement"))
+    same_day = lambda other: days["created_date"].eqNullSafe(other["created_date"])
+    index = partition_index(spark, target)
+    return days.join(changed, same_day(changed), "left").join(index, same_day(index)).select(
+        days["created_date"], "posts", "total_engagement", F.coalesce("changed_posts", F.lit(0)).alias("changed_posts"), "loaded_at")
+
+
+def archive_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric history after its past quarters have moved to the archive, read from both."""
+    m, live, archive = Models(spark, data_dir), new_location(spark, "metric_history"), new_location(spark, "metric_archive")
+    incremental.load_metric_history(_first_run(m.clean), live, SPLIT_AT)
+    incremental.load_metric_history(m.clean, live, AS_OF)
+    incremental.archive_metrics(spark, live, archive, AS_OF)
+    columns = ["metric_id", "post_id", "likes_count", "comments_count", "video_view_count", "shares_count", "measured_at"]
+    part = lambda rows, archived: rows.select(
+        *columns, F.trunc("measured_at", "quarter").alias("quarter_start"), F.lit(archived).alias("archived"))
+    current = part(read_table(spark, live), False)
+    archived = read_partitions(spark, archive, incremental.ARCHIVE_SCHEMA, "quarter_start")
+    return current if archived is None else current.unionByName(part(archived, True))
+
+
+def backfill_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric history with the snapshots that two incremental loads had left out."""
+    m, target = Models(spark, data_dir), new_location(spark, "metric_history")
+    incremental.load_metric_history(_first_run(m.clean), target, SPLIT_AT)
+    incremental.load_metric_history(m.clean, target, AS_OF)
+    before = read_table(spark, target).select("metric_id", F.lit(False).alias("new"))
+    incremental.backfill_metrics(m.clean, target, AS_OF)
+    return read_table(spark, target).join(before, "metric_id", "left").select(
+        *facts.METRIC_COLUMNS, F.coalesce("new", F.lit(True)).alias("backfilled"))
+
+
 # --- history ------------------------------------------------------------------------
 
 def redelivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +292,15 @@ def post_metrics_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.post_metrics_as_of(Models(spark, data_dir).clean, SPLIT_AT)
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Models(spark, data_dir)
+    return history.account_history(m.fact, m.dim_posts)
+
+
+def engagement_gained_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.engagement_gained(Models(spark, data_dir).clean)
+
+
 # --- checks ----------------------------------------------------------------------------
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,6 +369,21 @@ def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_report(Models(spark, data_dir))
 
 
+def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Models(spark, data_dir)
+    m.stage_feeds()
+    return reconciliation.reconcile_posts(m.staged_raw, m.staged_clean)
+
+
+def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored tables grew from a first build to a second one on the same store."""
+    m, root = Models(spark, data_dir), new_location(spark, "daily_build")
+    first = _full_build(spark, data_dir, root, SPLIT_AT, feeds={name: _first_run(m.feed(name)) for name in FEEDS})
+    second = _full_build(spark, data_dir, root, AS_OF, add=True)
+    return first.row_counts.withColumnRenamed("row_count", "rows_before").join(
+        second.row_counts.withColumnRenamed("row_count", "rows_after"), "table_name").filter(F.col("table_name").isin(STORED))
+
+
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of all outputs. Whether the checks failed is in the view ``build_status``."""
     target = new_location(spark, "build")
@@ -357,7 +422,7 @@ def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mentioned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
-    return analytics.mentioned_accounts(m.curated, m.unified_posts, m.dim_accounts)
+    return analytics.mentioned_accounts(m.curated_posts, m.unified_posts, m.dim_accounts)
 
 
 def location_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +462,12 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
     storage_root(spark)
     m = Models(spark, data_dir)
-    return analytics.mention_components(m.curated, m.unified_posts)
+    return analytics.mention_components(m.curated_posts, m.unified_posts)
+
+
+def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Models(spark, data_dir)
+    return influence.mention_influence(analytics.mentions(m.curated_posts, m.unified_posts))
 
 
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,7 +488,7 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "metric_history_stream")
     streams.stream_metric_history(stream_envelope(spark, data_dir, f"{CLEAN_FEED}.parquet"), target, ckpt)
-    return read_table(spark, target)
+    return streams.metric_history(read_table(spark, target))
 
 
 def stream_hashtag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

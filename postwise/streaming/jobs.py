@@ -1,11 +1,12 @@
 """Continuous versions of the incremental loads, on Structured Streaming.
 
-* Metric history and bridges run their batch step on each micro-batch with
-  ``foreachBatch``. Each batch appends one segment named after the stream and
+* Bridges run their batch step on each micro-batch with ``foreachBatch``. Each batch appends one segment named after the stream and
   its batch number. A batch replayed after its segment was committed adds
   nothing, and a stream started anew on the same table has names of its own,
   so stored rows are never replaced. The stored table is the only state
   besides the stream's progress checkpoint.
+* The metric history gets each batch's newest delivery of every post and day; readers
+  settle which of them count.
 * Newest-per-post tables get each batch's newest delivery of every post in it;
   readers take the newest row per post, so late, older deliveries never replace
   a newer one whatever the arrival order. Outdated rows are cleared away when
@@ -23,11 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwise.operators.bridges import new_pairs, pairs
-from postwise.operators.facts import METRIC_COLUMNS, high_water_mark, mark_time, metric_rows
+from postwise.operators.facts import METRIC_COLUMNS, metric_rows
 from postwise.operators.staging import (
     CLEAN_FIELDS, ENVELOPE_COLUMNS, RAW_FIELDS, STAGED_RAW_COLUMNS, accepted_clean_snapshots, clean_snapshots,
     newest_first, newest_per_key, parse_fields, quarantined, raw_deliveries)
-from postwise.sources.tables import append_rows, is_committed, read_table, replace_table, segment_count
+from postwise.sources.tables import append_rows, read_table, replace_table, segment_count
 
 # Segments that a newest-per-post table may gather before outdated rows are cleared away.
 COMPACT_AFTER = 32
@@ -52,26 +53,17 @@ def stream_metric_history(stream: DataFrame, target: str, checkpoint: str,
                           trigger: dict | None = None, wait: bool = True):
     """Maintain the metric history from a stream of clean envelopes.
 
-    The table grows as if the UTC days of loading had been taken one at a time: of each
-    day's deliveries a post's newest one counts, and it is appended if it was measured
-    after everything stored from earlier days. A batch may hold any number of days, since
-    the greatest time before a day follows from a running maximum over one row per day;
-    the deliveries of one day belong in one batch. Only rows past that mark are appended,
-    so metric ids stay unique.
+    Each batch appends the newest delivery of every post and UTC day of loading in it.
+    Which of them make up the history, :func:`metric_history` settles when the table is
+    read: a day's later deliveries, and days that arrive late, can change that. So it does
+    not matter how deliveries are spread over batches, or where the stream is stopped.
+    Outdated deliveries are cleared away when the table has gathered many segments.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark, segment = batch.sparkSession, _segment(batch, batch_id)
-        if is_committed(spark, target, segment):
-            return
-        day = F.to_date("_airbyte_loaded_at").alias("load_day")
-        snapshots = accepted_clean_snapshots(batch).select("*", day)
-        newest = newest_per_key(snapshots, ["load_day", "post_id"], newest_first())
-        earlier = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
-        days = newest.groupBy("load_day").agg(F.max("updated_at").alias("top")).select(
-            "load_day", F.greatest(F.max("top").over(earlier), mark_time(high_water_mark(read_table(spark, target)))).alias("mark"))
-        fresh = newest.join(days, "load_day").filter("mark IS NULL OR updated_at > mark")
-        append_rows(metric_rows(fresh, F.current_timestamp()).select(*METRIC_COLUMNS), target,
-                    segment=segment, refuse_drift=False)
+        snapshots = accepted_clean_snapshots(batch).withColumn("load_day", F.to_date("_airbyte_loaded_at"))
+        newest = metric_rows(newest_per_day(snapshots), F.current_timestamp(), [*ENVELOPE_COLUMNS, "load_day"])
+        append_rows(newest, target, segment=_segment(batch, batch_id))
+        _compact(batch.sparkSession, target, newest_per_day, COMPACT_AFTER)
 
     q = _start(stream, step, checkpoint, trigger)
     if wait:
@@ -79,6 +71,22 @@ def stream_metric_history(stream: DataFrame, target: str, checkpoint: str,
     return q
 
 
+def newest_per_day(deliveries: DataFrame) -> DataFrame:
+    return newest_per_key(deliveries, ["load_day", "post_id"], newest_first())
+
+
+def metric_history(deliveries: DataFrame) -> DataFrame:
+    """The history that the rows stored by :func:`stream_metric_history` add up to, as if
+    the days of loading had been taken one at a time: of each day's deliveries a post's
+    newest one counts, if it was measured after everything from earlier days. The greatest
+    time before a day is a running maximum over one row per day."""
+    newest = newest_per_day(deliveries)
+    earlier = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = newest.groupBy("load_day").agg(F.max("measured_at").alias("top")).select(
+        "load_day", F.max("top").over(earlier).alias("mark"))
+    return newest.join(days, "load_day").filter("mark IS NULL OR measured_at > mark").select(*METRIC_COLUMNS)
+
+
 def stream_bridge(stream: DataFrame, field: str, key_name: str, target: str, checkpoint: str,
                   trigger: dict | None = None, wait: bool = True):
     """Maintain a bridge of distinct (post_id, key) pairs from a stream of

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import envelope
 from postwise.functions.keys import name_key
-from postwise.operators import bridges, facts
+from postwise.operators import bridges, facts, staging
 from postwise.plans import incremental
 from postwise.sources.tables import SchemaDrift, append_rows, new_location, read_table
 
@@ -68,14 +68,19 @@ def curated(post, tags, mentions=None, loaded="2025-03-01 00:00:00", rid=None):
 
 def test_tag_elements_are_trimmed_typed_and_deduplicated(spark):
     env = envelope(spark, [
-        curated(1, ["a", " a ", "A", "", None, {"x": 1}, 7]),
+        curated(1, ["a", " a ", "A", "", None, {"x": 1}, 7, True, False], ["m", True, 7]),
         curated(2, []), curated(3, "__absent__"), curated(None, ["z"]), curated(4, "plain"),
         ("bad", "2025-03-01 00:00:00", "{not json"),
     ])
     names = {r["text"] for r in bridges.element_rows(env, bridges.HASHTAGS).collect()}
-    assert names == {"a", "A", "", "7"}
+    assert names == {"a", "A", "", "7", "true", "false"}
+    parsed = staging.parse_curated(env)
+    assert {r["text"] for r in bridges.element_rows(parsed, bridges.HASHTAGS).collect()} == names
+    # A boolean is a tag but no account.
+    for source in (env, parsed):
+        assert {r["text"] for r in bridges.element_rows(source, bridges.MENTIONS).collect()} == {"m", "7"}
     pairs = bridges.hashtag_pairs(env).collect()
-    assert len(pairs) == 4 and {r["post_id"] for r in pairs} == {1}
+    assert len(pairs) == 6 and {r["post_id"] for r in pairs} == {1}
     assert [r["_airbyte_raw_id"] for r in bridges.quarantined_payloads(env).collect()] == ["bad"]
 
 

@@ -100,7 +100,7 @@ def test_stream_metric_history_restart_adds_nothing(spark):
     def run():
         src = stream_envelope(spark, landing, "*.parquet", max_files_per_trigger=1)
         jobs.stream_metric_history(src, target, ckpt)
-        return sorted((r["post_id"], str(r["measured_at"])) for r in read_table(spark, target).collect())
+        return sorted((r["post_id"], str(r["measured_at"])) for r in jobs.metric_history(read_table(spark, target)).collect())
 
     once = run()
     assert once == [(1, "2025-03-01 00:00:00"), (1, "2025-03-02 00:00:00")]
@@ -116,7 +116,7 @@ def stored_metrics(spark, landing, target):
     """Run the stream to its end with a fresh progress checkpoint."""
     jobs.stream_metric_history(stream_envelope(spark, landing, "*.parquet", max_files_per_trigger=1), target,
                                new_location(spark, "checkpoint"))
-    return sorted((r["post_id"], str(r["measured_at"])) for r in read_table(spark, target).collect())
+    return sorted((r["post_id"], str(r["measured_at"])) for r in jobs.metric_history(read_table(spark, target)).collect())
 
 
 def test_fresh_checkpoint_keeps_stored_history(spark):
@@ -145,6 +145,20 @@ def test_days_in_one_batch_give_the_same_history_as_days_apart(spark):
     assert stored_metrics(spark, together, new_location(spark, "together")) == expected
 
 
+def test_stopping_within_a_day_changes_no_history(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_AFTER", 2)
+    # Post 2 is measured earlier than post 1, which came first that day; post 1 is delivered again.
+    files = [[metric(1, "2025-03-01T05:00:00Z", "2025-03-01 06:00:00", "a")], [metric(2, "2025-03-01T01:00:00Z", "2025-03-01 07:00:00", "b")],
+             [metric(1, "2025-03-01T02:00:00Z", "2025-03-01 08:00:00", "c")], [metric(3, "2025-03-01T03:00:00Z", "2025-03-02 01:00:00", "d")]]
+    apart, together = (tempfile.mkdtemp(prefix="landing-", dir="/tmp") for _ in range(2))
+    for i, rows in enumerate(files):
+        land(envelope(spark, rows), apart, f"d{i}")
+    land(envelope(spark, sum(files, [])), together, "all")
+    expected = [(1, "2025-03-01 02:00:00"), (2, "2025-03-01 01:00:00"), (3, "2025-03-01 03:00:00")]
+    assert stored_metrics(spark, together, new_location(spark, "together")) == expected
+    assert stored_metrics(spark, apart, new_location(spark, "apart")) == expected
+
+
 def test_daily_totals_follow_updates_and_ignore_late_older_ones(spark, monkeypatch):
     monkeypatch.setattr(jobs, "COMPACT_AFTER", 2)
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
