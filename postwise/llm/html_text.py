@@ -36,16 +36,24 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 #: Elements that never hold main text.
 DROPPED = {"aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript",
            "object", "script", "select", "style", "svg", "template", "textarea", "title"}
-#: Words in a class, id or role that name such parts of a page.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|"
-    r"footer|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|search|share|"
-    r"sharing|sidebar|skip|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Words that name such parts of a page in a class, id or role.
+DROPPED_NAMES = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
+    "footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies search share sharing "
+    "sidebar skip social sponsored sponsor subscribe toolbar widget".split())
+#: Words that may stand beside them. Any other makes the name tell of something else, as in ``market-share``.
+PLAIN_NAMES = set(
+    "area articles bar block bottom box button buttons container content footer form global header icons inner item items left "
+    "link links list main page posts primary right secondary section signup site stories top wrap wrapper".split())
 #: Names of a page's head, which inside an article hold its title.
-HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+HEADER_NAMES = {"header", "masthead"}
+#: Names of parts whose article elements are no articles.
+OTHER_STORIES = {"ad", "ads", "advert", "adverts", "comment", "comments", "disqus", "promo", "related", "replies", "sidebar", "sponsored"}
+#: Elements whose name tells what they hold. Names of headings, paragraphs and words are about their text.
+NAMED = {"article", "aside", "details", "div", "dl", "fieldset", "figure", "ol", "section", "table", "ul"}
 ARTICLE = {"article", "main"}
 #: Whole names that make an article element something else.
-OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:ad|advert|comment|promo|related|reply|sponsored)(?:$|\s)", re.I)
+OTHER_ARTICLES = {"ad", "advert", "comment", "promo", "related", "reply", "sponsored", "teaser"}
 #: Elements that may stand in the head of a page; any other ends it.
 HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: An opened element of the first kind ends an open one of the second.
@@ -73,6 +81,10 @@ class Element:
     above: Element | None
     dropped: bool
     in_article: bool
+    #: Whether an article inside this dropped element may still be the page's own.
+    may_hold_article: bool = False
+    #: Whether it lies in such an article.
+    spare: bool = False
     children: list[str] = field(default_factory=list)
     boxes: Counter[str] = field(default_factory=Counter)
 
@@ -90,6 +102,9 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        # An article in a dropped element, such as a form around the whole page, counts if there is no other.
+        spare = not any(e.in_article and not e.spare for e, _ in self.blocks)
+        self.blocks = [(e, text) for e, text in self.blocks if spare or not e.spare]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -104,8 +119,8 @@ class Page(HTMLParser):
         above = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         if tag in INLINE and not names:
-            self.open.append(Element(tag, above.place, above.above, above.dropped, above.in_article, above.children,
-                                     above.boxes))
+            self.open.append(Element(tag, above.place, above.above, above.dropped, above.in_article, above.may_hold_article,
+                                     above.spare, above.children, above.boxes))
             return
         # Names of a whole page or article often hold its number or topics.
         whole = tag in ("html", "body") or tag in ARTICLE
@@ -114,20 +129,34 @@ class Page(HTMLParser):
         if tag in BOXES and not above.dropped:
             above.boxes[name] += 1
             name = f"{name} {above.boxes[name]}"
-        element = Element(tag, digest(name.encode("utf-8", "replace"), above.place), above,
-                          above.dropped or self.is_dropped(tag, names, above.in_article), above.in_article or tag in ARTICLE)
+        # Inside an article, ids are anchors of its sections.
+        told = [v.lower() for k, v in attrs if v and (k in ("class", "role") or k == "id" and not above.in_article)]
+        words = {word for v in told for name in v.split() for word in self.telling_words(name)}
+        dropped, spare = above.dropped or self.is_dropped(tag, words, above.in_article), above.spare
+        may_hold = dropped and not words & OTHER_STORIES and (above.may_hold_article or not above.dropped)
+        if tag in ARTICLE and above.may_hold_article and not words & OTHER_ARTICLES:
+            dropped, may_hold, spare = False, False, True
+        element = Element(tag, digest(name.encode("utf-8", "replace"), above.place), above, dropped,
+                          above.in_article or tag in ARTICLE, may_hold, spare)
         self.open.append(element)
         self.elements.append(element)
 
     @staticmethod
-    def is_dropped(tag: str, names: str, in_article: bool) -> bool:
+    def telling_words(name: str) -> set[str]:
+        """The words of a class name, or none if it has any that doesn't go with parts of a page."""
+        words = set(re.split("[_-]+", name)) - {""}
+        known = DROPPED_NAMES | HEADER_NAMES | OTHER_ARTICLES
+        return words & known if words <= known | PLAIN_NAMES else set()
+
+    @staticmethod
+    def is_dropped(tag: str, words: set[str], in_article: bool) -> bool:
         if tag in ARTICLE:
-            return bool(OTHER_ARTICLES.search(names))
+            return bool(words & OTHER_ARTICLES)
         if tag in ("html", "body"):
             return False
-        if not in_article and HEADER_NAMES.search(names):
+        if tag in DROPPED and not (tag == "header" and in_article):
             return True
-        return tag in DROPPED and not (tag == "header" and in_article) or bool(DROPPED_NAMES.search(names))
+        return tag in NAMED and bool(words & DROPPED_NAMES or not in_article and words & HEADER_NAMES)
 
     def close_open(self, tags: set[str]) -> None:
         """Close the innermost block if its end tag was left out before one of its own kind."""

@@ -104,7 +104,7 @@ def train(documents: DataFrame, per_language: int = 300) -> LanguageModel:
     to the driver. Rows without text or ``lang`` teach nothing."""
     labelled = documents.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     rows = sample_per_label(labelled, "lang", "doc_id", per_language).select("doc_id", "text", "lang").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -21,6 +21,22 @@ def test_article_text_without_its_surroundings():
     assert html_text.Page(PAGE).main_text() == "Fish & chips One bold word. Two é lines a b"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='layout with-sidebar'><article><p>Story.</article><div class=sidebar>More</div></div>", "Story."),
+    ("<div class=has-sidebar><main>Story.</main></div>", "Story."),
+    ("<form action=/><header>Top</header><article>Story.</article><button>Go</button></form>", "Story."),
+    ("<nav><a href=/>Home</a><main>Story.</main>", "Story."),
+    ("<article><p>On search.<section id=search><h2 id=market-share>Share</h2><p>Much.</section></article>", "On search. Share Much."),
+    ("<article><h2 id=related-work>Related work</h2><code>x <span class=hljs-comment># why</span></code></article>", "Related work x # why"),
+    ("<article>Story.</article><article class=teaser>Another one</article>", "Story."),
+    ("<article>Story.</article><div class=sidebar><article>Another one</article></div>", "Story."),
+    ("<p>Story.</p><div id=comments><article>Nice!</article></div>", "Story."),
+    ("<article>Story.<div class='share-buttons'>Send</div><div class=market-share>Half.</div></article>", "Story. Half."),
+])
+def test_common_layouts(html, text):
+    assert html_text.Page(f"<html><body>{html}</body></html>").main_text() == text
+
+
 def test_template_branches_are_found_by_repetition(spark):
     """Pages without an article element: the same box on each page of a made-up site goes."""
     page = lambda i: f"<body><div class=x1><p>Best offers of the week</div><div class=x2><p>Story {i} begins.<p>It ends at {i * i}."
