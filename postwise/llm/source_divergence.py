@@ -12,10 +12,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,11 @@ from pyspark.sql import functions as F
 from postwise.llm.common import store
 from postwise.sources.tables import new_location
 
-#: What parts two terms: ASCII characters that are no letters.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: For each byte of a text what it becomes: A-Z as a-z, a space for other ASCII characters that
+#: are no letters, and all bytes of non-ASCII characters as they are.
+BYTES = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
+#: Texts that are split at a time.
+LOT = 1000
 #: Parts a language from a term, which never holds it.
 MARK = "\0"
 SMOOTHING = 5
@@ -34,17 +38,35 @@ VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<do
 RESULT = ["lang", "source", "part", "item", "value", "rank"]
 
 
-def terms(text: Column) -> Column:
-    """Runs of letters and non-ASCII characters, with only A-Z lower-cased."""
-    return F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), BETWEEN), "")
+def marked_terms(lang: pa.StringArray, text: pa.StringArray) -> pa.ListArray:
+    """The terms of each text, runs of letters and non-ASCII characters, after its language and a mark.
+    White space at either end of a text gives an empty term."""
+    valid, offsets, data = text.buffers()
+    mapped = BYTES[np.frombuffer(data, np.uint8)] if data else np.empty(0, np.uint8)
+    text = pa.Array.from_buffers(text.type, len(text), [valid, offsets, pa.py_buffer(mapped)], offset=text.offset)
+    found = pc.ascii_split_whitespace(text)
+    owners = lang.take(pc.list_parent_indices(found))
+    return pa.ListArray.from_arrays(found.offsets, pc.binary_join_element_wise(owners, found.flatten(), MARK))
+
+
+def document_terms(documents: DataFrame) -> DataFrame:
+    """``lang``, ``source`` and the marked ``terms`` of each document."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, LOT):
+                lot = batch.slice(at, LOT)
+                lang, text = (pa.concat_arrays([lot[c].cast(pa.string())]) for c in ("lang", "text"))
+                yield pa.RecordBatch.from_arrays([lang, lot["source"], marked_terms(lang, text)], ["lang", "source", "terms"])
+
+    found = documents.select("lang", "source", "text").mapInArrow(split, "lang string, source string, terms array<string>")
+    return found.withColumn("terms", F.array_remove("terms", F.concat("lang", F.lit(MARK))))
 
 
 def count_terms(documents: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``source``, ``term``, ``n`` (occurrences, never 0) of the terms that at least
     ``least_documents`` documents of the language have, and ``lang``, ``term``, ``name`` of all of them."""
     spark = documents.sparkSession
-    marked = documents.select("lang", "source", F.transform(
-        terms(F.col("text")), lambda term: F.concat("lang", F.lit(MARK), term)).alias("terms"))
+    marked = document_terms(documents)
     counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1)
     try:
         model = counter.fit(marked)
