@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwise.llm.common import tokenizer_file
+from postwise.llm.common import id_text, tokenizer_file, with_ids_of
 
 #: The split pattern of the public rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,6 +101,5 @@ def encode_documents(documents: DataFrame, ranks: bytes | None = None) -> DataFr
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             yield out.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", *out.columns]]
 
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        encoded, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, "
-                 "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return with_ids_of(documents.select(id_text(), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        encoded, "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string"), documents)

@@ -26,6 +26,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_text() -> Column:
+    """``doc_id`` as text, for pandas, which would round large numbers where others are missing."""
+    return F.col("doc_id").cast("string").alias("doc_id")
+
+
+def with_ids_of(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """``rows`` with their ``doc_id`` texts turned back into the type that ``documents`` have."""
+    return rows.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a stable way to hold rows out."""
     return F.crc32(F.col(column).cast("string")) % divisor

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwise.llm.common import store
+from postwise.llm.common import id_text, store, with_ids_of
 from postwise.operators.components import connected_components
 
 ORDERS = 3
@@ -79,8 +79,8 @@ def document_sets(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [n for n, _ in found],
                                 "set_id": pd.array([i for _, i in found], "Int64")})
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(described, f"doc_id {kind}, n_shingles long, set_id long")
+    return with_ids_of(documents.select(id_text(), "text").mapInPandas(
+        described, "doc_id string, n_shingles long, set_id long"), documents)
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:

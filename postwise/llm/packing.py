@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwise.llm.byte_bpe import byte_bpe
-from postwise.llm.common import tokenizer_file
+from postwise.llm.common import id_text, tokenizer_file, with_ids_of
 
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
@@ -171,6 +171,5 @@ def pack_documents(documents: DataFrame, ranks: bytes | None = None, end_id: int
             yield pd.DataFrame(packer.add(pieces), columns=COLUMNS)
         yield pd.DataFrame(packer.add([], last=True), columns=COLUMNS)
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        packed, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COLUMNS[1:]))
+    return with_ids_of(documents.select(id_text(), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        packed, "doc_id string, " + ", ".join(f"{c} long" for c in COLUMNS[1:])), documents)

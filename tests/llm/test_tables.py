@@ -144,3 +144,26 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root):
         before = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_root):
+    """Missing ids beside very large ones, and columns that are named like those of the stages."""
+    import corpus_pipeline
+    from postwise.llm.common import store
+
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("key", F.concat(F.lit("k"), "doc_id"))
+    docs = docs.withColumns({"component_id": F.lit("c"), "score": F.lit(None).cast("double")})
+    labelled = docs.limit(60)
+    large = F.when(F.col("doc_id") % 2 == 0, F.col("doc_id") + (1 << 60) + 1)
+    odd = store(labelled.unionByName(docs.withColumn("doc_id", large)), "odd-documents")
+    texts = {r["key"]: r["text"] for r in odd.collect()}
+    for rows in (odd, odd.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = store(stage(spark, rows, folder), "stage")
+            assert kept.columns == docs.columns
+            found = kept.collect()
+            assert {r["key"] for r in found} <= texts.keys() and bool(found) == (rows is odd)
+            assert all(r["doc_id"] is None or r["doc_id"] % (1 << 60) - (r["doc_id"] > 1 << 60) == int(r["key"][1:]) for r in found)
+        packed = {r["doc_id"] for r in corpus_pipeline.STAGES[-1][1](spark, rows, folder).collect()}
+        assert packed == {r["doc_id"] for r in rows.select("doc_id").distinct().collect()}
