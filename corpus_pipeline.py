@@ -41,7 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     first = (groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key")
              .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
              .select("first.key"))
-    return docs.withColumn("key", key).join(first, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
