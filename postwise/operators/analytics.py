@@ -193,6 +193,27 @@ def engagement_anomalies(trends: DataFrame, lookback_days: int = 28, min_points:
         F.when(F.col("z_score") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("direction"))
 
 
+def explain_anomalies(fact: DataFrame, trends: DataFrame, lookback_days: int = 28) -> DataFrame:
+    """What each account contributed to each anomalous day: its engagement on that day less
+    its mean over the days that the anomaly was judged by.
+
+    Accounts are summed up per day before they meet the anomalies, and a day takes part in at
+    most ``lookback_days`` + 1 of these. The contributions to a day add up to its distance from
+    the baseline mean."""
+    known = trends.filter("date IS NOT NULL AND total_engagement IS NOT NULL").select(F.col("date").alias("day"))
+    back = F.sequence(F.date_sub("date", lookback_days), F.col("date"))
+    compared = engagement_anomalies(trends, lookback_days).select("date", "direction", F.explode(back).alias("day")).join(known, "day")
+    others = F.count(F.when(F.col("day") < F.col("date"), 1)).over(Window.partitionBy("date"))
+    compared = stored(compared.withColumn("baseline_days", others), "compared_days")  # a month of days for each anomaly
+    per_day = fact.groupBy("owner_username", F.to_date("created_at").alias("day")).agg(F.sum("total_engagement").alias("sum"))
+    on_day = F.col("day") == F.col("date")
+    usual = F.coalesce(F.sum(F.when(~on_day, F.col("sum"))), F.lit(0)) / F.col("baseline_days")
+    return per_day.filter("sum IS NOT NULL").join(compared, "day").groupBy("date", "owner_username", "direction", "baseline_days").agg(
+        F.coalesce(F.sum(F.when(on_day, F.col("sum"))), F.lit(0)).alias("engagement"), usual.alias("usual_engagement")).select(
+        "date", "owner_username", "direction", "engagement", "usual_engagement",
+        (F.col("engagement") - F.col("usual_engagement")).alias("contribution"))
+
+
 def engagement_forecast(trends: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Daily total engagement for the ``horizon_days`` after the last observed date.
 

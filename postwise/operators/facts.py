@@ -37,6 +37,14 @@ def engagement_rate_sql(e: str = "total_engagement", views: str = "video_view_co
     return f"CASE WHEN {e} > 0 THEN {round_ratio_sql(e, f'{e} + {views}', 4)} ELSE 0D END"
 
 
+def viral_score(owner_sum: str, owner_n: str) -> Column:
+    """100 times ``total_engagement`` over its owner's mean, to 2 places; NULL without a mean or if it is 0."""
+    # 100 * e / (sum / n) = 100 * e * n / sum, rounded on the exact ratio. The product
+    # of three counts can exceed 64 bits, so it is taken in decimals.
+    ratio = round_ratio_sql(f"CAST(total_engagement AS DECIMAL(38,0)) * 100 * {owner_n}", owner_sum, 2)
+    return F.expr(f"CASE WHEN total_engagement IS NOT NULL AND {owner_sum} <> 0 THEN {ratio} END")
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """``df``, marked for broadcast if it has at most ``most_rows`` rows."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
@@ -68,15 +76,11 @@ def engagement_fact(staged_clean: DataFrame, posts: DataFrame, accounts: DataFra
         .join(broadcast_if_small(date_keys), F.to_date(base["created_at"]) == F.col("_date"), "left")
         .join(owners, "owner_username", "left")
     )
-    # 100 * e / (sum / n) = 100 * e * n / sum, rounded on the exact ratio. The product
-    # of three counts can exceed 64 bits, so it is taken in decimals.
-    viral = F.expr("CASE WHEN total_engagement IS NOT NULL AND _owner_sum <> 0 THEN "
-                   + round_ratio_sql("CAST(total_engagement AS DECIMAL(38,0)) * 100 * _owner_n", "_owner_sum", 2) + " END")
     return joined.select(
         "post_sk", "account_sk", "timestamp_sk", "post_id", "owner_username", "likes_count",
         "comments_count", "video_view_count", "created_at", "total_engagement",
         F.expr(engagement_rate_sql()).alias("engagement_rate"),
-        viral.alias("viral_score"),
+        viral_score("_owner_sum", "_owner_n").alias("viral_score"),
         ts_lit(as_of).alias("loaded_at"))
 
 

@@ -83,6 +83,38 @@ def _task_edges(rows: DataFrame, part: str, group: list[str], local: str) -> Dat
         F.max("following").alias("_e_following"))
 
 
+def last_known(df: DataFrame, group: list[str], order: list[Column], value: str, partitions: int | None = None) -> DataFrame:
+    """Fill NULLs of ``value`` with what the group's rows before last held, under ``order``
+    (a total order inside each group). NULL stays where nothing came before.
+
+    This joins events to the state valid at their time: rows of both kinds go into one
+    table, of which only the states have a ``value``. No group has to fit in one task."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part, row = "_lk_part", "_lk_row"
+    ranged = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order) \
+        .withColumn(part, F.spark_partition_id())
+    piece = Window.partitionBy(part, *group).orderBy(*order)
+    filled = ranged.withColumns({
+        row: F.row_number().over(piece),
+        value: F.last(value, ignorenulls=True).over(piece.rowsBetween(Window.unboundedPreceding, 0))})
+    storage_root(spark)
+    filled = filled.checkpoint(eager=True)
+
+    # A group that goes on in a task is the first one there and the last one in the task before.
+    ends = filled.groupBy(part).agg(F.min(F.struct(*group)).alias("first"), F.max(F.struct(*group, row, value)).alias("last"))
+    first = ends.select(part, F.lit(0).alias("is_last"), "first.*").withColumn(value, F.lit(None).cast(df.schema[value].dataType))
+    last = ends.select(part, F.lit(1).alias("is_last"), "last.*").drop(row)
+    earlier = Window.partitionBy(*group).orderBy(part, "is_last").rowsBetween(Window.unboundedPreceding, -1)
+    known = first.unionByName(last).withColumn("_lk_before", F.last(value, ignorenulls=True).over(earlier)).filter("is_last = 0") \
+        .filter("_lk_before IS NOT NULL").select(F.col(part).alias("_lk_p"), *[F.col(g).alias(f"_lk_{g}") for g in group], "_lk_before")
+    same_piece = filled[part] == known["_lk_p"]
+    for g in group:
+        same_piece &= filled[g].eqNullSafe(known[f"_lk_{g}"])
+    joined = filled.join(F.broadcast(known), same_piece, "left")  # one row per task at most
+    return joined.select(*[F.coalesce(filled[c], "_lk_before").alias(c) if c == value else filled[c] for c in df.columns])
+
+
 def running_total(df: DataFrame, order: list[Column], amount: str, name: str,
                   partitions: int | None = None) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over all rows strictly before each row

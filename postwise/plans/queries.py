@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwise.operators import (
-    analytics, bridges, dimensions, facts, history, influence, kpis, quality, reconciliation, reports, staging)
+    analytics, bridges, dimensions, facts, history, influence, kpis, profiling, quality, reach, reconciliation, reports, staging)
 from postwise.plans import incremental
 from postwise.plans.build import STORED, check_report, key_collisions, orphans
 from postwise.plans.build import full_build as _full_build
 from postwise.plans.models import AS_OF, SPLIT_AT, Models
+from postwise.sources.clustered import file_ranges, read_clustered, write_clustered
 from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_envelope
 from postwise.sources.partitions import partition_index, read_partitions
-from postwise.sources.tables import new_location, read_table, replace_table, storage_root, stored
+from postwise.sources.tables import append_rows, new_location, read_table, replace_table, storage_root, stored
 from postwise.streaming import jobs as streams
 
 def _first_run(df: DataFrame) -> DataFrame:
@@ -274,6 +275,18 @@ def backfill_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
         *facts.METRIC_COLUMNS, F.coalesce("new", F.lit(True)).alias("backfilled"))
 
 
+def cluster_engagement_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engagement fact stored in order of account and creation day: per account and day its
+    posts, their engagement, and the numbers of the first and last file that hold them."""
+    fact, target = Models(spark, data_dir).fact.withColumn("created_date", F.to_date("created_at")), new_location(spark, "clustered_fact")
+    write_clustered(fact, target, ["account_sk", "created_date"], "post_id")
+    files = file_ranges(spark, target).select("file", "number")
+    rows = read_clustered(spark, target, fact.schema).withColumn("file", F.col("_metadata.file_name"))
+    return rows.join(files, "file").groupBy("account_sk", "created_date").agg(
+        F.count("*").alias("posts"), F.sum("total_engagement").alias("total_engagement"),
+        F.min("number").alias("first_file"), F.max("number").alias("last_file"))
+
+
 # --- history ------------------------------------------------------------------------
 
 def redelivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +305,11 @@ def post_metrics_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.post_metrics_as_of(Models(spark, data_dir).clean, SPLIT_AT)
 
 
+def metrics_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Models(spark, data_dir)
+    return history.metrics_with_attributes(m.raw, m.clean)
+
+
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
     return history.account_history(m.fact, m.dim_posts)
@@ -369,6 +387,11 @@ def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_report(Models(spark, data_dir))
 
 
+def profile_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Models(spark, data_dir)
+    return profiling.profile_payloads({name: m.feed(name) for name in FEEDS})
+
+
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
     m.stage_feeds()
@@ -451,6 +474,11 @@ def engagement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.engagement_anomalies(Models(spark, data_dir).daily_trends)
 
 
+def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Models(spark, data_dir)
+    return analytics.explain_anomalies(m.fact, m.daily_trends)
+
+
 def engagement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.engagement_forecast(Models(spark, data_dir).daily_trends)
 
@@ -470,6 +498,13 @@ def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.mention_influence(analytics.mentions(m.curated_posts, m.unified_posts))
 
 
+def rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly active accounts and their posts, from stored summaries of each day."""
+    target = new_location(spark, "day_summaries")
+    append_rows(reach.summarise_days(staging.stage_clean_posts(Models(spark, data_dir).clean, AS_OF)), target)
+    return reach.rolling_reach(read_table(spark, target))
+
+
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_daily_reach(Models(spark, data_dir).fact)
 
@@ -518,3 +553,12 @@ def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     days = f"{target}_days"
     streams.stream_daily_engagement(src, target, days, ckpt)
     return streams.daily_engagement(read_table(spark, days))
+
+
+def stream_viral_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that went viral after the first run, judged by their accounts' means in that run."""
+    target, ckpt = _stream_paths(spark, "viral_alerts_stream")
+    averages = stored(streams.account_averages(staging.stage_clean_posts(_first_run(Models(spark, data_dir).clean), SPLIT_AT)), "account_averages")
+    streams.stream_viral_alerts(_second_run(stream_envelope(spark, data_dir, f"{CLEAN_FEED}.parquet")), averages, target, ckpt)
+    return streams.first_alerts(read_table(spark, target)).select(
+        "post_id", "owner_username", "alerted_at", "total_engagement", "account_avg", "viral_score")

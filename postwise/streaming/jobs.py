@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwise.operators.bridges import new_pairs, pairs
-from postwise.operators.facts import METRIC_COLUMNS, metric_rows
+from postwise.operators.facts import METRIC_COLUMNS, metric_rows, total_engagement, viral_score
+from postwise.operators.kpis import POST_TIERS
 from postwise.operators.staging import (
     CLEAN_FIELDS, ENVELOPE_COLUMNS, RAW_FIELDS, STAGED_RAW_COLUMNS, accepted_clean_snapshots, clean_snapshots,
     newest_first, newest_per_key, parse_fields, quarantined, raw_deliveries)
@@ -166,6 +167,42 @@ def stream_daily_engagement(stream: DataFrame, target: str, days: str, checkpoin
     return q
 
 
+def account_averages(staged: DataFrame) -> DataFrame:
+    """Engagement summed and counted per account, for scoring posts as they arrive."""
+    e = total_engagement(F.col("likes_count"), F.col("comments_count"))
+    return staged.groupBy("owner_username").agg(F.sum(e.cast("decimal(38,0)")).alias("owner_sum"), F.count(e).alias("owner_n"))
+
+
+def stream_viral_alerts(stream: DataFrame, averages: DataFrame, target: str, checkpoint: str, viral: float = dict(POST_TIERS)["Viral"],
+                        trigger: dict | None = None, wait: bool = True):
+    """Store an alert for each post at its first snapshot that scores ``viral`` or more: 100
+    times its engagement over its account's mean in ``averages``.
+
+    Each batch appends the first such snapshot of every post in it. As snapshots can arrive in
+    any order, :func:`first_alerts` of the table are the alerts while the stream runs. When a
+    run that is waited for ends, the table itself has one row per post.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        scored = accepted_clean_snapshots(batch).withColumn(
+            "total_engagement", total_engagement(F.col("likes_count"), F.col("comments_count"))).join(averages, "owner_username") \
+            .filter("owner_sum <> 0").select(
+                *ENVELOPE_COLUMNS, "post_id", "owner_username", F.col("_airbyte_loaded_at").alias("alerted_at"), "total_engagement",
+                (F.col("owner_sum").cast("double") / F.col("owner_n")).alias("account_avg"), viral_score("owner_sum", "owner_n").alias("viral_score"))
+        append_rows(first_alerts(scored.filter(F.col("viral_score") >= viral)), target, segment=_segment(batch, batch_id))
+        _compact(batch.sparkSession, target, first_alerts, COMPACT_AFTER)
+
+    q = _start(stream, step, checkpoint, trigger)
+    if wait:
+        q.awaitTermination()
+        _compact(stream.sparkSession, target, first_alerts, 1)
+    return q
+
+
+def first_alerts(alerts: DataFrame) -> DataFrame:
+    """Each post's earliest delivery that was viral."""
+    return newest_per_key(alerts, "post_id", [F.col(c).asc() for c in ("_airbyte_loaded_at", "_airbyte_extracted_at", "_airbyte_raw_id")])
+
+
 def latest_rows(table: DataFrame) -> DataFrame:
     """The newest row per post from an appended table."""
     return newest_per_key(table, "post_id")

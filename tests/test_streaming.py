@@ -179,3 +179,23 @@ def test_daily_totals_follow_updates_and_ignore_late_older_ones(spark, monkeypat
     moved = run(snap(2, None, "2025-03-07 00:00:00", "e", "2025-03-02T00:00:00Z"))
     assert moved == {"2025-03-01": (1, 9, 1, 10), "2025-03-02": (1, None, 1, None)}
     assert run(snap(3, 1, "2025-03-08 00:00:00", "f", "2025-03-02T00:00:00Z"))["2025-03-02"] == (2, 1, 2, 2)
+
+
+def test_viral_alerts_show_the_first_viral_snapshot(spark):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    base = new_location(spark, "test_viral_alerts")
+    accounts = [("u", 5, 5), ("u", 20, 0), ("u", None, 90), ("zero", 0, 0), ("unknown", None, 1)]
+    averages = jobs.account_averages(spark.createDataFrame(accounts, "owner_username string, likes_count long, comments_count long"))
+
+    def seen(pid, owner, likes, loaded, rid):
+        return (rid, loaded, {"post_id": pid, "shortcode": "c", "owner_username": owner, "likes_count": likes, "comments_count": 0})
+
+    days = [[seen(1, "u", 30, "2025-06-05 00:00:00", "b"), seen(2, "u", 22, "2025-06-05 00:00:00", "c"), seen(3, "zero", 99, "2025-06-05 00:00:00", "d")],
+            [seen(1, "u", 24, "2025-06-03 00:00:00", "a"), seen(1, "u", 22, "2025-06-02 00:00:00", "e"), seen(4, "unknown", 99, "2025-06-05 00:00:00", "f")],
+            [seen(2, "u", 23, "2025-06-09 00:00:00", "g"), seen(1, "u", 90, "2025-06-09 00:00:00", "h"), seen(5, "new", 99, "2025-06-05 00:00:00", "i")]]
+    for number, rows in enumerate(days):
+        land(envelope(spark, rows), landing, f"f{number}")
+        for _ in range(2 if number == 1 else 1):  # a second run finds nothing new
+            jobs.stream_viral_alerts(stream_envelope(spark, landing, "*.parquet"), averages, f"{base}/table", f"{base}/checkpoint")
+        alerts = [(r["post_id"], r["total_engagement"], r["account_avg"], r["viral_score"]) for r in read_table(spark, f"{base}/table").collect()]
+        assert sorted(alerts) == [[(1, 30, 15.0, 200.0)], [(1, 24, 15.0, 160.0)], [(1, 24, 15.0, 160.0), (2, 23, 15.0, 153.33)]][number]
