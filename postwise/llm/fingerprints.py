@@ -7,8 +7,9 @@ tell which paragraphs were edited.
 
 A fingerprint is text of three parts, ``root:paragraphs:marks``. Paragraphs are short
 hashes, with ``.`` between paragraphs and ``/`` between sections. Marks are short hashes
-of a few words each, by which two fingerprints are compared. All of it is done with
-built-in functions.
+of a few words each, by which two fingerprints are compared. A mark begins where a line
+does and at words chosen by their own hash, so a word put in or left out changes the marks
+around it and no others. All of it is done with built-in functions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-MARK_WORDS = 12
+#: One word in so many begins a mark.
+MARK_WORDS = 8
 SHORT = 8
 
 
@@ -26,15 +28,21 @@ def _short(digest: Column) -> Column:
     return F.substring(digest, 1, SHORT)
 
 
+def _marks(words: Column) -> Column:
+    """Short hashes of the parts of a line, which together hold each of its words once."""
+    begins = F.filter(F.sequence(F.lit(1), F.size(words)),
+                      lambda i: (i == 1) | (F.xxhash64(F.element_at(words, i)) % MARK_WORDS == 0))
+    ends = F.concat(F.slice(begins, 2, F.size(begins)), F.array(F.size(words) + 1))
+    return F.zip_with(begins, ends, lambda i, end: _short(F.md5(F.array_join(F.slice(words, i, end - i), " "))))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text that is not null."""
     sections = F.transform(F.split(text, "\n\n"), lambda section: F.transform(F.split(section, "\n"), F.md5))
     root = F.md5(F.array_join(F.transform(sections, lambda section: F.md5(F.array_join(section, ""))), ""))
     paragraphs = F.array_join(F.transform(sections, lambda section: F.array_join(F.transform(section, _short), ".")), "/")
     lines = F.transform(F.split(text, "\n"), lambda line: F.split(line, " "))
-    marks = F.transform(lines, lambda words: F.transform(
-        F.sequence(F.lit(1), F.size(words), F.lit(MARK_WORDS)),
-        lambda i: _short(F.md5(F.array_join(F.slice(words, i, F.lit(MARK_WORDS)), " ")))))
+    marks = F.transform(lines, _marks)
     return F.concat_ws(":", root, paragraphs, F.array_join(F.array_distinct(F.flatten(marks)), ","))
 
 

@@ -227,6 +227,17 @@ def test_differing_branches_locate_edits(spark):
     assert pair.select(fingerprints.edited_paragraphs(of(F.col("a")), of(F.col("b")))).first()[0] == [2]
 
 
+def test_fingerprints_stay_alike_after_small_edits(spark):
+    rng = random.Random(4)
+    words = [rng.choice(WORDS) + str(rng.randrange(50)) for _ in range(400)]
+    edits = [["new", *words], words[1:], [*words[:200], "new", *words[200:]], [*words[:100], *words[101:]], [*words, "new"]]
+    other = [rng.choice(WORDS) + str(rng.randrange(50, 99)) for _ in range(400)]
+    frame = spark.createDataFrame([(" ".join(words), " ".join(e)) for e in [words, *edits, words[:200] + other[:200], other]], "a string, b string")
+    of = fingerprints.fingerprint
+    same, *near, half, far = [r[0] for r in frame.select(fingerprints.likeness(of(F.col("a")), of(F.col("b")))).collect()]
+    assert same == 1 and all(0.9 < n < 1 for n in near) and 0.35 < half < 0.65 and far < 0.1
+
+
 def test_language_of_texts_not_learned_from(spark, empty):
     rng = random.Random(1)
     words = {"aa": "kala talo meri pilvi tuuli metsä järvi".split(), "bb": "huis boom water straat brood fiets".split()}
