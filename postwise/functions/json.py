@@ -30,6 +30,13 @@ INTEGER_TEXT = "^-?[0-9]{1,19}$"
 TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{3}|[.][0-9]{6})?Z$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'"
 
+# What repairs accept beyond that: texts that stand for an absent value, integers with
+# thousands separators or a fraction of zeros, and times with an offset.
+ABSENT_TEXTS = ("", "n/a")
+LOOSE_INTEGER_TEXT = "^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)([.]0+)?$"
+OFFSET_TIMESTAMP_TEXT = TIMESTAMP_TEXT.replace("Z$", "[+-][0-9]{2}:[0-9]{2}$")
+OFFSET_TIMESTAMP_FORMAT = TIMESTAMP_FORMAT.replace("'Z'", "XXX")
+
 
 def parse_payload(text: Column) -> Column:
     """Parse JSON text into a VARIANT; NULL for NULL or malformed input."""
@@ -74,6 +81,20 @@ def value_sql(element: str, kind: str, text: str, target: str) -> str:
     raise ValueError(f"unknown field kind {target!r}")
 
 
+def repaired_sql(element: str, kind: str, text: str, target: str) -> str:
+    """Conversion of integers and times that :func:`value_sql` refuses for how they are
+    written. An unquoted number counts if it is whole. The digits left after a repair have to
+    pass the strict rule."""
+    if target == "long":
+        digits = f"regexp_replace({text}, ',|[.]0+$', '')"
+        double = f"try_variant_get({element}, '$', 'double')"
+        return (f"CASE WHEN {kind} IN ('FLOAT', 'DOUBLE') THEN if({double} = rint({double}), try_cast({double} AS BIGINT), NULL) "
+                f"WHEN ({kind} = 'STRING' OR startswith({kind}, 'DECIMAL')) AND {text} RLIKE '{LOOSE_INTEGER_TEXT}' "
+                f"AND {digits} RLIKE '{INTEGER_TEXT}' THEN try_cast({digits} AS BIGINT) END")
+    return (f"CASE WHEN {kind} = 'STRING' AND {text} RLIKE '{OFFSET_TIMESTAMP_TEXT}' "
+            f"THEN try_to_timestamp({text}, \"{OFFSET_TIMESTAMP_FORMAT}\") END")
+
+
 def field(parsed: str, key: str, target: str) -> Column:
     """One converted field of the column named ``parsed``, for callers that need only a few."""
     element = element_sql(parsed, key)

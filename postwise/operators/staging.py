@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwise.functions.json import array_texts, element_sql, kind_sql, text_sql, value_sql
+from postwise.functions.json import ABSENT_TEXTS, array_texts, element_sql, kind_sql, repaired_sql, text_sql, value_sql
 
 ENVELOPE_COLUMNS = ["_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_loaded_at"]
 
@@ -114,12 +114,17 @@ def ts_lit(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def parse_fields(envelope: DataFrame, fields, required=REQUIRED, arrays: dict[str, bool] | None = None) -> DataFrame:
+def parse_fields(envelope: DataFrame, fields, required=REQUIRED, arrays: dict[str, bool] | None = None,
+                 repair: bool = False) -> DataFrame:
     """Envelope columns plus converted fields and ``_reject``: NULL for a usable
     row, else the first reason that applies (unparseable, bad_value,
     missing_required). ``arrays`` names array fields whose texts are wanted too, see
     :data:`CURATED_ARRAYS`; they never lead to a rejection.
 
+    With ``repair``, badly written integers and times are mended where their meaning is
+    plain. ``_reject`` then tells what is wrong with a row even so, and ``_was_bad`` whether
+    it would be a bad value without repairs.
+
     Narrow projections in SQL text: parse once; look up each field's element
     and type; take its scalar text; convert. Each step refers to the previous
     step's columns, so every lookup is written, and evaluated, once per field.
@@ -146,16 +151,23 @@ def parse_fields(envelope: DataFrame, fields, required=REQUIRED, arrays: dict[st
         *[f"{text_sql(f'_e_{name}', f'_k_{name}')} AS _t_{name}" for name, _, _ in fields])
     step5 = step4.selectExpr(
         *ENVELOPE_COLUMNS, "_is_object", *arrays, *[f"_t_{name}" for name, _, _ in fields],
+        *[f"_{part}_{name}" for name, _, _ in fields for part in "ek" if repair],
         *[f"{value_sql(f'_e_{name}', f'_k_{name}', f'_t_{name}', kind)} AS {name}" for name, _, kind in fields])
-    carried = [name for name, _, _ in fields] + [f"_t_{name}" for name, _, kind in fields if kind != "text"] \
-        + ["_is_object", *arrays]
+    converted = [(name, kind) for name, _, kind in fields if kind != "text"]
+    carried = [name for name, _, _ in fields] + [f"_t_{name}" for name, _ in converted] + ["_is_object", *arrays]
+    bad = " OR ".join([f"(_t_{name} IS NOT NULL AND {name} IS NULL)" for name, _ in converted]) or "false"
+    if repair:
+        absent = ", ".join(f"'{text}'" for text in ABSENT_TEXTS)
+        mended = {f"_t_{name}": F.expr(f"CASE WHEN _t_{name} NOT IN ({absent}) THEN _t_{name} END") for name, _ in converted}
+        mended |= {name: F.expr(f"coalesce({name}, {repaired_sql(f'_e_{name}', f'_k_{name}', f'_t_{name}', kind)})")
+                   for name, kind in converted}
+        step5 = step5.withColumns({"_was_bad": F.expr(f"_is_object AND ({bad})"), **mended})
+        carried.append("_was_bad")
     step6 = step5.selectExpr(*ENVELOPE_COLUMNS, f"inline(array(struct({', '.join(carried)})))")
-    bad = " OR ".join([f"(_t_{name} IS NOT NULL AND {name} IS NULL)" for name, _, kind in fields
-                       if kind != "text"]) or "false"
     missing = " OR ".join(f"{c} IS NULL" for c in required) or "false"
     reason = (f"CASE WHEN NOT _is_object THEN '{UNPARSEABLE}' WHEN {bad} THEN '{BAD_VALUE}' "
               f"WHEN {missing} THEN '{MISSING_REQUIRED}' END AS _reject")
-    return step6.selectExpr(*ENVELOPE_COLUMNS, *[name for name, _, _ in fields], *arrays, reason)
+    return step6.selectExpr(*ENVELOPE_COLUMNS, *[name for name, _, _ in fields], *arrays, reason, *["_was_bad"] * repair)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -235,6 +247,24 @@ def rejected_envelopes(raw: DataFrame, clean: DataFrame) -> DataFrame:
     return one(raw, RAW_FIELDS, "raw").unionByName(one(clean, CLEAN_FIELDS, "clean"))
 
 
+def recovery_outcomes(parsed: DataFrame, staged: DataFrame) -> DataFrame:
+    """What became of each delivery with a badly written value.
+
+    ``parsed`` was parsed with repairs, and ``staged`` holds the newest usable delivery of
+    each post among them. A delivery is ``unrepairable``, or lacks a required field
+    (``missing_required``), or another delivery of its post is preferred (``superseded``), or it
+    is now the staged one (``restored``). Nothing is told of the values of unrepairable ones.
+    """
+    held = parsed.filter("_was_bad")
+    winner = staged.select("post_id", F.struct(*ENVELOPE_COLUMNS).alias("_winner"))
+    outcome = (F.when(F.col("_reject") == BAD_VALUE, "unrepairable").when(F.col("_reject") == MISSING_REQUIRED, MISSING_REQUIRED)
+               .when(F.col("_winner").eqNullSafe(F.struct(*ENVELOPE_COLUMNS)), "restored").otherwise("superseded"))
+    known = lambda value: F.when(F.col("outcome") != "unrepairable", value)
+    return held.join(winner, "post_id", "left").withColumn("outcome", outcome).select(
+        "_airbyte_raw_id", "outcome", *[known(F.col(c)).alias(c) for c in ["post_id", "created_at", "likes_count", "comments_count"]],
+        known(F.coalesce("video_view_count", F.lit(0).cast("long"))).alias("video_view_count"))
+
+
 def delivered_post_ids(envelope: DataFrame) -> DataFrame:
     """Raw envelopes whose payload yields a post id, whatever their other fields."""
     parsed = parse_fields(envelope, RAW_FIELDS[:1], required=("post_id",))

@@ -10,6 +10,7 @@ failed in the table and view ``build_status``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,3 +148,35 @@ def full_build(spark: SparkSession, data_dir: str, target_root: str, as_of=AS_OF
     fresh = quality.freshness({name: m.feed(name) for name in FEEDS}, as_of)
     m.release()
     return BuildResult(row_counts, checks, fresh, failed, tables=paths)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, ignored: list[str]) -> DataFrame:
+    """One row with the numbers of rows before and after, and of those without an equal row on
+    the other side. NULL equals NULL; ``ignored`` columns don't count."""
+    compared = [c for c in before.columns if c not in ignored]
+    sides = before.select(*compared, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        after.select(*compared, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    rows = sides.groupBy(*compared).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    total = lambda column, where="true": F.coalesce(F.sum(F.when(F.expr(where), F.col(column))), F.lit(0).cast("long"))
+    return rows.agg(total("_old").alias("rows_before"), total("_new").alias("rows_after"),
+                    total("_old", "_new = 0").alias("rows_removed"), total("_new", "_old = 0").alias("rows_added"))
+
+
+def withdraw_load(spark: SparkSession, data_dir: str, target_root: str, start, end, as_of=AS_OF) -> DataFrame:
+    """Correct the build under ``target_root`` as if deliveries loaded from ``start`` to before
+    ``end`` had never landed.
+
+    An older delivery may come back where a withdrawn one had replaced it, and the stored tables
+    don't hold it, so they are built again from the deliveries that remain. Each is switched
+    whole, and the checks run on the result. The feeds stay as they are. Returns for each table
+    how many rows it had and has, and how many went and came.
+    """
+    m, paths = Models(spark, data_dir, as_of), {name: f"{target_root.rstrip('/')}/{name}" for name in STORED}
+    loaded = F.col("_airbyte_loaded_at")
+    kept = F.coalesce((loaded < ts_lit(start)) | (loaded >= ts_lit(end)), F.lit(True))
+    before = {name: read_table(spark, path) for name, path in paths.items()}
+    full_build(spark, data_dir, target_root, as_of, feeds={name: m.feed(name).filter(kept) for name in FEEDS})
+    changes = [
+        changed_rows(before[name], read_table(spark, path), ["loaded_at", *["updated_at"] * (name == "dim_posts")])
+        .select(F.lit(name).alias("table_name"), "*") for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, changes)

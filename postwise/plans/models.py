@@ -30,6 +30,8 @@ from postwise.sources.tables import new_location, read_table, replace_table
 # Default run clock and the boundary between first and second incremental run.
 AS_OF = dt.datetime(2025, 9, 8, 0, 0, 0)
 SPLIT_AT = dt.datetime(2025, 6, 1, 0, 0, 0)
+# Load times, from the first to before the second, of the deliveries that are withdrawn by default.
+FAULTY_WEEK = dt.datetime(2025, 8, 11), dt.datetime(2025, 8, 18)
 
 
 class Models:

@@ -19,7 +19,8 @@ from postwise.operators import (
 from postwise.plans import incremental
 from postwise.plans.build import STORED, check_report, key_collisions, orphans
 from postwise.plans.build import full_build as _full_build
-from postwise.plans.models import AS_OF, SPLIT_AT, Models
+from postwise.plans.build import withdraw_load as _withdraw_load
+from postwise.plans.models import AS_OF, FAULTY_WEEK, SPLIT_AT, Models
 from postwise.sources.clustered import file_ranges, read_clustered, write_clustered
 from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_envelope
 from postwise.sources.partitions import partition_index, read_partitions
@@ -63,6 +64,19 @@ def stage_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged
 
 
+def recover_rejected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair deliveries with badly written values and stage all posts again with them, as the
+    views ``stg_raw_posts`` and ``stg_clean_posts``. Only what is still unusable is quarantined."""
+    m, outcomes = Models(spark, data_dir), []
+    for feed, envelope, fields, newest in [("raw", m.raw, staging.RAW_FIELDS, staging.newest_raw_posts),
+                                           ("clean", m.clean, staging.CLEAN_FIELDS, staging.newest_clean_posts)]:
+        parsed = _parsed(staging.parse_fields(envelope, fields, repair=True), feed)
+        staged = stored(newest(parsed, AS_OF), f"staged_{feed}")
+        staged.createOrReplaceTempView(f"stg_{feed}_posts")
+        outcomes.append(staging.recovery_outcomes(parsed, staged).select(F.lit(feed).alias("feed"), "*"))
+    return outcomes[0].unionByName(outcomes[1])
+
+
 def rejected_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
     return staging.rejected_envelopes(m.raw, m.clean)
@@ -413,6 +427,13 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _full_build(spark, data_dir, target, AS_OF).row_counts
 
 
+def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored tables change when one week's deliveries are taken out of a finished build."""
+    target = new_location(spark, "corrected_build")
+    _full_build(spark, data_dir, target, AS_OF)
+    return _withdraw_load(spark, data_dir, target, *FAULTY_WEEK)
+
+
 # --- analyses ----------------------------------------------------------------------------
 
 def account_post_stats(spark: SparkSession, data_dir: str) -> DataFrame:
