@@ -31,6 +31,8 @@ from postwise.llm.common import id_text, store, with_ids_of
 from postwise.operators.components import connected_components
 
 ORDERS = 3
+#: About how many postings one task sorts in memory, at some 80 bytes each.
+TASK_POSTINGS = 4_000_000
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -131,11 +133,12 @@ class Postings:
                    counts if len(counts) else np.zeros(len(tokens), np.uint32))
 
 
-def profiles(documents: DataFrame, percent: int) -> DataFrame:
+def profiles(documents: DataFrame, percent: int, postings: int) -> DataFrame:
     """What is needed of each set that may be like another one: ``set_id``, ``size``, its
     ``tokens`` that other sets hold too, and of these its prefix under each order, as
-    ``prefixes``. ``unique`` tokens, held by no other set, precede them under every order."""
-    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ``prefixes``. ``unique`` tokens, held by no other set, precede them under every order.
+    The number of ``postings``, of all sets together, decides over how many tasks they are dealt."""
+    parts = max(2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-postings // TASK_POSTINGS))
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -288,7 +291,8 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, block: int =
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     members = store(document_sets(texts), "document-sets")
-    sets = store(profiles(texts, percent), "set-profiles")
+    total = members.agg(F.sum("n_shingles")).first()[0] or 0
+    sets = store(profiles(texts, percent, total), "set-profiles")
     postings = sets.select("set_id", "size", "unique", F.posexplode(F.col("prefixes")[0]).alias("i", "token")).select(
         "token", "set_id", "size", (F.col("unique") + F.col("i")).alias("at"))
     links = store(first_links(sets, postings, percent), "links")

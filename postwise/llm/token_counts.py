@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -21,18 +22,38 @@ from pyspark.sql import functions as F
 from postwise.llm.common import store
 
 
-def read_token_files(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
+def byte_range(path: str, start: int, length: int) -> bytes:
+    """Part of a file, from the end of the file less than asked for."""
+    if path.startswith("file:"):
+        files, path = fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    else:
+        files, path = fs.FileSystem.from_uri(path)
+    with files.open_input_file(path) as file:
+        return file.read_at(length, start)
+
+
+def read_token_files(spark: SparkSession, path: str, block_bytes: int = 1 << 20, task_bytes: int = 1 << 27) -> DataFrame:
     """The files under ``path`` as rows of ``file``, ``block`` (from 0) and ``data``.
 
-    A file is read by one task, which cuts it into blocks; token files are written in
-    shards, of 128 MB at most here.
+    Spark only lists the files. Tasks then read byte ranges of them, one block at a time and
+    about ``task_bytes`` each, so a file may have any size. Workers open the files with Arrow: on
+    a shared folder, in HDFS or in an object store that Arrow knows.
     """
-    files = spark.read.format("binaryFile").load(path).select(
-        F.element_at(F.split("path", "/"), -1).alias("file"), "content", "length")
-    at = F.explode(F.sequence(F.lit(0).cast("long"), (F.col("length") - 1).cast("long"), F.lit(block_bytes).cast("long")))
-    return files.filter("length > 0").select("file", "content", at.alias("at")).select(
-        "file", (F.col("at") / block_bytes).cast("long").alias("block"),
-        F.substring("content", F.col("at").cast("int") + 1, F.lit(block_bytes)).alias("data"))
+    listed = spark.read.format("binaryFile").load(path).select("path", "length")
+    total = listed.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // task_bytes))
+    at = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long")))
+    ranges = listed.filter("length > 0").select("path", at.alias("at"))
+    # Neighbouring blocks go to one task.
+    ranges = ranges.repartition(tasks, "path", F.floor(F.col("at") / task_bytes))
+
+    def loaded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, start in zip(batch["path"], batch["at"]):
+                yield pd.DataFrame({"file": [file.rsplit("/", 1)[-1]], "block": [start // block_bytes],
+                                    "data": [byte_range(file, start, block_bytes)]})
+
+    return ranges.mapInPandas(loaded, "file string, block long, data binary")
 
 
 def count_tokens(blocks: DataFrame, end_id: int, dtype: str = "<u2") -> DataFrame:

@@ -45,12 +45,14 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def top_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 8192,
-                   tile_rows: int = 1024, fan_in: int = 16) -> DataFrame:
+                   tile_rows: int = 8192, fan_in: int = 16) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query.
 
     ``vectors`` has ``vec_id`` and ``vector``, doubles that hold integers. A query is no
     neighbour of its own id. Null vectors take no part, nor do vectors of another length
-    than the query's. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    than the query's. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which has to
+    fit in 64 bits. Each vector is sent once for every ``tile_rows`` queries, so larger tiles
+    shuffle less; a task holds one tile and one shard.
     """
     whole = vectors.filter("vector is not null").select("vec_id", "vector", is_query.alias("is_query"))
     sizes = whole.agg(F.count("*"), F.count_if(F.col("is_query"))).first()
@@ -65,12 +67,13 @@ def top_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows:
         for length, own in left.groupby(left["vector"].map(len)):
             others = right[right["vector"].map(len) == length]
             if len(others):
-                ids = others["vec_id"].to_numpy()
-                scores = inner_products(np.stack(own["vector"]), np.stack(others["vector"]))
-                for query, row in zip(own["vec_id"], scores):
-                    other = ids != query
-                    found = best(row[other], ids[other], k)
-                    out += [(query, right["shard"].iat[0], v, s) for v, s in zip(ids[other][found], row[other][found])]
+                ids, matrix = others["vec_id"].to_numpy(), np.stack(others["vector"])
+                # Some queries at a time, since their scores take more room than the vectors.
+                for some in (own[i:i + 512] for i in range(0, len(own), 512)):
+                    for query, row in zip(some["vec_id"], inner_products(np.stack(some["vector"]), matrix)):
+                        other = ids != query
+                        found = best(row[other], ids[other], k)
+                        out += [(query, right["shard"].iat[0], v, s) for v, s in zip(ids[other][found], row[other][found])]
         return pd.DataFrame(out, columns=["query_id", "shard", "vec_id", "score"])
 
     kind = vectors.schema["vec_id"].dataType.simpleString()

@@ -114,6 +114,23 @@ def test_documents_across_blocks_of_a_token_file(spark, width):
     assert {tuple(r) for r in token_counts.count_tokens(blocks, 9).collect()} == expected
 
 
+def test_token_files_are_read_in_ranges(spark, tmp_path):
+    ids = (np.random.default_rng(1).random(500) < 0.1).astype("<u2") * 9
+    (tmp_path / "with space").mkdir()
+    for name, part in {"a": ids, "b": ids[:7], "void": ids[:0]}.items():
+        (tmp_path / "with space" / f"{name}.bin").write_bytes(part.tobytes())
+    # Spark would refuse to load any content itself.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1)
+    try:
+        found = [{tuple(r) for r in token_counts.count_tokens(
+            token_counts.read_token_files(spark, f"{tmp_path}/with space", width, 5 * width), 9).collect()} for width in (2, 6, 64, 4096)]
+        longest = token_counts.read_token_files(spark, f"{tmp_path}/with space", 64).selectExpr("max(length(data))").first()[0]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert found[0] == found[1] == found[2] == found[3] and longest == 64
+    assert sum(n for file, _, _, n in found[0] if file == "a.bin") == (ids != 9).sum()
+
+
 def test_pipeline_stages_with_missing_and_repeated_ids(spark):
     import corpus_pipeline
 

@@ -176,8 +176,9 @@ def test_near_duplicates_form_groups(documents, empty):
     assert jaccard_join.group_near_duplicates(empty).count() == 0
 
 
-def test_family_of_near_copies_in_small_blocks(spark):
+def test_family_of_near_copies_in_small_blocks(spark, monkeypatch):
     """Made-up copies of one text with different words changed: many are alike only through others."""
+    monkeypatch.setattr(jaccard_join, "TASK_POSTINGS", 500)
     rng, base = random.Random(4), [f"w{i}" for i in range(150)]
     docs = {}
     for i in range(70):
