@@ -22,7 +22,7 @@ from postwise.plans.build import full_build as _full_build
 from postwise.plans.build import withdraw_load as _withdraw_load
 from postwise.plans.models import AS_OF, FAULTY_WEEK, SPLIT_AT, Models
 from postwise.sources.clustered import file_ranges, read_clustered, write_clustered
-from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_envelope
+from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_envelope, stream_feed
 from postwise.sources.partitions import partition_index, read_partitions
 from postwise.sources.tables import append_rows, new_location, read_table, replace_table, storage_root, stored
 from postwise.streaming import jobs as streams
@@ -534,7 +534,7 @@ def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.approx_engagement_quantiles(Models(spark, data_dir).fact)
 
 
-# --- streams over a landed feed file -----------------------------------------------------
+# --- streams over a landed feed ----------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = new_location(spark, name)
@@ -570,7 +570,7 @@ def stream_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "daily_engagement_stream")
-    src = stream_envelope(spark, data_dir, f"{CLEAN_FEED}.parquet")
+    src = stream_feed(spark, data_dir, CLEAN_FEED)
     days = f"{target}_days"
     streams.stream_daily_engagement(src, target, days, ckpt)
     return streams.daily_engagement(read_table(spark, days))

@@ -9,6 +9,7 @@ import time
 
 from conftest import envelope
 from postwise.operators import bridges, staging
+from postwise.plans import queries
 from postwise.sources.envelope import stream_envelope
 from postwise.sources.tables import new_location, read_table
 from postwise.streaming import jobs
@@ -199,3 +200,21 @@ def test_viral_alerts_show_the_first_viral_snapshot(spark):
             jobs.stream_viral_alerts(stream_envelope(spark, landing, "*.parquet"), averages, f"{base}/table", f"{base}/checkpoint")
         alerts = [(r["post_id"], r["total_engagement"], r["account_avg"], r["viral_score"]) for r in read_table(spark, f"{base}/table").collect()]
         assert sorted(alerts) == [[(1, 30, 15.0, 200.0)], [(1, 24, 15.0, 160.0)], [(1, 24, 15.0, 160.0), (2, 23, 15.0, 153.33)]][number]
+
+
+def feed_folder(spark, feed, rows):
+    """A data folder in which the feed is a folder of several files, as Spark writes it."""
+    data_dir = tempfile.mkdtemp(prefix="feeds-", dir="/tmp")
+    envelope(spark, rows).repartition(len(rows)).write.parquet(f"{data_dir}/{feed}.parquet")
+    return data_dir
+
+
+def snapshot(pid, likes, loaded, rid):
+    return (rid, loaded, {"post_id": pid, "shortcode": "c", "owner_username": "u", "likes_count": likes, "comments_count": 1,
+                          "posted_at": "2025-03-01T00:00:00Z", "updated_at": loaded.replace(" ", "T") + "Z"})
+
+
+def test_daily_engagement_streams_a_feed_of_several_files(spark):
+    data_dir = feed_folder(spark, "feed_clean", [
+        snapshot(1, 5, "2025-03-05 00:00:00", "a"), snapshot(1, 9, "2025-03-06 00:00:00", "b"), snapshot(2, 7, "2025-03-05 00:00:00", "c")])
+    assert [(str(r[0]), *r[1:]) for r in queries.stream_daily_engagement(spark, data_dir).collect()] == [("2025-03-01", 2, 16, 2, 18)]
