@@ -563,7 +563,7 @@ def stream_mention_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "latest_posts_stream")
-    src = stream_envelope(spark, data_dir, f"{RAW_FEED}.parquet")
+    src = stream_feed(spark, data_dir, RAW_FEED)
     streams.stream_latest_posts(src, target, ckpt)
     return read_table(spark, target)
 

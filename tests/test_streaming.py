@@ -218,3 +218,9 @@ def test_daily_engagement_streams_a_feed_of_several_files(spark):
     data_dir = feed_folder(spark, "feed_clean", [
         snapshot(1, 5, "2025-03-05 00:00:00", "a"), snapshot(1, 9, "2025-03-06 00:00:00", "b"), snapshot(2, 7, "2025-03-05 00:00:00", "c")])
     assert [(str(r[0]), *r[1:]) for r in queries.stream_daily_engagement(spark, data_dir).collect()] == [("2025-03-01", 2, 16, 2, 18)]
+
+
+def test_latest_posts_stream_a_feed_of_several_files(spark):
+    data_dir = feed_folder(spark, "feed_raw", [
+        raw(1, 5, "2025-03-05 00:00:00", "b"), raw(1, 3, "2025-03-02 00:00:00", "a"), raw(2, 9, "2025-03-06 00:00:00", "c")])
+    assert sorted((r["post_id"], r["likes_count"]) for r in queries.stream_latest_posts(spark, data_dir).collect()) == [(1, 5), (2, 9)]
