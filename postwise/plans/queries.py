@@ -556,7 +556,7 @@ def stream_hashtag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_mention_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "mention_bridge_stream")
-    src = stream_envelope(spark, data_dir, f"{CURATED_FEED}.parquet")
+    src = stream_feed(spark, data_dir, CURATED_FEED)
     streams.stream_bridge(src, bridges.MENTIONS, "mentioned_account_id", target, ckpt)
     return read_table(spark, target)
 

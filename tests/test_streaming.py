@@ -224,3 +224,11 @@ def test_latest_posts_stream_a_feed_of_several_files(spark):
     data_dir = feed_folder(spark, "feed_raw", [
         raw(1, 5, "2025-03-05 00:00:00", "b"), raw(1, 3, "2025-03-02 00:00:00", "a"), raw(2, 9, "2025-03-06 00:00:00", "c")])
     assert sorted((r["post_id"], r["likes_count"]) for r in queries.stream_latest_posts(spark, data_dir).collect()) == [(1, 5), (2, 9)]
+
+
+def test_mention_bridge_streams_a_feed_of_several_files(spark):
+    rows = [post(1, [], "2025-03-01 00:00:00", "a"), post(1, [], "2025-03-02 00:00:00", "b"), post(2, [], "2025-03-02 00:00:00", "c")]
+    stored = queries.stream_mention_bridge(spark, feed_folder(spark, "feed_curated", rows)).collect()
+    wanted = bridges.mention_pairs(envelope(spark, rows)).collect()
+    assert sorted((r["post_id"], r["mentioned_account_id"]) for r in stored) == sorted((r["post_id"], r["mentioned_account_id"]) for r in wanted)
+    assert len(stored) == 2
