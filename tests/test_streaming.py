@@ -232,3 +232,11 @@ def test_mention_bridge_streams_a_feed_of_several_files(spark):
     wanted = bridges.mention_pairs(envelope(spark, rows)).collect()
     assert sorted((r["post_id"], r["mentioned_account_id"]) for r in stored) == sorted((r["post_id"], r["mentioned_account_id"]) for r in wanted)
     assert len(stored) == 2
+
+
+def test_hashtag_bridge_streams_a_feed_of_several_files(spark):
+    rows = [post(1, ["a", "b"], "2025-03-01 00:00:00", "a"), post(1, ["a"], "2025-03-02 00:00:00", "b"), post(2, ["a"], "2025-03-02 00:00:00", "c")]
+    stored = queries.stream_hashtag_bridge(spark, feed_folder(spark, "feed_curated", rows)).collect()
+    wanted = bridges.hashtag_pairs(envelope(spark, rows)).collect()
+    assert sorted((r["post_id"], r["hashtag_id"]) for r in stored) == sorted((r["post_id"], r["hashtag_id"]) for r in wanted)
+    assert len(stored) == 3
