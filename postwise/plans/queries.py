@@ -543,7 +543,7 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def stream_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _stream_paths(spark, "metric_history_stream")
-    streams.stream_metric_history(stream_envelope(spark, data_dir, f"{CLEAN_FEED}.parquet"), target, ckpt)
+    streams.stream_metric_history(stream_feed(spark, data_dir, CLEAN_FEED), target, ckpt)
     return streams.metric_history(read_table(spark, target))
 
 

@@ -240,3 +240,11 @@ def test_hashtag_bridge_streams_a_feed_of_several_files(spark):
     wanted = bridges.hashtag_pairs(envelope(spark, rows)).collect()
     assert sorted((r["post_id"], r["hashtag_id"]) for r in stored) == sorted((r["post_id"], r["hashtag_id"]) for r in wanted)
     assert len(stored) == 3
+
+
+def test_metric_history_streams_a_feed_of_several_files(spark):
+    data_dir = feed_folder(spark, "feed_clean", [
+        metric(1, "2025-03-01T05:00:00Z", "2025-03-01 06:00:00", "a"), metric(1, "2025-03-01T04:00:00Z", "2025-03-02 01:00:00", "b"),
+        metric(2, "2025-03-02T01:00:00Z", "2025-03-02 02:00:00", "c")])
+    history = queries.stream_metric_history(spark, data_dir).collect()
+    assert sorted((r["post_id"], str(r["measured_at"])) for r in history) == [(1, "2025-03-01 05:00:00"), (2, "2025-03-02 01:00:00")]
