@@ -22,7 +22,7 @@ from postwise.plans.build import full_build as _full_build
 from postwise.plans.build import withdraw_load as _withdraw_load
 from postwise.plans.models import AS_OF, FAULTY_WEEK, SPLIT_AT, Models
 from postwise.sources.clustered import file_ranges, read_clustered, write_clustered
-from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_envelope, stream_feed
+from postwise.sources.envelope import CLEAN_FEED, CURATED_FEED, FEEDS, RAW_FEED, stream_feed
 from postwise.sources.partitions import partition_index, read_partitions
 from postwise.sources.tables import append_rows, new_location, read_table, replace_table, storage_root, stored
 from postwise.streaming import jobs as streams
@@ -580,6 +580,6 @@ def stream_viral_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that went viral after the first run, judged by their accounts' means in that run."""
     target, ckpt = _stream_paths(spark, "viral_alerts_stream")
     averages = stored(streams.account_averages(staging.stage_clean_posts(_first_run(Models(spark, data_dir).clean), SPLIT_AT)), "account_averages")
-    streams.stream_viral_alerts(_second_run(stream_envelope(spark, data_dir, f"{CLEAN_FEED}.parquet")), averages, target, ckpt)
+    streams.stream_viral_alerts(_second_run(stream_feed(spark, data_dir, CLEAN_FEED)), averages, target, ckpt)
     return streams.first_alerts(read_table(spark, target)).select(
         "post_id", "owner_username", "alerted_at", "total_engagement", "account_avg", "viral_score")

@@ -248,3 +248,11 @@ def test_metric_history_streams_a_feed_of_several_files(spark):
         metric(2, "2025-03-02T01:00:00Z", "2025-03-02 02:00:00", "c")])
     history = queries.stream_metric_history(spark, data_dir).collect()
     assert sorted((r["post_id"], str(r["measured_at"])) for r in history) == [(1, "2025-03-01 05:00:00"), (2, "2025-03-02 01:00:00")]
+
+
+def test_viral_alerts_stream_a_feed_of_several_files(spark):
+    data_dir = feed_folder(spark, "feed_clean", [
+        snapshot(1, 9, "2025-05-05 00:00:00", "a"), snapshot(2, 39, "2025-06-09 00:00:00", "b"), snapshot(2, 29, "2025-06-05 00:00:00", "c"),
+        snapshot(3, 13, "2025-06-05 00:00:00", "d")])
+    alerts = queries.stream_viral_alerts(spark, data_dir).collect()
+    assert [(r["post_id"], str(r["alerted_at"]), *r[3:]) for r in alerts] == [(2, "2025-06-05 00:00:00", 30, 10.0, 300.0)]
